@@ -135,3 +135,49 @@ def lenient_int(c: Column | str) -> Column:
         F.when(text == "true", F.lit(1).cast("long"))
         .otherwise(F.coalesce(number.try_cast("long"), F.lit(0).cast("long")))
     )
+
+
+# The same rules in DuckDB SQL, used by the tests to check the Spark
+# expressions independently.  ``{v}`` is the value column.
+_SQL_TEXT = "trim({v}, ' \t\n\r')"
+_SQL_STRING = (
+    "CASE WHEN json_valid({t}) AND json_type(CAST({t} AS JSON)) = 'VARCHAR' "
+    "THEN json_extract_string({t}, '$') END"
+)
+SCORE_SQL = (
+    "(CASE WHEN regexp_full_match({t}, '" + JSON_NUMBER + "') THEN "
+    "CASE WHEN (regexp_full_match({t}, '" + JSON_INTEGER + "') AND CAST({t} AS DOUBLE) >= 0) "
+    "OR CAST({t} AS DOUBLE) = 0 OR (CAST({t} AS DOUBLE) >= 1e-4 AND CAST({t} AS DOUBLE) < 1e16) "
+    "THEN CAST({t} AS DOUBLE) + 0.0 END "
+    "WHEN regexp_full_match(" + _SQL_STRING + ", '" + SCORE_TEXT + "') "
+    "THEN CAST(" + _SQL_STRING + " AS DOUBLE) + 0.0 END)"
+)
+LENIENT_INT_SQL = (
+    "(CASE WHEN {t} = 'true' THEN CAST(1 AS BIGINT) ELSE coalesce(TRY_CAST(trunc("
+    "CASE WHEN regexp_full_match({t}, '" + JSON_NUMBER + "') THEN TRY_CAST({t} AS DOUBLE) "
+    "WHEN regexp_full_match(" + _SQL_STRING + ", '" + DECIMAL_TEXT + "') "
+    "THEN TRY_CAST(" + _SQL_STRING + " AS DOUBLE) END) AS BIGINT), CAST(0 AS BIGINT)) END)"
+)
+KIND_SQL = (
+    "(CASE WHEN {v} IS NULL THEN 'absent' "
+    "WHEN regexp_full_match({t}, '" + JSON_NUMBER + "') THEN 'number' "
+    "WHEN {t} IN ('true', 'false') THEN 'boolean' WHEN {t} = 'null' THEN 'null' "
+    "WHEN NOT json_valid({t}) THEN 'invalid' "
+    "WHEN left({t}, 1) = '\"' THEN 'string' WHEN left({t}, 1) = '[' THEN 'array' "
+    "WHEN left({t}, 1) = '{{' THEN 'object' ELSE 'invalid' END)"
+)
+
+
+def sql_score(v: str) -> str:
+    """DuckDB SQL for :func:`json_score` of column ``v``."""
+    return SCORE_SQL.format(t=_SQL_TEXT.format(v=v))
+
+
+def sql_lenient_int(v: str) -> str:
+    """DuckDB SQL for :func:`lenient_int` of column ``v``."""
+    return LENIENT_INT_SQL.format(t=_SQL_TEXT.format(v=v))
+
+
+def sql_kind(v: str) -> str:
+    """DuckDB SQL for :func:`json_kind` of column ``v``."""
+    return KIND_SQL.format(v=v, t=_SQL_TEXT.format(v=v))

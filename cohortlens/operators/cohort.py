@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.json_values import lenient_int
+from cohortlens.functions.json_values import lenient_int, sql_lenient_int
 
 METHOD = "recommendation_method"
 FLAG_FIELDS = ("selected", "launch_count")
@@ -113,3 +113,49 @@ def sample_ratio_check(cohort: DataFrame) -> DataFrame:
         expected.alias("expected"),
         (F.pow(F.col("n_learners") - expected, 2) / expected).alias("contribution"),
     )
+
+
+# DuckDB SQL over the stored tables, used by the tests as an independent check.
+
+COHORT_CTE = f"""
+distinct_learners AS (SELECT DISTINCT * FROM learners),
+consistent_learners AS (
+  SELECT * FROM distinct_learners
+  WHERE _id IN (SELECT _id FROM distinct_learners GROUP BY _id HAVING count(*) = 1)),
+cohort AS (
+  SELECT * FROM (
+    SELECT _id, recommendation_method, {sql_lenient_int('selected')} AS selected,
+           {sql_lenient_int('launch_count')} AS launch_count,
+           created_at, locale, platform, tags, profile
+    FROM consistent_learners) WHERE selected = 0)
+"""
+
+CLEAN_COHORT_SQL = f"WITH {COHORT_CTE} SELECT * FROM cohort"
+
+COERCE_LEARNER_FIELDS_SQL = f"""
+SELECT _id, selected AS selected_raw, {sql_lenient_int('selected')} AS selected,
+       launch_count AS launch_count_raw, {sql_lenient_int('launch_count')} AS launch_count
+FROM learners
+"""
+
+DUPLICATE_LEARNER_KEYS_SQL = """
+SELECT _id, CAST(sum(k) AS BIGINT) AS n_rows, count(*) AS n_distinct, count(*) > 1 AS conflicting
+FROM (SELECT *, count(*) AS k FROM learners GROUP BY ALL)
+GROUP BY _id HAVING sum(k) > 1
+"""
+
+GROUP_SIZE_SQL = f"""
+WITH {COHORT_CTE}
+SELECT recommendation_method, count(*) AS group_size
+FROM cohort WHERE recommendation_method IS NOT NULL GROUP BY 1
+"""
+
+SAMPLE_RATIO_CHECK_SQL = f"""
+WITH {COHORT_CTE},
+sizes AS (SELECT recommendation_method, count(*) AS n_learners FROM cohort
+          WHERE recommendation_method IS NOT NULL GROUP BY 1),
+totals AS (SELECT CAST(sum(n_learners) AS DOUBLE) AS n, count(*) AS k FROM sizes)
+SELECT recommendation_method, n_learners, n_learners / n AS share, n / k AS expected,
+       (n_learners - n / k) * (n_learners - n / k) / (n / k) AS contribution
+FROM sizes, totals
+"""

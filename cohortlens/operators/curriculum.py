@@ -144,3 +144,70 @@ def outcome_depth(outcomes: DataFrame) -> DataFrame:
         F.coalesce("in_cycle", F.lit(False)).alias("in_cycle"),
         F.coalesce("dangling", F.lit(False)).alias("dangling"),
     )
+
+
+# DuckDB SQL over the stored tables, used by the tests as an independent check.
+# White space as Unicode defines it, in RE2 syntax.
+_SQL_SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+OUTCOME_CTE = f"""
+keyed_outcomes AS (
+  SELECT *, coalesce(nullif(outcome_id, ''), nullif(outcome_id_alt, ''), '') AS outcome_key
+  FROM outcomes),
+outcome_items AS (
+  SELECT * FROM (
+    SELECT outcome_key,
+           regexp_replace(item, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g') AS activity_id
+    FROM (SELECT outcome_key, unnest(string_split(assesses, ',')) AS item FROM keyed_outcomes))
+  WHERE activity_id <> ''),
+outcome_pairs AS (SELECT DISTINCT outcome_key, activity_id FROM outcome_items),
+outcome_edges AS (
+  SELECT DISTINCT outcome_key, parent FROM keyed_outcomes
+  WHERE parent IS NOT NULL AND parent <> '' AND parent <> '-')
+"""
+
+OUTCOME_ACTIVITIES_SQL = f"WITH {OUTCOME_CTE} SELECT * FROM outcome_pairs"
+
+OUTCOME_MAP_SQL = f"""
+WITH {OUTCOME_CTE}
+SELECT outcome_key, list_sort(list(activity_id)) AS activities, count(*) AS n_items,
+       count(DISTINCT activity_id) AS n_distinct
+FROM outcome_items GROUP BY 1
+"""
+
+UNASSESSED_OUTCOMES_SQL = f"""
+WITH {OUTCOME_CTE}
+SELECT outcome_key, count(*) AS n_rows FROM keyed_outcomes
+WHERE outcome_key NOT IN (SELECT outcome_key FROM outcome_pairs) GROUP BY 1
+"""
+
+ORPHAN_OUTCOMES_SQL = f"""
+WITH {OUTCOME_CTE}
+SELECT outcome_key, parent FROM outcome_edges
+WHERE parent NOT IN (SELECT outcome_key FROM keyed_outcomes)
+"""
+
+ANCESTORS_CTE = """
+walk(outcome_key, ancestor, distance) AS (
+  SELECT outcome_key, parent, 1 FROM outcome_edges
+  UNION
+  SELECT w.outcome_key, e.parent, w.distance + 1
+  FROM walk w JOIN outcome_edges e ON w.ancestor = e.outcome_key
+  WHERE w.distance <= (SELECT count(*) FROM outcome_edges)),
+ancestors AS (
+  SELECT outcome_key, ancestor, CAST(min(distance) AS INTEGER) AS distance FROM walk GROUP BY 1, 2)
+"""
+
+OUTCOME_ANCESTORS_SQL = f"WITH RECURSIVE {OUTCOME_CTE}, {ANCESTORS_CTE} SELECT * FROM ancestors"
+
+OUTCOME_DEPTH_SQL = f"""
+WITH RECURSIVE {OUTCOME_CTE}, {ANCESTORS_CTE},
+keys AS (SELECT DISTINCT outcome_key FROM keyed_outcomes)
+SELECT k.outcome_key, count(a.ancestor) AS n_ancestors,
+       CAST(coalesce(max(a.distance), 0) AS INTEGER) AS depth,
+       coalesce(bool_or(a.ancestor = k.outcome_key), false) AS in_cycle,
+       coalesce(bool_or(a.ancestor IS NOT NULL
+                        AND a.ancestor NOT IN (SELECT outcome_key FROM keys)), false) AS dangling
+FROM keys k LEFT JOIN ancestors a ON a.outcome_key = k.outcome_key
+GROUP BY 1
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.json_values import json_kind, json_score
+from cohortlens.functions.json_values import json_kind, json_score, sql_kind, sql_score
 from cohortlens.functions.text import micros_between, utc_day
 
 LAUNCH = "launch"
@@ -220,3 +220,79 @@ def log_quarantine(logs: DataFrame, learners: DataFrame) -> tuple[DataFrame, Dat
     )
     passing = checked.where(F.col("reason").isNull()).select("row.*")
     return quarantined, passing
+
+
+# DuckDB SQL over the stored tables, used by the tests as an independent check.
+
+CLEAN_LOGS_SQL = f"""
+SELECT event_id, learner_id, activity_id, {sql_kind('value')} AS value_kind,
+       {sql_score('value')} AS score
+FROM activity_logs
+"""
+
+VALID_SCORES_CTE = f"""
+valid_scores AS (
+  SELECT * FROM (
+    SELECT event_id, learner_id, activity_id, {sql_score('value')} AS score FROM activity_logs
+    WHERE learner_id IS NOT NULL AND activity_id IS NOT NULL) WHERE score IS NOT NULL)
+"""
+
+VALID_SCORES_SQL = f"WITH {VALID_SCORES_CTE} SELECT * FROM valid_scores"
+
+LOG_DEDUP_SQL = "SELECT DISTINCT * FROM activity_logs"
+
+UNKNOWN_LEARNER_LOGS_SQL = """
+SELECT learner_id, count(*) AS n_rows, min(received_at) AS first_received,
+       max(received_at) AS last_received
+FROM activity_logs
+WHERE learner_id IS NULL OR learner_id NOT IN (SELECT _id FROM learners)
+GROUP BY 1
+"""
+
+SCORE_VALIDITY_SUMMARY_SQL = f"""
+SELECT value_kind, score IS NOT NULL AS valid, count(*) AS n_rows,
+       count(DISTINCT learner_id) AS n_learners
+FROM ({CLEAN_LOGS_SQL}) GROUP BY 1, 2
+"""
+
+LEARNER_EVENT_COUNTS_SQL = """
+SELECT learner_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE activity_id = 'launch') AS n_launches,
+       count(*) FILTER (WHERE activity_id = 'recommended_item_selected') AS n_clicks
+FROM activity_logs WHERE learner_id IS NOT NULL GROUP BY 1
+"""
+
+LATE_LOG_ROWS_SQL = """
+SELECT CAST(received_at AS DATE) AS received_day, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 86400000000) AS n_late,
+       count(*) FILTER (WHERE ts IS NULL) AS n_no_ts,
+       max(epoch_us(received_at) - epoch_us(ts)) / 3600000000.0 AS max_delay_hours
+FROM activity_logs GROUP BY 1
+"""
+
+LEARNER_ACTIVITY_SPAN_SQL = """
+SELECT learner_id, count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(DISTINCT CAST(ts AS DATE)) AS active_days
+FROM activity_logs WHERE learner_id IS NOT NULL GROUP BY 1
+"""
+
+TOP_ACTIVE_LEARNERS_SQL = """
+WITH counts AS (SELECT learner_id, count(*) AS n_rows FROM activity_logs
+                WHERE learner_id IS NOT NULL GROUP BY 1),
+ranked AS (SELECT *, rank() OVER (ORDER BY n_rows DESC) AS rk FROM counts)
+SELECT learner_id, n_rows, CAST(rk AS INTEGER) AS rank,
+       n_rows / (SELECT count(*) FROM activity_logs) AS share
+FROM ranked WHERE rk <= 20
+"""
+
+LEARNER_SESSIONS_SQL = """
+WITH events AS (SELECT DISTINCT event_id, learner_id, ts FROM activity_logs
+                WHERE learner_id IS NOT NULL AND ts IS NOT NULL),
+marked AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE
+                          THEN 1 ELSE 0 END AS starts
+           FROM events WINDOW w AS (PARTITION BY learner_id ORDER BY ts)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY learner_id ORDER BY ts
+                                          ROWS UNBOUNDED PRECEDING) AS session_no FROM marked)
+SELECT learner_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_events
+FROM numbered GROUP BY learner_id, session_no
+"""

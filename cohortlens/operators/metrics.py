@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.cohort import METHOD, group_size, with_method
+from cohortlens.operators.cohort import COHORT_CTE, METHOD, group_size, with_method
 from cohortlens.operators.logs import CLICK, LAUNCH
-from cohortlens.operators.scores import learner_mastery
+from cohortlens.operators.scores import MASTERY_CTE, learner_mastery
 
 
 def per_learner_rows(logs: DataFrame, activity: str | None = None) -> DataFrame:
@@ -95,3 +95,59 @@ def launch_count_check(cohort: DataFrame, logs: DataFrame) -> DataFrame:
         )
         .withColumn("difference", F.col("logged") - F.col("stored"))
     )
+
+
+# DuckDB SQL over the stored tables, used by the tests as an independent check.
+MEMBER_ROWS_CTE = f"""
+{COHORT_CTE},
+member_rows AS (
+  SELECT c.recommendation_method, l.* FROM activity_logs l
+  JOIN cohort c ON l.learner_id = c._id WHERE c.recommendation_method IS NOT NULL)
+"""
+
+RETENTION_SQL = f"""
+WITH {MEMBER_ROWS_CTE}
+SELECT recommendation_method, avg(n) AS retention FROM (
+  SELECT recommendation_method, learner_id, count(*) AS n FROM member_rows
+  WHERE activity_id = 'launch' GROUP BY 1, 2) GROUP BY 1
+"""
+
+ENGAGEMENT_SQL = f"""
+WITH {MEMBER_ROWS_CTE}
+SELECT recommendation_method, avg(n) AS engagement FROM (
+  SELECT recommendation_method, learner_id, count(*) AS n FROM member_rows GROUP BY 1, 2)
+GROUP BY 1
+"""
+
+CLICK_TOTALS_SQL = f"""
+WITH {MEMBER_ROWS_CTE}
+SELECT recommendation_method, count(*) AS ctr_clicks FROM member_rows
+WHERE activity_id = 'recommended_item_selected' GROUP BY 1
+"""
+
+CLICK_THROUGH_SQL = f"""
+WITH {MEMBER_ROWS_CTE},
+sizes AS (SELECT recommendation_method, count(*) AS group_size FROM cohort
+          WHERE recommendation_method IS NOT NULL GROUP BY 1),
+clicks AS (SELECT recommendation_method, count(*) AS n FROM member_rows
+           WHERE activity_id = 'recommended_item_selected' GROUP BY 1)
+SELECT recommendation_method, group_size, coalesce(n, 0) AS ctr_clicks,
+       coalesce(n, 0) / group_size AS CTR
+FROM sizes LEFT JOIN clicks USING (recommendation_method)
+"""
+
+MASTERY_RATE_SQL = f"""
+WITH {COHORT_CTE}, {MASTERY_CTE}
+SELECT c.recommendation_method, avg(m.mastery_score) AS mastery_rate
+FROM learner_mastery m JOIN cohort c ON m.learner_id = c._id
+WHERE c.recommendation_method IS NOT NULL GROUP BY 1
+"""
+
+LAUNCH_COUNT_CHECK_SQL = f"""
+WITH {COHORT_CTE},
+launches AS (SELECT learner_id, count(*) AS n FROM activity_logs
+             WHERE activity_id = 'launch' GROUP BY 1)
+SELECT _id, launch_count AS stored, coalesce(n, 0) AS logged,
+       coalesce(n, 0) - launch_count AS difference
+FROM cohort LEFT JOIN launches ON launches.learner_id = cohort._id
+"""

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.curriculum import KEY, outcome_activities
-from cohortlens.operators.logs import valid_scores
+from cohortlens.operators.curriculum import KEY, OUTCOME_CTE, outcome_activities
+from cohortlens.operators.logs import VALID_SCORES_CTE, valid_scores
 
 # Largest bridge table that is broadcast to every task; larger ones are shuffled.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -74,3 +74,37 @@ def unmapped_scored_activities(logs: DataFrame, outcomes: DataFrame) -> DataFram
     )
     mapped = outcome_activities(outcomes).select("activity_id").distinct()
     return per_activity.join(mapped, "activity_id", "left_anti")
+
+
+# DuckDB SQL over the stored tables, used by the tests as an independent check.
+
+BEST_SCORES_CTE = f"""
+{VALID_SCORES_CTE},
+best_scores AS (
+  SELECT learner_id, activity_id, max(score) AS best_score, count(*) AS n_valid
+  FROM valid_scores GROUP BY 1, 2)
+"""
+
+MASTERY_CTE = f"""
+{BEST_SCORES_CTE}, {OUTCOME_CTE},
+mastered_outcomes AS (
+  SELECT DISTINCT learner_id, outcome_key FROM best_scores JOIN outcome_pairs USING (activity_id)
+  WHERE best_score > 0),
+learner_mastery AS (
+  SELECT s.learner_id, count(m.outcome_key) AS mastery_score
+  FROM (SELECT DISTINCT learner_id FROM valid_scores) s
+  LEFT JOIN mastered_outcomes m USING (learner_id) GROUP BY 1)
+"""
+
+BEST_SCORES_SQL = f"WITH {BEST_SCORES_CTE} SELECT * FROM best_scores"
+
+MASTERED_OUTCOMES_SQL = f"WITH {MASTERY_CTE} SELECT * FROM mastered_outcomes"
+
+LEARNER_MASTERY_SQL = f"WITH {MASTERY_CTE} SELECT * FROM learner_mastery"
+
+UNMAPPED_SCORED_ACTIVITIES_SQL = f"""
+WITH {VALID_SCORES_CTE}, {OUTCOME_CTE}
+SELECT activity_id, count(*) AS n_scores, count(DISTINCT learner_id) AS n_learners
+FROM valid_scores WHERE activity_id NOT IN (SELECT activity_id FROM outcome_pairs)
+GROUP BY 1
+"""

@@ -66,3 +66,37 @@ def metric_series(report: DataFrame, labels: list[str] | None = None) -> DataFra
         .select("group_label", "metric", F.col("point").cast("int"), "value")
         .orderBy(order, "metric", "point")
     )
+
+
+# DuckDB SQL over a ``group_report`` table, used by the tests as an independent check.
+_LABEL_SQL = (
+    "CASE lower(recommendation_method) WHEN 'cf' THEN 'CF' WHEN 'fixed' THEN 'Fixed' "
+    "WHEN 'kb' THEN 'KB' ELSE recommendation_method END"
+)
+
+
+def group_labels_sql(report_sql: str) -> str:
+    return f"""
+WITH report AS ({report_sql}),
+labelled AS (SELECT recommendation_method, {_LABEL_SQL} AS label FROM report)
+SELECT recommendation_method, label,
+       recommendation_method = max(recommendation_method) OVER (PARTITION BY label) AS supplies
+FROM labelled
+"""
+
+
+def metric_series_sql(report_sql: str) -> str:
+    return f"""
+WITH report AS ({report_sql}),
+labelled AS (SELECT *, {_LABEL_SQL} AS label,
+                    recommendation_method = max(recommendation_method)
+                      OVER (PARTITION BY {_LABEL_SQL}) AS supplies FROM report),
+shown AS (SELECT * FROM labelled WHERE supplies AND label IN ('CF', 'Fixed', 'KB')),
+metrics(metric, points) AS (VALUES ('group_size', 1), ('retention', 5), ('engagement', 5),
+                                   ('mastery_rate', 1), ('mastery_trajectory', 5))
+SELECT label AS group_label, metric, CAST(p.point AS INTEGER) AS point,
+       CAST(CASE metric WHEN 'group_size' THEN group_size WHEN 'retention' THEN retention
+            WHEN 'engagement' THEN engagement ELSE mastery_rate END AS DOUBLE) AS value
+FROM shown, metrics, (SELECT unnest(range(0, 5)) AS point) p
+WHERE p.point < metrics.points
+"""

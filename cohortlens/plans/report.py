@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.json_values import json_score
-from cohortlens.operators.cohort import METHOD, with_method
+from cohortlens.operators.cohort import COHORT_CTE, METHOD, with_method
 from cohortlens.operators.curriculum import KEY, outcome_activities
 from cohortlens.operators.logs import CLICK, LAUNCH, value_column
-from cohortlens.operators.scores import bounded_broadcast
+from cohortlens.operators.scores import MASTERY_CTE, bounded_broadcast
 
 REPORT_COLUMNS = ["recommendation_method", "group_size", "retention", "engagement", "CTR", "mastery_rate"]
 METRICS = ["retention", "engagement", "CTR", "mastery_rate"]
@@ -104,3 +104,38 @@ def group_report(
 def group_report_without_scores(cohort: DataFrame, logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The report for logs without a value field: mastery is 0 for every method."""
     return group_report(cohort, logs.drop("value"), outcomes)
+
+
+# DuckDB SQL over the stored tables, used by the tests as an independent check.
+# Each metric is computed separately and joined, unlike the fused plan above.
+def _report_sql(keys: list[str], with_scores: bool = True) -> str:
+    key_list = ", ".join(keys)
+    c_keys = ", ".join(f"c.{k}" for k in keys)
+    mastery = (
+        "coalesce(avg(m.mastery_score), 0)" if with_scores else "CAST(0 AS DOUBLE)"
+    )
+    return f"""
+WITH {COHORT_CTE}, {MASTERY_CTE},
+launches AS (SELECT learner_id, count(*) AS n FROM activity_logs
+             WHERE activity_id = 'launch' GROUP BY 1),
+activity AS (SELECT learner_id, count(*) AS n FROM activity_logs GROUP BY 1),
+clicks AS (SELECT learner_id, count(*) AS n FROM activity_logs
+           WHERE activity_id = 'recommended_item_selected' GROUP BY 1)
+SELECT {c_keys}, count(*) AS group_size,
+       coalesce(avg(l.n), 0) AS retention,
+       coalesce(avg(a.n), 0) AS engagement,
+       CAST(coalesce(sum(k.n), 0) AS DOUBLE) / count(*) AS CTR,
+       {mastery} AS mastery_rate
+FROM cohort c
+LEFT JOIN launches l ON l.learner_id = c._id
+LEFT JOIN activity a ON a.learner_id = c._id
+LEFT JOIN clicks k ON k.learner_id = c._id
+LEFT JOIN learner_mastery m ON m.learner_id = c._id
+WHERE c.recommendation_method IS NOT NULL
+GROUP BY {c_keys} ORDER BY {key_list}
+"""
+
+
+GROUP_REPORT_SQL = _report_sql(["recommendation_method"])
+GROUP_REPORT_BY_PLATFORM_SQL = _report_sql(["recommendation_method", "platform"])
+GROUP_REPORT_WITHOUT_SCORES_SQL = _report_sql(["recommendation_method"], with_scores=False)
