@@ -12,15 +12,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.operators import activity as _activity
 from cohortlens.operators import cohort as _cohort
 from cohortlens.operators import curriculum as _curriculum
 from cohortlens.operators import logs as _logs
 from cohortlens.operators import metrics as _metrics
 from cohortlens.operators import scores as _scores
 from cohortlens.operators import series as _series
+from cohortlens.operators import stats as _stats
 from cohortlens.plans import report as _report
 from cohortlens.sources.tables import Tables
 
+__all__ = ["Tables", "output_root", "run_folder"]
+
 OUTPUT_SETTING = "cohortlens.output.dir"
 
 
@@ -211,3 +215,67 @@ def group_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_series(spark: SparkSession, folder: str) -> DataFrame:
     return _series.metric_series(group_report(spark, folder))
+
+
+# Activity over time and per-method breakdowns ---------------------------
+
+def daily_active_learners(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _activity.daily_active_learners(_cohort_of(t), t.logs)
+
+
+def approx_distinct_learners_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _activity.approx_distinct_learners_by_method(_cohort_of(t), t.logs)
+
+
+def weekly_retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _activity.weekly_retention_curve(_cohort_of(t), t.logs)
+
+
+def top_clicked_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _activity.top_clicked_items(_cohort_of(t), t.logs)
+
+
+def click_to_attempt_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _activity.click_to_attempt_conversion(_cohort_of(t), t.logs)
+
+
+def activity_scores_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _activity.activity_scores_by_method(_cohort_of(t), t.logs)
+
+
+def outcome_mastery_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _activity.outcome_mastery_by_method(_cohort_of(t), t.logs, t.outcomes)
+
+
+def next_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _activity.next_outcomes(_cohort_of(t), t.logs, t.outcomes)
+
+
+# Statistics -------------------------------------------------------------
+
+def engagement_confidence_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _stats.engagement_confidence_intervals(_cohort_of(t), t.logs)
+
+
+def engagement_welch_test(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _stats.engagement_welch_test(_cohort_of(t), t.logs)
+
+
+def approx_engagement_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _stats.approx_engagement_quantiles(_cohort_of(t), t.logs)
+
+
+def metric_bootstrap_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _stats.metric_bootstrap_intervals(_cohort_of(t), t.logs, t.outcomes)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cohortlens import api
-from cohortlens.operators import cohort, curriculum, logs, metrics, scores, series
+from cohortlens.operators import activity, cohort, curriculum, logs, metrics, scores, series, stats
 from cohortlens.plans import report
 
 from .conftest import assert_same_rows, folder
@@ -49,6 +49,15 @@ CHECKED = {
     "group_report_without_scores": (api.group_report_without_scores, report.GROUP_REPORT_WITHOUT_SCORES_SQL),
     "group_labels": (api.group_labels, series.group_labels_sql(report.GROUP_REPORT_SQL)),
     "metric_series": (api.metric_series, series.metric_series_sql(report.GROUP_REPORT_SQL)),
+    "daily_active_learners": (api.daily_active_learners, activity.DAILY_ACTIVE_LEARNERS_SQL),
+    "weekly_retention_curve": (api.weekly_retention_curve, activity.WEEKLY_RETENTION_CURVE_SQL),
+    "top_clicked_items": (api.top_clicked_items, activity.TOP_CLICKED_ITEMS_SQL),
+    "click_to_attempt_conversion": (api.click_to_attempt_conversion, activity.CLICK_TO_ATTEMPT_CONVERSION_SQL),
+    "activity_scores_by_method": (api.activity_scores_by_method, activity.ACTIVITY_SCORES_BY_METHOD_SQL),
+    "outcome_mastery_by_method": (api.outcome_mastery_by_method, activity.OUTCOME_MASTERY_BY_METHOD_SQL),
+    "next_outcomes": (api.next_outcomes, activity.NEXT_OUTCOMES_SQL),
+    "engagement_confidence_intervals": (api.engagement_confidence_intervals, stats.ENGAGEMENT_CONFIDENCE_INTERVALS_SQL),
+    "engagement_welch_test": (api.engagement_welch_test, stats.ENGAGEMENT_WELCH_TEST_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(folder(f))]
