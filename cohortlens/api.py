@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.operators import activity as _activity
 from cohortlens.operators import cohort as _cohort
 from cohortlens.operators import curriculum as _curriculum
+from cohortlens.operators import history as _history
 from cohortlens.operators import logs as _logs
 from cohortlens.operators import metrics as _metrics
 from cohortlens.operators import scores as _scores
 from cohortlens.operators import series as _series
 from cohortlens.operators import stats as _stats
+from cohortlens.operators import structure as _structure
 from cohortlens.plans import report as _report
 from cohortlens.sources.tables import Tables
 
@@ -279,3 +281,35 @@ def approx_engagement_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def metric_bootstrap_intervals(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return _stats.metric_bootstrap_intervals(_cohort_of(t), t.logs, t.outcomes)
+
+
+# Change feed ------------------------------------------------------------
+
+def learner_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _history.learner_upsert(t.learners, t.learner_updates)
+
+
+def learner_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _history.learner_history(t.learners, t.learner_updates)
+
+
+def method_switches(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _history.method_switches(t.learners, t.learner_updates)
+
+
+# App structure ----------------------------------------------------------
+
+def structure_documents(spark: SparkSession, folder: str) -> DataFrame:
+    accepted, _ = _structure.structure_documents(Tables(spark, folder).app_structure)
+    return accepted
+
+
+def latest_structure_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return _structure.latest_structure_versions(Tables(spark, folder).app_structure)
+
+
+def activity_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return _structure.activity_catalog(Tables(spark, folder).app_structure)

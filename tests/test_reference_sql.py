@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 
 from cohortlens import api
-from cohortlens.operators import activity, cohort, curriculum, logs, metrics, scores, series, stats
+from cohortlens.operators import (
+    activity,
+    cohort,
+    curriculum,
+    history,
+    logs,
+    metrics,
+    scores,
+    series,
+    stats,
+    structure,
+)
 from cohortlens.plans import report
 
-from .conftest import assert_same_rows, folder
+from .conftest import assert_same_rows, duckdb_rows, folder
 
 CHECKED = {
     "clean_cohort": (api.clean_cohort, cohort.CLEAN_COHORT_SQL),
@@ -58,6 +70,11 @@ CHECKED = {
     "next_outcomes": (api.next_outcomes, activity.NEXT_OUTCOMES_SQL),
     "engagement_confidence_intervals": (api.engagement_confidence_intervals, stats.ENGAGEMENT_CONFIDENCE_INTERVALS_SQL),
     "engagement_welch_test": (api.engagement_welch_test, stats.ENGAGEMENT_WELCH_TEST_SQL),
+    "learner_upsert": (api.learner_upsert, history.LEARNER_UPSERT_SQL),
+    "learner_history": (api.learner_history, history.LEARNER_HISTORY_SQL),
+    "method_switches": (api.method_switches, history.METHOD_SWITCHES_SQL),
+    "latest_structure_versions": (api.latest_structure_versions, structure.LATEST_STRUCTURE_VERSIONS_SQL),
+    "activity_catalog": (api.activity_catalog, structure.ACTIVITY_CATALOG_SQL),
 }
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(folder(f))]
@@ -69,3 +86,18 @@ def test_matches_reference_sql(spark, name, table_folder):
     run, sql = CHECKED[name]
     path = folder(table_folder)
     assert_same_rows(run(spark, path), sql, path)
+
+
+@pytest.mark.parametrize("table_folder", FOLDERS)
+def test_structure_documents_match_as_json(spark, table_folder):
+    path = folder(table_folder)
+    df = api.structure_documents(spark, path)
+    cols, expected = duckdb_rows(structure.STRUCTURE_DOCUMENTS_SQL, path)
+    assert df.columns == cols
+
+    def canon(rows):
+        return sorted(
+            (r[0], r[1], r[2], json.dumps(json.loads(r[3]), sort_keys=True)) for r in rows
+        )
+
+    assert canon(df.collect()) == canon(expected)
