@@ -8,8 +8,6 @@ them under ``output_root(spark)`` unless a folder is given.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import activity as _activity
@@ -23,26 +21,11 @@ from cohortlens.operators import series as _series
 from cohortlens.operators import stats as _stats
 from cohortlens.operators import structure as _structure
 from cohortlens.plans import report as _report
+from cohortlens.jobs import snapshots as _snapshots
+from cohortlens.jobs.storage import output_root, replace_table, run_folder, staged, table_location
 from cohortlens.sources.tables import Tables
 
-__all__ = ["Tables", "output_root", "run_folder"]
-
-OUTPUT_SETTING = "cohortlens.output.dir"
-
-
-def output_root(spark: SparkSession) -> str:
-    """Folder for written tables: the ``cohortlens.output.dir`` setting, else the warehouse."""
-    configured = spark.conf.get(OUTPUT_SETTING, None)
-    if configured:
-        return configured.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{warehouse.rstrip('/')}/cohortlens"
-
-
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A folder of its own for one run of a job, under the output root."""
-    return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex}"
-
+__all__ = ["Tables", "output_root", "run_folder", "table_location"]
 
 def _cohort_of(t: Tables) -> DataFrame:
     return _cohort.clean_cohort(t.learners)
@@ -313,3 +296,42 @@ def latest_structure_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return _structure.activity_catalog(Tables(spark, folder).app_structure)
+
+
+# Jobs that write tables -------------------------------------------------
+
+def cohort_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _snapshots.write_cohort_snapshot(_cohort_of(t), table_location(spark, "cohort_snapshot"))
+
+
+def report_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return _snapshots.write_report_snapshot(
+        group_report(spark, folder), table_location(spark, "report_snapshot")
+    )
+
+
+def report_json(spark: SparkSession, folder: str) -> DataFrame:
+    return _snapshots.publish_report_json(group_report(spark, folder), table_location(spark, "report_json"))
+
+
+def refresh_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    result = _snapshots.refresh_snapshots(
+        t.learners,
+        t.logs,
+        t.outcomes,
+        table_location(spark, "cohort_snapshot"),
+        table_location(spark, "report_snapshot"),
+    )
+    return result.report
+
+
+def log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write quarantined rows (with reasons) and passing rows; return the quarantine."""
+    t = Tables(spark, folder)
+    quarantined, passing = _logs.log_quarantine(t.logs, t.learners)
+    quarantined, passing = staged(quarantined), staged(passing)
+    replace_table(quarantined, table_location(spark, "logs_quarantine"))
+    replace_table(passing, table_location(spark, "clean_logs"))
+    return spark.read.parquet(table_location(spark, "logs_quarantine"))

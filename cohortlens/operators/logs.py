@@ -296,3 +296,18 @@ numbered AS (SELECT *, sum(starts) OVER (PARTITION BY learner_id ORDER BY ts
 SELECT learner_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_events
 FROM numbered GROUP BY learner_id, session_no
 """
+
+LOG_QUARANTINE_SQL = f"""
+WITH numbered AS (
+  SELECT event_id, learner_id, activity_id, value,
+         row_number() OVER (PARTITION BY event_id) AS copy_no FROM activity_logs),
+checked AS (
+  SELECT event_id,
+         CASE WHEN learner_id IS NULL THEN 'null_learner'
+              WHEN learner_id NOT IN (SELECT _id FROM learners) THEN 'unknown_learner'
+              WHEN activity_id IS NULL THEN 'null_activity'
+              WHEN {sql_kind('value')} = 'invalid' THEN 'invalid_json'
+              WHEN copy_no > 1 THEN 'duplicate_event' END AS reason
+  FROM numbered)
+SELECT event_id, reason FROM checked WHERE reason IS NOT NULL
+"""
