@@ -24,6 +24,7 @@ from cohortlens.plans import report as _report
 from cohortlens.jobs import snapshots as _snapshots
 from cohortlens.jobs.storage import output_root, replace_table, run_folder, staged, table_location
 from cohortlens.sources.tables import Tables
+from cohortlens.streaming import logs as _streaming
 
 __all__ = ["Tables", "output_root", "run_folder", "table_location"]
 
@@ -335,3 +336,38 @@ def log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     replace_table(quarantined, table_location(spark, "logs_quarantine"))
     replace_table(passing, table_location(spark, "clean_logs"))
     return spark.read.parquet(table_location(spark, "logs_quarantine"))
+
+
+# Streaming --------------------------------------------------------------
+
+def _log_source(spark: SparkSession, folder: str):
+    return _streaming.log_stream(spark, folder, "activity_logs.parquet")
+
+
+def log_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the logs into a deduplicated table (resuming if run before) and read it back."""
+    base = _streaming.stream_location(spark, "log_stream_ingest", folder)
+    _streaming.stream_logs_to_table(_log_source(spark, folder), f"{base}/table", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/table")
+
+
+def streaming_group_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain the group report from the log stream and return its current rows."""
+    t = Tables(spark, folder)
+    base = _streaming.stream_location(spark, "streaming_group_report", folder)
+    _streaming.stream_group_report(
+        _log_source(spark, folder), _cohort_of(t), t.outcomes,
+        f"{base}/report", f"{base}/partials", f"{base}/checkpoint",
+    )
+    return spark.read.parquet(f"{base}/report").orderBy("recommendation_method")
+
+
+def streaming_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain daily activity per method from the log stream and return its current rows."""
+    t = Tables(spark, folder)
+    base = _streaming.stream_location(spark, "streaming_daily_activity", folder)
+    _streaming.stream_daily_activity(
+        _log_source(spark, folder), _cohort_of(t),
+        f"{base}/daily", f"{base}/partials", f"{base}/checkpoint",
+    )
+    return spark.read.parquet(f"{base}/daily")

@@ -108,7 +108,7 @@ def group_report_without_scores(cohort: DataFrame, logs: DataFrame, outcomes: Da
 
 # DuckDB SQL over the stored tables, used by the tests as an independent check.
 # Each metric is computed separately and joined, unlike the fused plan above.
-def _report_sql(keys: list[str], with_scores: bool = True) -> str:
+def _report_sql(keys: list[str], with_scores: bool = True, logs: str = "activity_logs") -> str:
     key_list = ", ".join(keys)
     c_keys = ", ".join(f"c.{k}" for k in keys)
     mastery = (
@@ -133,9 +133,13 @@ LEFT JOIN clicks k ON k.learner_id = c._id
 LEFT JOIN learner_mastery m ON m.learner_id = c._id
 WHERE c.recommendation_method IS NOT NULL
 GROUP BY {c_keys} ORDER BY {key_list}
-"""
+""".replace("FROM activity_logs", f"FROM {logs} activity_logs")
 
 
 GROUP_REPORT_SQL = _report_sql(["recommendation_method"])
 GROUP_REPORT_BY_PLATFORM_SQL = _report_sql(["recommendation_method", "platform"])
 GROUP_REPORT_WITHOUT_SCORES_SQL = _report_sql(["recommendation_method"], with_scores=False)
+# The report over the logs with each redelivered event counted once.
+DEDUPLICATED_GROUP_REPORT_SQL = _report_sql(
+    ["recommendation_method"], logs="(SELECT DISTINCT * FROM activity_logs)"
+)
