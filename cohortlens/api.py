@@ -16,6 +16,8 @@ from cohortlens.operators import curriculum as _curriculum
 from cohortlens.operators import history as _history
 from cohortlens.operators import logs as _logs
 from cohortlens.operators import metrics as _metrics
+from cohortlens.operators import prediction as _prediction
+from cohortlens.operators import recommend as _recommend
 from cohortlens.operators import scores as _scores
 from cohortlens.operators import series as _series
 from cohortlens.operators import stats as _stats
@@ -371,3 +373,19 @@ def streaming_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
         f"{base}/daily", f"{base}/partials", f"{base}/checkpoint",
     )
     return spark.read.parquet(f"{base}/daily")
+
+
+# Models -----------------------------------------------------------------
+
+def cf_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _recommend.cf_recommendations(_cohort_of(t), t.logs)
+
+
+def activity_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    return _recommend.activity_similarity(Tables(spark, folder).logs)
+
+
+def mastery_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _prediction.mastery_prediction(_cohort_of(t), t.logs, t.outcomes).scored
