@@ -101,8 +101,9 @@ def json_score(c: Column | str) -> Column:
     arrays, objects and absent values are never scores.  ``-0.0`` scores 0.
     """
     text = json_text(c)
-    number = text.try_cast("double")
     is_number = text.rlike(_full(JSON_NUMBER))
+    # Cast only number texts: a failing cast costs far more than the pattern test.
+    number = F.when(is_number, text.try_cast("double"))
     is_integer = text.rlike(_full(JSON_INTEGER))
     number_ok = is_number & (
         (is_integer & (number >= 0))

@@ -12,8 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_SETTING = "cohortlens.output.dir"
 
@@ -57,8 +56,12 @@ def staged(df: DataFrame) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Replace the table at ``path`` with ``df``; returns the number of rows written."""
-    rows = Observation("rows_written")
-    observed = df.observe(rows, F.count(F.lit(1)).alias("n"))
-    observed.write.mode("overwrite").format(fmt).save(path)
-    return int(rows.get["n"])
+    """Replace the table at ``path`` with ``df``; returns the number of rows written.
+
+    The count is read back from the written table (Parquet answers it from
+    file footers).  ``DataFrame.observe`` would avoid the read, but an
+    observed session cannot be serialised into the closures of Spark ML
+    models trained later in the same session.
+    """
+    df.write.mode("overwrite").format(fmt).save(path)
+    return df.sparkSession.read.format(fmt).load(path).count()

@@ -13,10 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.json_values import json_score
@@ -74,6 +73,31 @@ def labelled_learners(cohort: DataFrame, logs: DataFrame, outcomes: DataFrame) -
     )
 
 
+def binned_auc(scored: DataFrame, bins: int = 10_000) -> float | None:
+    """Area under the ROC curve of ``probability`` against ``label``, from a score histogram.
+
+    Learners are counted per score bin (at most ``bins`` rows); learners in
+    the same bin count as ties.  None when one class is missing.
+    """
+    binned = scored.select(
+        F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).alias("bin"),
+        F.col("label").cast("double").alias("label"),
+    )
+    hist = binned.groupBy("bin").agg(
+        F.sum("label").alias("pos"), F.sum(1.0 - F.col("label")).alias("neg")
+    )
+    below = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0.0)))
+    total = hist.agg(
+        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("wins"),
+        F.sum("pos").alias("pos"),
+        F.sum("neg").alias("neg"),
+    ).first()
+    if not total["pos"] or not total["neg"]:
+        return None
+    return float(total["wins"] / (total["pos"] * total["neg"]))
+
+
 @dataclass
 class MasteryModel:
     scored: DataFrame
@@ -104,9 +128,4 @@ def mastery_prediction(cohort: DataFrame, logs: DataFrame, outcomes: DataFrame)
         F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].alias("probability"),
     )
-    test = predicted.where(F.col("split") == "test")
-    classes = test.select("label").distinct().count()
-    auc = None
-    if classes == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
-    return MasteryModel(scored, auc)
+    return MasteryModel(scored, binned_auc(scored.where(F.col("split") == "test")))

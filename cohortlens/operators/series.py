@@ -7,7 +7,7 @@ the label 'CF', and the greatest method in code-point order supplies it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import DISPLAY_ORDER, display_label
@@ -24,13 +24,19 @@ SERIES_POINTS = [
 ]
 
 
+def labelled_report(report: DataFrame) -> DataFrame:
+    """Report rows with their display label and whether they supply it.
+
+    The window runs over the aggregated report, one row per method.
+    """
+    label = display_label(F.col(METHOD))
+    supplier = F.max(METHOD).over(Window.partitionBy("label"))
+    return report.withColumn("label", label).withColumn("supplies", F.col(METHOD) == supplier)
+
+
 def group_labels(report: DataFrame) -> DataFrame:
     """Each report method with its display label and whether it supplies that label."""
-    labelled = report.select(METHOD, display_label(F.col(METHOD)).alias("label"))
-    suppliers = labelled.groupBy("label").agg(F.max(METHOD).alias("supplier"))
-    return labelled.join(suppliers, "label").select(
-        METHOD, "label", (F.col(METHOD) == F.col("supplier")).alias("supplies")
-    )
+    return labelled_report(report).select(METHOD, "label", "supplies")
 
 
 def metric_series(report: DataFrame, labels: list[str] | None = None) -> DataFrame:
@@ -40,11 +46,7 @@ def metric_series(report: DataFrame, labels: list[str] | None = None) -> DataFra
     Rows come in display order of the label.
     """
     active = labels if labels is not None else DISPLAY_ORDER
-    supplying = (
-        group_labels(report)
-        .where(F.col("supplies") & F.col("label").isin(*active))
-        .join(report, METHOD)
-    )
+    supplying = labelled_report(report).where(F.col("supplies") & F.col("label").isin(*active))
     series = F.array(
         *[
             F.struct(

@@ -6,11 +6,12 @@ Plan, in three aggregations:
    best valid score.  Partial aggregation before the shuffle absorbs very
    active learners, and hashing on both columns spreads one learner's
    activities over many tasks.
-2. That table is joined to the curriculum bridge (activity to outcome, a
-   small size-checked broadcast) and aggregated by learner: total rows,
-   launches and clicks as conditional sums that stay NULL when absent, and
-   the number of distinct outcomes with a positive best score, NULL unless the
-   learner has a valid score on a non-null activity.
+2. That table is joined to the curriculum bridge (activity to its array of
+   outcome keys, a small size-checked broadcast) and aggregated by learner:
+   total rows, launches and clicks as conditional sums that stay NULL when
+   absent, and the number of distinct outcome keys over positively scored
+   activities, NULL unless the learner has a valid score on a non-null
+   activity.  One row per activity keeps every sum free of fan-out.
 3. The cohort is left-joined to the per-learner rows, which are already hash
    partitioned by learner id, and aggregated by method (optionally with more
    grouping columns): ``count`` for size, ``avg`` over the non-NULL
@@ -53,20 +54,17 @@ def learner_summary(per_activity: DataFrame, outcomes: DataFrame) -> DataFrame:
         outcome_activities(outcomes).groupBy("activity_id").agg(F.collect_set(KEY).alias("keys"))
     )
     joined = per_activity.join(bridge, "activity_id", "left")
-    # One exploded row per assessed outcome; pos 0 carries the activity's counts once.
-    exploded = joined.select(
-        "learner_id", "activity_id", "n", "best",
-        F.posexplode_outer("keys").alias("pos", KEY),
-    )
-    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
     activity = F.col("activity_id")
     scored = activity.isNotNull() & F.col("best").isNotNull()
-    mastered = F.count_distinct(F.when(scored & (F.col("best") > 0), F.col(KEY)))
-    return exploded.groupBy("learner_id").agg(
-        F.sum(F.when(first, F.col("n"))).alias("n_rows"),
-        F.sum(F.when(first & (activity == LAUNCH), F.col("n"))).alias("n_launches"),
-        F.sum(F.when(first & (activity == CLICK), F.col("n"))).alias("n_clicks"),
-        F.when(F.max(scored), mastered).alias("n_mastered"),
+    # Outcome keys of positively scored activities; a learner has at most one
+    # row per activity, so the collected arrays are bounded by the curriculum.
+    positive_keys = F.when(scored & (F.col("best") > 0), F.col("keys"))
+    mastered = F.size(F.array_distinct(F.flatten(F.collect_list(positive_keys))))
+    return joined.groupBy("learner_id").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(activity == LAUNCH, F.col("n"))).alias("n_launches"),
+        F.sum(F.when(activity == CLICK, F.col("n"))).alias("n_clicks"),
+        F.when(F.max(scored), mastered.cast("long")).alias("n_mastered"),
     )
 
 
