@@ -69,15 +69,16 @@ def _string_matching(text: Column, pattern: str) -> Column:
     )
 
 
-def json_kind(c: Column | str) -> Column:
+def json_kind(c: Column | str, trimmed: bool = False) -> Column:
     """JSON type of a value text.
 
     ``absent`` for SQL NULL (the field was missing), else ``null``, ``boolean``,
     ``number``, ``string``, ``array``, ``object``, or ``invalid`` when the text
-    is not valid JSON.
+    is not valid JSON.  Pass ``trimmed=True`` for a column that already went
+    through :func:`json_text` (project it once when several rules read it).
     """
     raw = _col(c)
-    text = json_text(raw)
+    text = raw if trimmed else json_text(raw)
     first = F.substring(text, 1, 1)
     parsed_ok = F.try_parse_json(text).isNotNull()
     return (
@@ -92,28 +93,23 @@ def json_kind(c: Column | str) -> Column:
     )
 
 
-def json_score(c: Column | str) -> Column:
+def json_score(c: Column | str, trimmed: bool = False) -> Column:
     """The valid numeric score held by a value text, as a double, else NULL.
 
     Valid: a JSON number written without fraction or exponent that is at least
     0; any other JSON number equal to 0 or within [1e-4, 1e16); or a JSON string
     whose whole text is ASCII digits with at most one dot.  Booleans, nulls,
     arrays, objects and absent values are never scores.  ``-0.0`` scores 0.
+    ``trimmed`` is as for :func:`json_kind`.
     """
-    text = json_text(c)
-    is_number = text.rlike(_full(JSON_NUMBER))
+    text = _col(c) if trimmed else json_text(c)
     # Cast only number texts: a failing cast costs far more than the pattern test.
-    number = F.when(is_number, text.try_cast("double"))
-    is_integer = text.rlike(_full(JSON_INTEGER))
-    number_ok = is_number & (
-        (is_integer & (number >= 0))
-        | (number == 0)
-        | ((number >= SCORE_MIN) & (number < SCORE_LIMIT))
-    )
+    number = F.when(text.rlike(_full(JSON_NUMBER)), text.try_cast("double"))
+    in_range = (number == 0) | ((number >= SCORE_MIN) & (number < SCORE_LIMIT))
+    number_ok = F.when(text.rlike(_full(JSON_INTEGER)), number >= 0).otherwise(in_range)
     string_score = _string_matching(text, SCORE_TEXT).try_cast("double")
-    score = F.when(number_ok, number).otherwise(string_score)
-    # Normalise -0.0 to 0.0.
-    return F.when(score == 0, F.lit(0.0)).otherwise(score)
+    # Adding 0.0 turns -0.0 into 0.0 and leaves every other value as it is.
+    return F.when(number_ok, number).otherwise(string_score) + F.lit(0.0)
 
 
 def lenient_int(c: Column | str) -> Column:

@@ -19,7 +19,6 @@ from cohortlens.operators.scores import (
     BEST_SCORES_CTE,
     MASTERY_CTE,
     best_scores,
-    bounded_broadcast,
     learner_mastery,
     mastered_outcomes,
 )
@@ -195,7 +194,7 @@ def activity_scores_by_method(cohort: DataFrame, logs: DataFrame) -> DataFrame:
 
 def outcome_mastery_by_method(cohort: DataFrame, logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per method and outcome: learners scored on it, learners who mastered it, and the rate."""
-    bridge = bounded_broadcast(outcome_activities(outcomes))
+    bridge = outcome_activities(outcomes)
     per_outcome = (
         best_scores(logs)
         .join(bridge, "activity_id")
@@ -234,7 +233,7 @@ def next_outcomes(cohort: DataFrame, logs: DataFrame, outcomes: DataFrame) -> Da
     from_roots = learners.select("learner_id", F.explode(root_list).alias(KEY))
     from_parents = (
         mastered.withColumnRenamed(KEY, "parent")
-        .join(bounded_broadcast(known_parent.join(candidates, KEY)), "parent")
+        .join(known_parent.join(candidates, KEY), "parent")
         .select("learner_id", KEY)
         .join(learners, "learner_id", "left_semi")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.json_values import json_kind, json_score, sql_kind, sql_score
+from cohortlens.functions.json_values import json_kind, json_score, json_text, sql_kind, sql_score
 from cohortlens.functions.text import micros_between, utc_day
 
 LAUNCH = "launch"
@@ -25,25 +25,37 @@ def value_column(logs: DataFrame):
     return F.lit(None).cast("string")
 
 
+VALUE_TEXT = "value_text"
+
+
+def with_value_text(logs: DataFrame, *cols: str) -> DataFrame:
+    """``cols`` plus the value text trimmed once, for rules that read it several times."""
+    return logs.select(*cols, json_text(value_column(logs)).alias(VALUE_TEXT))
+
+
 def clean_logs(logs: DataFrame) -> DataFrame:
     """Every log row with the JSON kind of its value and its valid score (else NULL)."""
-    value = value_column(logs)
-    return logs.select(
+    rows = with_value_text(logs, "event_id", "learner_id", "activity_id", "value")
+    text = F.col(VALUE_TEXT)
+    kind = F.when(F.col("value").isNull(), F.lit("absent")).otherwise(json_kind(text, trimmed=True))
+    return rows.select(
         "event_id",
         "learner_id",
         "activity_id",
-        json_kind(value).alias("value_kind"),
-        json_score(value).alias("score"),
+        kind.alias("value_kind"),
+        json_score(text, trimmed=True).alias("score"),
     )
 
 
 def valid_scores(logs: DataFrame) -> DataFrame:
     """Log rows holding a valid score, with non-null learner and activity; repeats stay."""
-    return (
-        logs.where(F.col("learner_id").isNotNull() & F.col("activity_id").isNotNull())
-        .select("event_id", "learner_id", "activity_id", json_score(value_column(logs)).alias("score"))
-        .where(F.col("score").isNotNull())
+    rows = with_value_text(
+        logs.where(F.col("learner_id").isNotNull() & F.col("activity_id").isNotNull()),
+        "event_id", "learner_id", "activity_id",
     )
+    return rows.select(
+        "event_id", "learner_id", "activity_id", json_score(F.col(VALUE_TEXT), trimmed=True).alias("score")
+    ).where(F.col("score").isNotNull())
 
 
 def log_dedup(logs: DataFrame) -> DataFrame:

@@ -3,34 +3,53 @@
 A learner's best valid score per activity is the unit of mastery: an outcome
 is mastered when any activity assessing it has a best score above 0.  The
 curriculum bridge (outcome to activity) has one row per listed pair of a
-hand-edited curriculum, so its size does not grow with the logs; it is still
-only broadcast behind a row-count check (``bounded_broadcast``).
+hand-edited curriculum, so its size does not grow with the logs.  Joins with it
+carry no broadcast hint: the planner broadcasts it when its estimated size is
+below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+re-decides from the measured size at run time, so the check costs no extra job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.json_values import json_score
 from cohortlens.operators.curriculum import KEY, OUTCOME_CTE, outcome_activities
-from cohortlens.operators.logs import VALID_SCORES_CTE, valid_scores
+from cohortlens.operators.logs import VALID_SCORES_CTE, VALUE_TEXT, with_value_text
 
-# Largest bridge table that is broadcast to every task; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
+def best_scores(logs: DataFrame) -> DataFrame:
+    """Best valid score and number of valid-score rows per (learner_id, activity_id).
 
+    The score is evaluated once per row inside the aggregate (``max`` and
+    ``count`` skip NULL), and pairs without any valid score are dropped after
+    aggregating.
+    """
+    rows = with_value_text(
+        logs.where(F.col("learner_id").isNotNull() & F.col("activity_id").isNotNull()),
+        "learner_id", "activity_id",
+    )
+    score = json_score(F.col(VALUE_TEXT), trimmed=True)
+    return (
+        rows.groupBy("learner_id", "activity_id")
+        .agg(F.max(score).alias("best_score"), F.count(score).alias("n_valid"))
+        .where(F.col("n_valid") > 0)
+    )
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking that the table holds at most ``limit`` rows."""
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
 
+def outcome_keys_by_activity(outcomes: DataFrame) -> DataFrame:
+    """Activity to the array of outcome keys it assesses; bounded by the curriculum."""
+    return outcome_activities(outcomes).groupBy("activity_id").agg(F.collect_set(KEY).alias("keys"))
 
-def best_scores(logs: DataFrame) -> DataFrame:
-    """Best valid score and number of valid-score rows per (learner_id, activity_id)."""
-    return valid_scores(logs).groupBy("learner_id", "activity_id").agg(
-        F.max("score").alias("best_score"), F.count(F.lit(1)).alias("n_valid")
-    )
+
+def mastered_count(best: Column, keys: Column) -> Column:
+    """Aggregate: number of distinct outcome keys over activities with a best score above 0.
+
+    A learner has one row per activity, so the collected key arrays are bounded
+    by the curriculum rather than by the learner's activity volume.
+    """
+    positive_keys = F.when(best > 0, keys)
+    return F.size(F.array_distinct(F.flatten(F.collect_list(positive_keys)))).cast("long")
 
 
 def score_matrix(logs: DataFrame, activities: list[str] | None = None) -> DataFrame:
@@ -52,25 +71,22 @@ def score_matrix(logs: DataFrame, activities: list[str] | None = None) -> DataFr
 def mastered_outcomes(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """(learner_id, outcome_key) pairs where an assessing activity has a best score above 0."""
     positive = best_scores(logs).where(F.col("best_score") > 0).select("learner_id", "activity_id")
-    bridge = bounded_broadcast(outcome_activities(outcomes))
+    bridge = outcome_activities(outcomes)
     return positive.join(bridge, "activity_id").select("learner_id", KEY).distinct()
 
 
 def learner_mastery(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Outcomes mastered per learner with any valid score on a non-null activity (0 allowed)."""
-    scored = valid_scores(logs).select("learner_id").distinct()
-    counts = mastered_outcomes(logs, outcomes).groupBy("learner_id").agg(
-        F.count(F.lit(1)).alias("mastery_score")
-    )
-    return scored.join(counts, "learner_id", "left").select(
-        "learner_id", F.coalesce("mastery_score", F.lit(0).cast("long")).alias("mastery_score")
+    joined = best_scores(logs).join(outcome_keys_by_activity(outcomes), "activity_id", "left")
+    return joined.groupBy("learner_id").agg(
+        mastered_count(F.col("best_score"), F.col("keys")).alias("mastery_score")
     )
 
 
 def unmapped_scored_activities(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Scored activities that assess no outcome, with their score rows and learners."""
-    per_activity = valid_scores(logs).groupBy("activity_id").agg(
-        F.count(F.lit(1)).alias("n_scores"), F.count_distinct("learner_id").alias("n_learners")
+    per_activity = best_scores(logs).groupBy("activity_id").agg(
+        F.sum("n_valid").alias("n_scores"), F.count(F.lit(1)).alias("n_learners")
     )
     mapped = outcome_activities(outcomes).select("activity_id").distinct()
     return per_activity.join(mapped, "activity_id", "left_anti")

@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.json_values import json_score
 from cohortlens.operators.cohort import COHORT_CTE, METHOD, with_method
-from cohortlens.operators.curriculum import KEY, outcome_activities
-from cohortlens.operators.logs import CLICK, LAUNCH, value_column
-from cohortlens.operators.scores import MASTERY_CTE, bounded_broadcast
+from cohortlens.operators.logs import CLICK, LAUNCH, VALUE_TEXT, with_value_text
+from cohortlens.operators.scores import MASTERY_CTE, mastered_count, outcome_keys_by_activity
 
 REPORT_COLUMNS = ["recommendation_method", "group_size", "retention", "engagement", "CTR", "mastery_rate"]
 METRICS = ["retention", "engagement", "CTR", "mastery_rate"]
@@ -36,35 +35,31 @@ METRICS = ["retention", "engagement", "CTR", "mastery_rate"]
 
 def learner_activity(logs: DataFrame, with_scores: bool = True) -> DataFrame:
     """Step 1: rows and best valid score per (learner_id, activity_id); NULL activities kept."""
+    rows = logs.where(F.col("learner_id").isNotNull())
     score: Column
     if with_scores and "value" in logs.columns:
-        score = json_score(value_column(logs))
+        rows = with_value_text(rows, "learner_id", "activity_id")
+        score = json_score(F.col(VALUE_TEXT), trimmed=True)
     else:
         score = F.lit(None).cast("double")
     return (
-        logs.where(F.col("learner_id").isNotNull())
-        .groupBy("learner_id", "activity_id")
+        rows.groupBy("learner_id", "activity_id")
         .agg(F.count(F.lit(1)).alias("n"), F.max(score).alias("best"))
     )
 
 
 def learner_summary(per_activity: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Step 2: per learner, rows, launches, clicks and mastered outcomes."""
-    bridge = bounded_broadcast(
-        outcome_activities(outcomes).groupBy("activity_id").agg(F.collect_set(KEY).alias("keys"))
-    )
-    joined = per_activity.join(bridge, "activity_id", "left")
+    joined = per_activity.join(outcome_keys_by_activity(outcomes), "activity_id", "left")
     activity = F.col("activity_id")
     scored = activity.isNotNull() & F.col("best").isNotNull()
-    # Outcome keys of positively scored activities; a learner has at most one
-    # row per activity, so the collected arrays are bounded by the curriculum.
-    positive_keys = F.when(scored & (F.col("best") > 0), F.col("keys"))
-    mastered = F.size(F.array_distinct(F.flatten(F.collect_list(positive_keys))))
     return joined.groupBy("learner_id").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(activity == LAUNCH, F.col("n"))).alias("n_launches"),
         F.sum(F.when(activity == CLICK, F.col("n"))).alias("n_clicks"),
-        F.when(F.max(scored), mastered.cast("long")).alias("n_mastered"),
+        F.when(F.max(scored), mastered_count(F.when(scored, F.col("best")), F.col("keys"))).alias(
+            "n_mastered"
+        ),
     )
 
 
