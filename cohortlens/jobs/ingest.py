@@ -117,19 +117,25 @@ def first_matching_file(spark: SparkSession, pattern: str) -> str:
 
 
 def learners_to_load(learners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows to write, quarantined rows): distinct rows of consistent _ids, and every
-    row of an _id whose rows differ."""
+    """(rows to write, quarantined rows).
+
+    Rows to write are the distinct rows of _ids whose rows all agree; the
+    quarantine gets every row (copies included) of an _id whose rows differ.
+    Verbatim copies are collapsed first by a grouping on all columns, whose
+    partial aggregation runs before the shuffle, so a row exported many times
+    travels as one row with a count.
+    """
     if METHOD not in learners.columns:
         raise KeyError(f"learners have no '{METHOD}' column")
-    others = [c for c in learners.columns if c != "_id"]
-    row = F.struct(*others)
-    verdict = learners.groupBy("_id").agg(
-        F.min(row).eqNullSafe(F.max(row)).alias("consistent")
-    )
-    flagged = learners.join(verdict, "_id")
-    good = flagged.where("consistent").drop("consistent").dropDuplicates()
-    bad = flagged.where(~F.col("consistent")).drop("consistent")
-    return good.select(*learners.columns), bad.select(*learners.columns)
+    cols = learners.columns
+    variants = learners.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    per_id = variants.groupBy("_id").agg(F.count(F.lit(1)).alias("_variants"))
+    flagged = variants.join(per_id, "_id")
+    good = flagged.where(F.col("_variants") == 1).select(*cols)
+    bad = flagged.where(F.col("_variants") > 1).select(
+        *cols, F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy")
+    ).select(*cols)
+    return good, bad
 
 
 def ingest_learners(

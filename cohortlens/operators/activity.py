@@ -61,13 +61,14 @@ def approx_distinct_learners_by_method(
 ) -> DataFrame:
     """Per method and day: HyperLogLog++ estimate of distinct active learners.
 
-    The sketch merges across partitions, so the estimate needs no shuffle of
-    learner ids; ``relative_error`` is the sketch's standard error.
+    HyperLogLog sketches merge across partitions, so the final aggregation
+    holds one small sketch per (method, day); ``relative_error`` is the
+    sketch's standard error.
     """
-    days = (
-        logs.where(F.col("learner_id").isNotNull() & F.col("ts").isNotNull())
-        .select("learner_id", utc_day(F.col("ts")).alias("day"))
-    )
+    # One row per learner and day (partial aggregation absorbs very active
+    # learners) before the cohort join; the sketch then keeps the per-day
+    # state bounded however many learners a method has.
+    days = learner_days(logs).select("learner_id", "day")
     return (
         days.join(members(cohort), "learner_id")
         .groupBy(METHOD, "day")

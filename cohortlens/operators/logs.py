@@ -168,30 +168,49 @@ def top_active_learners(logs: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def learner_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def _split_on_gaps(rows: DataFrame, keys: list[str], start: str, end: str, gap_micros: int) -> DataFrame:
+    """Number the runs of ``rows`` within ``keys``: a run ends where the next row
+    starts more than ``gap_micros`` after the latest end so far."""
+    order = Window.partitionBy(*keys).orderBy(start, end)
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    previous_end = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(
+        previous_end.isNull() | (micros_between(previous_end, F.col(start)) > gap_micros), 1
+    ).otherwise(0)
+    return rows.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(running))
+
+
+def learner_sessions(logs: DataFrame, gap_minutes: int = 30, chunk_hours: int = 24) -> DataFrame:
     """Sessions per learner: a new one starts after more than ``gap_minutes`` of silence.
 
-    Built on ``session_window``, whose aggregation merges sessions inside each
-    input partition before the shuffle, so a very active learner reaches the
-    final merge as a few partial sessions rather than as all of its rows.  The
-    window is widened by one microsecond so that a gap of exactly
-    ``gap_minutes`` stays in the session.
+    Two levels, so that no task receives all the rows of a very active
+    learner: events are first split into sessions inside (learner, chunk of
+    ``chunk_hours``) groups; the partial sessions are then merged per learner
+    with the same rule, which is exact because the gap between consecutive
+    partial sessions is the gap between the events on either side of it.
     """
+    gap = gap_minutes * 60_000_000
     rows = log_dedup(
         logs.where(F.col("learner_id").isNotNull() & F.col("ts").isNotNull()).select(
             "event_id", "learner_id", "ts"
         )
     )
-    window = F.session_window("ts", f"{gap_minutes} minutes 1 microsecond")
-    return (
-        rows.groupBy("learner_id", window.alias("w"))
-        .agg(
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
-            F.count(F.lit(1)).alias("n_events"),
-        )
-        .drop("w")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    rows = rows.withColumn(
+        "_chunk", F.floor(micros_between(epoch, F.col("ts")) / F.lit(chunk_hours * HOUR_MICROS))
+    )
+    local = _split_on_gaps(rows.withColumn("_end", F.col("ts")), ["learner_id", "_chunk"], "ts", "_end", gap)
+    partial = local.groupBy("learner_id", "_chunk", "_run").agg(
+        F.min("ts").alias("session_start"),
+        F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("n_events"),
     )
+    merged = _split_on_gaps(partial, ["learner_id"], "session_start", "session_end", gap)
+    return merged.groupBy("learner_id", "_run").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("n_events").alias("n_events"),
+    ).drop("_run")
 
 
 def quarantine_reasons(logs: DataFrame, learners: DataFrame) -> DataFrame:

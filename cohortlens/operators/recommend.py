@@ -26,13 +26,16 @@ ITEM_FACTOR_LIMIT = 200_000
 BLOCK_ROWS = 50_000
 
 
-def dense_ids(df: DataFrame, col: str, id_col: str, buckets: int = 64) -> DataFrame:
+def dense_ids(df: DataFrame, col: str, id_col: str, buckets: int | None = None) -> DataFrame:
     """Distinct values of ``col`` numbered 0..n-1 without collecting them anywhere.
 
     Values are hashed into buckets, numbered inside each bucket by a window,
     and shifted by the sizes of the preceding buckets (a table of ``buckets``
-    rows).
+    rows).  By default there are four buckets per core of the cluster, so each
+    window sorts a small share of the values.
     """
+    if buckets is None:
+        buckets = max(64, 4 * df.sparkSession.sparkContext.defaultParallelism)
     values = df.select(col).distinct().withColumn("bucket", F.pmod(F.xxhash64(col), F.lit(buckets)))
     numbered = values.withColumn("local", F.row_number().over(Window.partitionBy("bucket").orderBy(col)) - 1)
     sizes = values.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))

@@ -1,0 +1,34 @@
+"""Sessions do not depend on how events are chunked before the merge."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from cohortlens.operators.logs import LEARNER_SESSIONS_SQL, learner_sessions
+from cohortlens.sources.tables import Tables
+
+from .conftest import assert_same_rows, folder
+
+
+@pytest.mark.parametrize("chunk_hours", [1, 7])
+def test_small_chunks_give_the_same_sessions(spark, chunk_hours):
+    path = folder("sf0.01")
+    sessions = learner_sessions(Tables(spark, path).logs, chunk_hours=chunk_hours)
+    assert_same_rows(sessions, LEARNER_SESSIONS_SQL, path)
+
+
+def test_gap_of_exactly_thirty_minutes_stays_in_session(spark):
+    # Made-up events: gaps of 30 minutes, then 30 minutes and 1 microsecond.
+    rows = [
+        (1, "a", "2026-01-01 00:00:00"),
+        (2, "a", "2026-01-01 00:30:00"),
+        (3, "a", "2026-01-01 01:00:00.000001"),
+        (3, "a", "2026-01-01 01:00:00.000001"),
+        (4, "b", None),
+    ]
+    logs = spark.createDataFrame(rows, "event_id long, learner_id string, ts string").withColumn(
+        "ts", F.col("ts").cast("timestamp_ntz")
+    )
+    got = sorted(tuple(r) for r in learner_sessions(logs, chunk_hours=1).collect())
+    assert [(r[0], r[3]) for r in got] == [("a", 2), ("a", 1)]
