@@ -135,45 +135,68 @@ def top_clicked_items(cohort: DataFrame, logs: DataFrame, k: int = 10) -> DataFr
     return ranked.select(METHOD, "item", "n_clicks", F.col("rank").cast("int"))
 
 
-def click_to_attempt_conversion(cohort: DataFrame, logs: DataFrame, hours: int = 24) -> DataFrame:
+def click_to_attempt_conversion(
+    cohort: DataFrame, logs: DataFrame, hours: int = 24, chunk_hours: int = 1
+) -> DataFrame:
     """Share of clicks followed within ``hours`` by the same learner's activity on the item.
 
-    A forward as-of lookup: clicks and candidate attempts of the same
-    (learner, item) are ordered by descending ts, and a running minimum gives
-    each click the earliest attempt at or after it; attempts sort before clicks
-    at equal ts.  No click-attempt pairs are formed.
+    A forward as-of lookup done in two levels, so that no task holds all the
+    rows of one (learner, item):
+
+    1. Clicks and candidate attempts are cut into chunks of ``chunk_hours``.
+       Inside each (learner, item, chunk), rows ordered by descending ts with a
+       running minimum give each click the earliest attempt at or after it in
+       its own chunk (attempts sort before clicks at equal ts).
+    2. Per (learner, item), one row per chunk carries the chunk's earliest
+       attempt; a running minimum over the chunks in descending order gives
+       the earliest attempt in any later chunk.
+
+    A click's next attempt is the earlier of the two.  No click-attempt pairs
+    are formed.
     """
     timed = logs.where(F.col("learner_id").isNotNull() & F.col("ts").isNotNull())
-    clicks = log_dedup(
-        timed.select("event_id", "learner_id", "ts", clicked_item(timed).alias("item"))
-        .where(F.col("item").isNotNull())
-    ).join(members(cohort), "learner_id")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    chunk = F.floor(micros_between(epoch, F.col("ts")) / F.lit(chunk_hours * 3_600_000_000))
+    clicks = (
+        log_dedup(
+            timed.select("event_id", "learner_id", "ts", clicked_item(timed).alias("item"))
+            .where(F.col("item").isNotNull())
+        )
+        .join(members(cohort), "learner_id")
+        .withColumn("chunk", chunk)
+    )
     keys = clicks.select("learner_id", "item").distinct()
     attempts = (
         timed.select("learner_id", F.col("activity_id").alias("item"), "ts")
         .join(keys, ["learner_id", "item"], "left_semi")
-        .distinct()
+        .groupBy("learner_id", "item", "ts")
+        .agg(F.lit(True).alias("seen"))
+        .withColumn("chunk", chunk)
     )
-    events = clicks.select(
-        "learner_id", "item", "ts", METHOD, F.lit(1).alias("is_click"), "event_id"
-    ).unionByName(
-        attempts.select(
-            "learner_id", "item", "ts", F.lit(None).cast("string").alias(METHOD),
-            F.lit(0).alias("is_click"), F.lit(None).cast("long").alias("event_id"),
-        )
+    pair = ["learner_id", "item"]
+    events = clicks.select(*pair, "chunk", "ts", METHOD, F.lit(1).alias("is_click")).unionByName(
+        attempts.select(*pair, "chunk", "ts", F.lit(None).cast("string").alias(METHOD), F.lit(0).alias("is_click"))
     )
-    w = (
-        Window.partitionBy("learner_id", "item")
+    in_chunk = (
+        Window.partitionBy(*pair, "chunk")
         .orderBy(F.col("ts").desc(), F.col("is_click").asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    nxt = F.min(F.when(F.col("is_click") == 0, F.col("ts"))).over(w)
-    looked_up = events.withColumn("next_attempt", nxt).where(F.col("is_click") == 1)
-    converted = F.col("next_attempt").isNotNull() & (
-        micros_between(F.col("ts"), F.col("next_attempt")) <= hours * 3_600_000_000
+    looked_up = events.withColumn(
+        "next_in_chunk", F.min(F.when(F.col("is_click") == 0, F.col("ts"))).over(in_chunk)
+    ).where(F.col("is_click") == 1)
+    chunk_rows = events.groupBy(*pair, "chunk").agg(
+        F.min(F.when(F.col("is_click") == 0, F.col("ts"))).alias("first_attempt")
+    )
+    later = Window.partitionBy(*pair).orderBy(F.col("chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    chunk_rows = chunk_rows.withColumn("next_later", F.min("first_attempt").over(later)).select(
+        *pair, "chunk", "next_later"
     )
+    joined = looked_up.join(chunk_rows, [*pair, "chunk"])
+    nxt = F.least(F.col("next_in_chunk"), F.col("next_later"))
+    converted = nxt.isNotNull() & (micros_between(F.col("ts"), nxt) <= hours * 3_600_000_000)
     return (
-        looked_up.groupBy(METHOD)
+        joined.groupBy(METHOD)
         .agg(F.count(F.lit(1)).alias("n_clicks"), F.count_if(converted).alias("n_converted"))
         .withColumn("rate", F.col("n_converted") / F.col("n_clicks"))
     )

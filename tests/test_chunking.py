@@ -1,4 +1,4 @@
-"""Sessions do not depend on how events are chunked before the merge."""
+"""Chunked two-level plans give the same answer whatever the chunk size."""
 
 from __future__ import annotations
 
@@ -32,3 +32,14 @@ def test_gap_of_exactly_thirty_minutes_stays_in_session(spark):
     )
     got = sorted(tuple(r) for r in learner_sessions(logs, chunk_hours=1).collect())
     assert [(r[0], r[3]) for r in got] == [("a", 2), ("a", 1)]
+
+
+@pytest.mark.parametrize("chunk_hours", [1, 24, 1000])
+def test_click_conversion_does_not_depend_on_chunks(spark, chunk_hours):
+    from cohortlens.operators.activity import CLICK_TO_ATTEMPT_CONVERSION_SQL, click_to_attempt_conversion
+    from cohortlens.operators.cohort import clean_cohort
+
+    path = folder("sf0.01")
+    t = Tables(spark, path)
+    result = click_to_attempt_conversion(clean_cohort(t.learners), t.logs, chunk_hours=chunk_hours)
+    assert_same_rows(result, CLICK_TO_ATTEMPT_CONVERSION_SQL, path)
