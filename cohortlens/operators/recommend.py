@@ -132,19 +132,6 @@ def cf_recommendations(cohort: DataFrame, logs: DataFrame, k: int = 10, cf: CFMo
     return targets.mapInPandas(top_k, schema)
 
 
-def _cooccurrence(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Counts of learners shared by each pair of activities within one block of learners."""
-    learners, lidx = np.unique(pdf["learner_id"].to_numpy(), return_inverse=True)
-    acts, aidx = np.unique(pdf["activity_id"].to_numpy(), return_inverse=True)
-    matrix = np.zeros((len(learners), len(acts)), dtype=np.float32)
-    matrix[lidx, aidx] = 1.0
-    counts = matrix.T @ matrix
-    a, b = np.nonzero(np.triu(counts, k=1))
-    return pd.DataFrame(
-        {"activity_a": acts[a], "activity_b": acts[b], "n": counts[a, b].astype(np.int64)}
-    )
-
-
 def activity_similarity(logs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Cosine similarity of activities over learners whose best score on both is above 0.
 
@@ -153,6 +140,19 @@ def activity_similarity(logs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
     and blocks are summed per activity pair.  No row is emitted per pair of
     one learner's activities.
     """
+
+    def cooccurrence(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Defined here so that it is shipped to the Python workers by value.
+        learners, lidx = np.unique(pdf["learner_id"].to_numpy(), return_inverse=True)
+        acts, aidx = np.unique(pdf["activity_id"].to_numpy(), return_inverse=True)
+        matrix = np.zeros((len(learners), len(acts)), dtype=np.float32)
+        matrix[lidx, aidx] = 1.0
+        counts = matrix.T @ matrix
+        a, b = np.nonzero(np.triu(counts, k=1))
+        return pd.DataFrame(
+            {"activity_a": acts[a], "activity_b": acts[b], "n": counts[a, b].astype(np.int64)}
+        )
+
     positive = best_scores(logs).where(F.col("best_score") > 0).select("learner_id", "activity_id")
     n_rows = positive.count()
     blocks = max(1, -(-n_rows // block_rows))
@@ -160,7 +160,7 @@ def activity_similarity(logs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
     pairs = (
         blocked.groupBy("block")
         .applyInPandas(
-            lambda pdf: _cooccurrence(pdf[["learner_id", "activity_id"]]),
+            lambda pdf: cooccurrence(pdf[["learner_id", "activity_id"]]),
             "activity_a string, activity_b string, n long",
         )
         .groupBy("activity_a", "activity_b")
