@@ -197,6 +197,11 @@ def group_report_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     return _report.group_report(_cohort_of(t), t.logs, t.outcomes, by=["platform"])
 
 
+def group_report_by_signup_week(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _report.group_report_by_signup_week(_cohort_of(t), t.logs, t.outcomes)
+
+
 def group_labels(spark: SparkSession, folder: str) -> DataFrame:
     return _series.group_labels(group_report(spark, folder))
 

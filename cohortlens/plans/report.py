@@ -94,6 +94,18 @@ def group_report(
     return report.select(*keys, *REPORT_COLUMNS[1:]).orderBy(*keys)
 
 
+def group_report_by_signup_week(cohort: DataFrame, logs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The report per method and week in which the learner first appeared.
+
+    Comparing methods inside each signup week separates the effect of the
+    method from that of when a learner joined (an early cohort has had more
+    time to be active).  Weeks start on Monday; learners without ``created_at``
+    form their own NULL week.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("created_at")))
+    return group_report(cohort.withColumn("signup_week", week), logs, outcomes, by=["signup_week"])
+
+
 def group_report_without_scores(cohort: DataFrame, logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The report for logs without a value field: mastery is 0 for every method."""
     return group_report(cohort, logs.drop("value"), outcomes)
@@ -101,7 +113,9 @@ def group_report_without_scores(cohort: DataFrame, logs: DataFrame, outcomes: Da
 
 # DuckDB SQL over the stored tables, used by the tests as an independent check.
 # Each metric is computed separately and joined, unlike the fused plan above.
-def _report_sql(keys: list[str], with_scores: bool = True, logs: str = "activity_logs") -> str:
+def _report_sql(
+    keys: list[str], with_scores: bool = True, logs: str = "activity_logs", cohort: str = "cohort"
+) -> str:
     key_list = ", ".join(keys)
     c_keys = ", ".join(f"c.{k}" for k in keys)
     mastery = (
@@ -119,7 +133,7 @@ SELECT {c_keys}, count(*) AS group_size,
        coalesce(avg(a.n), 0) AS engagement,
        CAST(coalesce(sum(k.n), 0) AS DOUBLE) / count(*) AS CTR,
        {mastery} AS mastery_rate
-FROM cohort c
+FROM {cohort} c
 LEFT JOIN launches l ON l.learner_id = c._id
 LEFT JOIN activity a ON a.learner_id = c._id
 LEFT JOIN clicks k ON k.learner_id = c._id
@@ -132,6 +146,10 @@ GROUP BY {c_keys} ORDER BY {key_list}
 GROUP_REPORT_SQL = _report_sql(["recommendation_method"])
 GROUP_REPORT_BY_PLATFORM_SQL = _report_sql(["recommendation_method", "platform"])
 GROUP_REPORT_WITHOUT_SCORES_SQL = _report_sql(["recommendation_method"], with_scores=False)
+GROUP_REPORT_BY_SIGNUP_WEEK_SQL = _report_sql(
+    ["recommendation_method", "signup_week"],
+    cohort="(SELECT *, CAST(date_trunc('week', created_at) AS DATE) AS signup_week FROM cohort)",
+)
 # The report over the logs with each redelivered event counted once.
 DEDUPLICATED_GROUP_REPORT_SQL = _report_sql(
     ["recommendation_method"], logs="(SELECT DISTINCT * FROM activity_logs)"

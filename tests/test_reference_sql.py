@@ -58,6 +58,7 @@ CHECKED = {
     "launch_count_check": (api.launch_count_check, metrics.LAUNCH_COUNT_CHECK_SQL),
     "group_report": (api.group_report, report.GROUP_REPORT_SQL),
     "group_report_by_platform": (api.group_report_by_platform, report.GROUP_REPORT_BY_PLATFORM_SQL),
+    "group_report_by_signup_week": (api.group_report_by_signup_week, report.GROUP_REPORT_BY_SIGNUP_WEEK_SQL),
     "group_report_without_scores": (api.group_report_without_scores, report.GROUP_REPORT_WITHOUT_SCORES_SQL),
     "group_labels": (api.group_labels, series.group_labels_sql(report.GROUP_REPORT_SQL)),
     "metric_series": (api.metric_series, series.metric_series_sql(report.GROUP_REPORT_SQL)),
