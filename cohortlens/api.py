@@ -3,7 +3,7 @@
 Each function takes a SparkSession and the folder holding the app's Parquet
 tables (``learners``, ``activity_logs``, ``learner_updates``, ``outcomes``,
 ``app_structure``) and returns a lazy DataFrame.  Jobs that write tables put
-them under ``output_root(spark)`` unless a folder is given.
+them under ``cohortlens.jobs.storage.output_root(spark)``.
 """
 
 from __future__ import annotations
@@ -22,13 +22,12 @@ from cohortlens.operators import scores as _scores
 from cohortlens.operators import series as _series
 from cohortlens.operators import stats as _stats
 from cohortlens.operators import structure as _structure
-from cohortlens.plans import report as _report
 from cohortlens.jobs import snapshots as _snapshots
-from cohortlens.jobs.storage import output_root, replace_table, run_folder, staged, table_location
+from cohortlens.jobs.storage import replace_table, staged, table_location
+from cohortlens.plans import report as _report
 from cohortlens.sources.tables import Tables
 from cohortlens.streaming import logs as _streaming
 
-__all__ = ["Tables", "output_root", "run_folder", "table_location"]
 
 def _cohort_of(t: Tables) -> DataFrame:
     return _cohort.clean_cohort(t.learners)

@@ -6,6 +6,8 @@ import math
 
 from cohortlens import api
 from cohortlens.operators import activity, stats
+from cohortlens.operators.cohort import clean_cohort
+from cohortlens.sources.tables import Tables
 
 from .conftest import duckdb_rows, folder
 
@@ -29,9 +31,10 @@ def _exact_quantile(counts: list[int], q: float) -> int:
 def test_approx_engagement_quantiles_within_tolerance(spark):
     path = folder("sf0.01")
     counts = {}
-    for method, n_rows in stats.engagement_counts(
-        api._cohort_of(api.Tables(spark, path)), api.Tables(spark, path).logs
-    ).select("recommendation_method", "n_rows").collect():
+    t = Tables(spark, path)
+    for method, n_rows in stats.engagement_counts(clean_cohort(t.learners), t.logs).select(
+        "recommendation_method", "n_rows"
+    ).collect():
         counts.setdefault(method, []).append(n_rows)
     rows = api.approx_engagement_quantiles(spark, path).collect()
     assert {r["recommendation_method"] for r in rows} == set(counts)
