@@ -36,113 +36,139 @@ def _cohort_of(t: Tables) -> DataFrame:
 # Learners ---------------------------------------------------------------
 
 def clean_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """The experiment cohort: consistent learners whose coerced ``selected`` is 0."""
     return _cohort.clean_cohort(Tables(spark, folder).learners)
 
 
 def coerce_learner_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every learner row with its raw flag texts and their lenient integer values."""
     return _cohort.coerce_learner_fields(Tables(spark, folder).learners)
 
 
 def duplicate_learner_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """``_id``s found in two or more rows: row count, distinct rows, and whether they conflict."""
     return _cohort.duplicate_learner_keys(Tables(spark, folder).learners)
 
 
 def group_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of cohort learners per non-null recommendation method."""
     return _cohort.group_size(_cohort_of(Tables(spark, folder)))
 
 
 def sample_ratio_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Chi-square contributions of each method against an even split of the cohort."""
     return _cohort.sample_ratio_check(_cohort_of(Tables(spark, folder)))
 
 
 # Logs -------------------------------------------------------------------
 
 def clean_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every log row with the JSON kind of its value and its valid score (else NULL)."""
     return _logs.clean_logs(Tables(spark, folder).logs)
 
 
 def valid_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log rows holding a valid score, with non-null learner and activity; repeats stay."""
     return _logs.valid_scores(Tables(spark, folder).logs)
 
 
 def log_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per event_id: a redelivered event repeats its id with identical contents."""
     return _logs.log_dedup(Tables(spark, folder).logs)
 
 
 def unknown_learner_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Log learner ids that match no learner ``_id`` exactly, with row counts and arrival span."""
     t = Tables(spark, folder)
     return _logs.unknown_learner_logs(t.logs, t.learners)
 
 
 def score_validity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per value kind and validity: log rows and distinct learners."""
     return _logs.score_validity_summary(Tables(spark, folder).logs)
 
 
 def learner_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per non-null learner id: all rows, exact 'launch' rows and exact click rows."""
     return _logs.learner_event_counts(Tables(spark, folder).logs)
 
 
 def late_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day: rows, rows more than a day late, rows without ts, greatest delay."""
     return _logs.late_log_rows(Tables(spark, folder).logs)
 
 
 def learner_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Per non-null learner id: rows, first and last event time, distinct active days."""
     return _logs.learner_activity_span(Tables(spark, folder).logs)
 
 
 def top_active_learners(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty learner ids with the most log rows (ties kept) and their share of all rows."""
     return _logs.top_active_learners(Tables(spark, folder).logs)
 
 
 def learner_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per learner: a new one starts after more than 30 minutes without events."""
     return _logs.learner_sessions(Tables(spark, folder).logs)
 
 
 # Scores and curriculum --------------------------------------------------
 
 def best_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Best valid score and number of valid-score rows per (learner_id, activity_id)."""
     return _scores.best_scores(Tables(spark, folder).logs)
 
 
 def score_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide learner by activity matrix of best scores, missing cells 0."""
     return _scores.score_matrix(Tables(spark, folder).logs)
 
 
 def outcome_activities(spark: SparkSession, folder: str) -> DataFrame:
+    """Bridge from outcome key to each distinct activity that assesses it."""
     return _curriculum.outcome_activities(Tables(spark, folder).outcomes)
 
 
 def outcome_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key, the sorted list of assessing activities with repeats as listed."""
     return _curriculum.outcome_map(Tables(spark, folder).outcomes)
 
 
 def unassessed_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome keys that no activity assesses, with their number of rows."""
     return _curriculum.unassessed_outcomes(Tables(spark, folder).outcomes)
 
 
 def orphan_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome links whose parent is not an outcome key of the curriculum."""
     return _curriculum.orphan_outcomes(Tables(spark, folder).outcomes)
 
 
 def outcome_ancestors(spark: SparkSession, folder: str) -> DataFrame:
+    """Transitive closure of the parent links with the least distance to each ancestor."""
     return _curriculum.outcome_ancestors(Tables(spark, folder).outcomes)
 
 
 def outcome_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outcome key: ancestor count, depth, and whether its chain is circular or broken."""
     return _curriculum.outcome_depth(Tables(spark, folder).outcomes)
 
 
 def unmapped_scored_activities(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored activities that assess no outcome, with their score rows and learners."""
     t = Tables(spark, folder)
     return _scores.unmapped_scored_activities(t.logs, t.outcomes)
 
 
 def mastered_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """(learner_id, outcome_key) pairs where an assessing activity has a best score above 0."""
     t = Tables(spark, folder)
     return _scores.mastered_outcomes(t.logs, t.outcomes)
 
 
 def learner_mastery(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcomes mastered per learner with any valid score on a non-null activity (0 allowed)."""
     t = Tables(spark, folder)
     return _scores.learner_mastery(t.logs, t.outcomes)
 
@@ -150,31 +176,37 @@ def learner_mastery(spark: SparkSession, folder: str) -> DataFrame:
 # Per-method metrics -----------------------------------------------------
 
 def retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean number of exact 'launch' rows per launching learner, per method."""
     t = Tables(spark, folder)
     return _metrics.retention(_cohort_of(t), t.logs)
 
 
 def engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean number of log rows per learner with at least one row, per method."""
     t = Tables(spark, folder)
     return _metrics.engagement(_cohort_of(t), t.logs)
 
 
 def click_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total recommended-item clicks per method with at least one clicking learner."""
     t = Tables(spark, folder)
     return _metrics.click_totals(_cohort_of(t), t.logs)
 
 
 def click_through(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per cohort learner: click total divided by the whole group size."""
     t = Tables(spark, folder)
     return _metrics.click_through(_cohort_of(t), t.logs)
 
 
 def mastery_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean outcomes mastered per scored learner, per method (not divided by outcomes)."""
     t = Tables(spark, folder)
     return _metrics.mastery_rate(_cohort_of(t), t.logs, t.outcomes)
 
 
 def launch_count_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored launch counter against launches counted from the logs, per cohort learner."""
     t = Tables(spark, folder)
     return _metrics.launch_count_check(_cohort_of(t), t.logs)
 
@@ -182,71 +214,85 @@ def launch_count_check(spark: SparkSession, folder: str) -> DataFrame:
 # The report and its views -----------------------------------------------
 
 def group_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per method: group size, retention, engagement, click-through and outcome mastery."""
     t = Tables(spark, folder)
     return _report.group_report(_cohort_of(t), t.logs, t.outcomes)
 
 
 def group_report_without_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The report for logs without a value field: mastery is 0 for every method."""
     t = Tables(spark, folder)
     return _report.group_report_without_scores(_cohort_of(t), t.logs, t.outcomes)
 
 
 def group_report_by_platform(spark: SparkSession, folder: str) -> DataFrame:
+    """The group report per method and learner platform, to see whether differences hold per device."""
     t = Tables(spark, folder)
     return _report.group_report(_cohort_of(t), t.logs, t.outcomes, by=["platform"])
 
 
 def group_report_by_signup_week(spark: SparkSession, folder: str) -> DataFrame:
+    """The report per method and week in which the learner first appeared."""
     t = Tables(spark, folder)
     return _report.group_report_by_signup_week(_cohort_of(t), t.logs, t.outcomes)
 
 
 def group_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report method with its display label and whether it supplies that label."""
     return _series.group_labels(group_report(spark, folder))
 
 
 def metric_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Long table (group_label, metric, point, value) for the charted labels."""
     return _series.metric_series(group_report(spark, folder))
 
 
 # Activity over time and per-method breakdowns ---------------------------
 
 def daily_active_learners(spark: SparkSession, folder: str) -> DataFrame:
+    """Per method and UTC day: distinct active cohort learners and their log rows."""
     t = Tables(spark, folder)
     return _activity.daily_active_learners(_cohort_of(t), t.logs)
 
 
 def approx_distinct_learners_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Per method and day: HyperLogLog++ estimate of distinct active learners."""
     t = Tables(spark, folder)
     return _activity.approx_distinct_learners_by_method(_cohort_of(t), t.logs)
 
 
 def weekly_retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of launching learners active k weeks after their first launch, per method."""
     t = Tables(spark, folder)
     return _activity.weekly_retention_curve(_cohort_of(t), t.logs)
 
 
 def top_clicked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most clicked recommended items per method, ties at the cut kept."""
     t = Tables(spark, folder)
     return _activity.top_clicked_items(_cohort_of(t), t.logs)
 
 
 def click_to_attempt_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per method: share of clicks followed within a day by activity on the clicked item."""
     t = Tables(spark, folder)
     return _activity.click_to_attempt_conversion(_cohort_of(t), t.logs)
 
 
 def activity_scores_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Per method and activity: learners scored, their mean best score, valid-score rows."""
     t = Tables(spark, folder)
     return _activity.activity_scores_by_method(_cohort_of(t), t.logs)
 
 
 def outcome_mastery_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Per method and outcome: learners scored on it, learners who mastered it, and the rate."""
     t = Tables(spark, folder)
     return _activity.outcome_mastery_by_method(_cohort_of(t), t.logs, t.outcomes)
 
 
 def next_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Knowledge-based next steps for each scored cohort learner."""
     t = Tables(spark, folder)
     return _activity.next_outcomes(_cohort_of(t), t.logs, t.outcomes)
 
@@ -254,21 +300,25 @@ def next_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 # Statistics -------------------------------------------------------------
 
 def engagement_confidence_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean engagement per method with a 95% normal-approximation interval (n >= 2)."""
     t = Tables(spark, folder)
     return _stats.engagement_confidence_intervals(_cohort_of(t), t.logs)
 
 
 def engagement_welch_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Welch's t statistic and degrees of freedom for every pair of methods a < b."""
     t = Tables(spark, folder)
     return _stats.engagement_welch_test(_cohort_of(t), t.logs)
 
 
 def approx_engagement_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of log rows per active learner, per method."""
     t = Tables(spark, folder)
     return _stats.approx_engagement_quantiles(_cohort_of(t), t.logs)
 
 
 def metric_bootstrap_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Bootstrap percentile intervals for every report metric per method, resampling learners."""
     t = Tables(spark, folder)
     return _stats.metric_bootstrap_intervals(_cohort_of(t), t.logs, t.outcomes)
 
@@ -276,16 +326,19 @@ def metric_bootstrap_intervals(spark: SparkSession, folder: str) -> DataFrame:
 # Change feed ------------------------------------------------------------
 
 def learner_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The learners table after applying the latest change of the change feed per _id."""
     t = Tables(spark, folder)
     return _history.learner_upsert(t.learners, t.learner_updates)
 
 
 def learner_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each learner's method and flags from the export and the change feed."""
     t = Tables(spark, folder)
     return _history.learner_history(t.learners, t.learner_updates)
 
 
 def method_switches(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of moves between methods: consecutive versions whose methods differ."""
     t = Tables(spark, folder)
     return _history.method_switches(t.learners, t.learner_updates)
 
@@ -293,36 +346,43 @@ def method_switches(spark: SparkSession, folder: str) -> DataFrame:
 # App structure ----------------------------------------------------------
 
 def structure_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """App structure documents as rows: one per object, one per list element; others rejected."""
     accepted, _ = _structure.structure_documents(Tables(spark, folder).app_structure)
     return accepted
 
 
 def latest_structure_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Greatest version of each document whose text is valid JSON, with its publish time."""
     return _structure.latest_structure_versions(Tables(spark, folder).app_structure)
 
 
 def activity_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per activity of the current module documents, with its lesson and type."""
     return _structure.activity_catalog(Tables(spark, folder).app_structure)
 
 
 # Jobs that write tables -------------------------------------------------
 
 def cohort_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the cohort snapshot table with the cleaned cohort and return it as read back."""
     t = Tables(spark, folder)
     return _snapshots.write_cohort_snapshot(_cohort_of(t), table_location(spark, "cohort_snapshot"))
 
 
 def report_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the report snapshot table with the group report and return it as read back."""
     return _snapshots.write_report_snapshot(
         group_report(spark, folder), table_location(spark, "report_snapshot")
     )
 
 
 def report_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the group report as JSON records for the chart page and return them read back."""
     return _snapshots.publish_report_json(group_report(spark, folder), table_location(spark, "report_json"))
 
 
 def refresh_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean learners, compute the report, replace both snapshots; return the report read back."""
     t = Tables(spark, folder)
     result = _snapshots.refresh_snapshots(
         t.learners,
@@ -382,14 +442,17 @@ def streaming_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 # Models -----------------------------------------------------------------
 
 def cf_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unattempted activities per cohort learner from an ALS model of best scores."""
     t = Tables(spark, folder)
     return _recommend.cf_recommendations(_cohort_of(t), t.logs)
 
 
 def activity_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Cosine similarity of activities over learners whose best score on both is above 0."""
     return _recommend.activity_similarity(Tables(spark, folder).logs)
 
 
 def mastery_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each cohort learner masters an outcome, from their first days' activity."""
     t = Tables(spark, folder)
     return _prediction.mastery_prediction(_cohort_of(t), t.logs, t.outcomes).scored
