@@ -23,7 +23,7 @@ from cohortlens.operators import series as _series
 from cohortlens.operators import stats as _stats
 from cohortlens.operators import structure as _structure
 from cohortlens.jobs import snapshots as _snapshots
-from cohortlens.jobs.storage import replace_table, staged, table_location
+from cohortlens.jobs.storage import read_current, replace_table, staged, table_location
 from cohortlens.plans import report as _report
 from cohortlens.sources.tables import Tables
 from cohortlens.streaming import logs as _streaming
@@ -401,7 +401,7 @@ def log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     quarantined, passing = staged(quarantined), staged(passing)
     replace_table(quarantined, table_location(spark, "logs_quarantine"))
     replace_table(passing, table_location(spark, "clean_logs"))
-    return spark.read.parquet(table_location(spark, "logs_quarantine"))
+    return read_current(spark, table_location(spark, "logs_quarantine"))
 
 
 # Streaming --------------------------------------------------------------
@@ -425,7 +425,7 @@ def streaming_group_report(spark: SparkSession, folder: str) -> DataFrame:
         _log_source(spark, folder), _cohort_of(t), t.outcomes,
         f"{base}/report", f"{base}/partials", f"{base}/checkpoint",
     )
-    return spark.read.parquet(f"{base}/report").orderBy("recommendation_method")
+    return read_current(spark, f"{base}/report").orderBy("recommendation_method")
 
 
 def streaming_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,7 +436,7 @@ def streaming_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
         _log_source(spark, folder), _cohort_of(t),
         f"{base}/daily", f"{base}/partials", f"{base}/checkpoint",
     )
-    return spark.read.parquet(f"{base}/daily")
+    return read_current(spark, f"{base}/daily")
 
 
 # Models -----------------------------------------------------------------

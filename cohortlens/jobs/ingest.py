@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.jobs.storage import replace_table, staged
+from cohortlens.jobs.storage import read_current, replace_table, staged
 from cohortlens.operators.cohort import METHOD
 from cohortlens.operators.structure import structure_documents
 
@@ -147,13 +147,13 @@ def ingest_learners(
     spark = learners.sparkSession
     replace_table(bad, quarantine_path)
     n = replace_table(good, table_path)
-    return LoadResult(spark.read.parquet(table_path), n)
+    return LoadResult(read_current(spark, table_path), n)
 
 
 def ingest_activity_logs(logs: DataFrame, table_path: str) -> LoadResult:
     """Replace the logs table with every exported row, repeats included."""
     n = replace_table(staged(logs), table_path)
-    return LoadResult(logs.sparkSession.read.parquet(table_path), n)
+    return LoadResult(read_current(logs.sparkSession, table_path), n)
 
 
 def read_outcomes_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -186,7 +186,7 @@ def read_outcomes_csv(spark: SparkSession, path: str) -> DataFrame:
 def ingest_outcomes(outcomes: DataFrame, table_path: str) -> LoadResult:
     """Replace the outcomes table with the curriculum rows, all columns strings."""
     n = replace_table(staged(outcomes), table_path)
-    return LoadResult(outcomes.sparkSession.read.parquet(table_path), n)
+    return LoadResult(read_current(outcomes.sparkSession, table_path), n)
 
 
 def ingest_app_structure(app_structure: DataFrame, table_path: str, rejected_path: str) -> LoadResult:
@@ -195,7 +195,7 @@ def ingest_app_structure(app_structure: DataFrame, table_path: str, rejected_pat
     accepted, rejected = staged(accepted), staged(rejected)
     replace_table(rejected, rejected_path)
     n = replace_table(accepted, table_path)
-    return LoadResult(app_structure.sparkSession.read.parquet(table_path), n)
+    return LoadResult(read_current(app_structure.sparkSession, table_path), n)
 
 
 def ingest_counts(results: dict[str, LoadResult], spark: SparkSession) -> DataFrame:

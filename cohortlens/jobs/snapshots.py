@@ -1,7 +1,8 @@
 """Refresh job: clean learners, compute the group report, replace the snapshot tables.
 
-Each run replaces the cohort snapshot and the report snapshot entirely, so a
-rerun on the same inputs leaves identical tables.  Both results are built and
+Each run makes a new version of the cohort snapshot and of the report
+snapshot the current one (see ``storage``), so a rerun on the same inputs
+leaves identical current tables and never doubles rows.  Both results are built and
 staged before either table is touched: a missing input or a learners table
 without the method column fails while the plans are built, and a failure while
 computing fails before any overwrite.
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from cohortlens.jobs.storage import replace_table, staged
+from cohortlens.jobs.storage import read_current, replace_table, staged
 from cohortlens.operators.cohort import METHOD, clean_cohort
 from cohortlens.plans.report import group_report
 
@@ -34,13 +35,13 @@ REPORT_SCHEMA = StructType(
 def write_cohort_snapshot(cohort: DataFrame, path: str) -> DataFrame:
     """Replace the cohort snapshot at ``path`` and return it as read back."""
     replace_table(staged(cohort), path)
-    return cohort.sparkSession.read.parquet(path)
+    return read_current(cohort.sparkSession, path)
 
 
 def write_report_snapshot(report: DataFrame, path: str) -> DataFrame:
     """Replace the report snapshot at ``path`` (rows in method order) and return it read back."""
     replace_table(staged(report).orderBy(METHOD), path)
-    return report.sparkSession.read.parquet(path).orderBy(METHOD)
+    return read_current(report.sparkSession, path).orderBy(METHOD)
 
 
 def publish_report_json(report: DataFrame, path: str) -> DataFrame:
@@ -49,7 +50,7 @@ def publish_report_json(report: DataFrame, path: str) -> DataFrame:
     Zero metrics are written as 0; the records are returned as read back.
     """
     replace_table(staged(report).orderBy(METHOD), path, fmt="json")
-    return report.sparkSession.read.schema(REPORT_SCHEMA).json(path).orderBy(METHOD)
+    return read_current(report.sparkSession, path, fmt="json", schema=REPORT_SCHEMA).orderBy(METHOD)
 
 
 @dataclass
@@ -76,5 +77,5 @@ def refresh_snapshots(
     cohort_rows = replace_table(cohort, cohort_path)
     report_rows = replace_table(report.orderBy(METHOD), report_path)
     spark: SparkSession = learners.sparkSession
-    written = spark.read.parquet(report_path).orderBy(F.col(METHOD))
+    written = read_current(spark, report_path).orderBy(F.col(METHOD))
     return RefreshResult(written, cohort_rows, report_rows)

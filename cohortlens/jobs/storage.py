@@ -1,18 +1,28 @@
 """Where jobs write, how they stage results, and how they replace tables.
 
 Written tables go under the ``cohortlens.output.dir`` setting (else the
-session's warehouse folder).  Before a job replaces a table it materialises
-the new contents in the cluster's checkpoint folder (``spark.checkpoint.dir``)
-with a reliable ``checkpoint()``; parsing or validation errors therefore fail
-the job while the old table is still intact, and the replacement write reads
-finished rows instead of recomputing the input.
+session's warehouse folder).  A table is a folder of versions: each write adds
+a new ``version=<id>`` folder (ids sort in write order) and, once that write
+has committed, appends one row to the table's ``commits`` log.  Readers take
+the latest logged version.  Replacing a table therefore never deletes
+anything, readers never see a half-written table (empty tables included), and
+a failed write leaves the previous version current.  Old versions stay until
+an operator removes them.
+
+Jobs that validate their input first materialise it in the cluster's
+checkpoint folder (``spark.checkpoint.dir``) with a reliable ``checkpoint()``,
+so the written version comes from finished rows instead of a recomputation.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 OUTPUT_SETTING = "cohortlens.output.dir"
 
@@ -55,13 +65,65 @@ def staged(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Replace the table at ``path`` with ``df``; returns the number of rows written.
+VERSION = "version"
+COMMITS = "commits"
+
+
+def new_version() -> str:
+    """A version id that sorts after every earlier one: UTC time, then a random suffix."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest committed version of the table at ``path``, or None."""
+    base = path.rstrip("/")
+    try:
+        latest = spark.read.parquet(f"{base}/{COMMITS}").agg(F.max(VERSION)).first()[0]
+    except AnalysisException:
+        return None
+    return f"{base}/{VERSION}={latest}" if latest else None
+
+
+def read_current(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | str | None = None
+) -> DataFrame:
+    """The latest committed version of the table at ``path``."""
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no committed version of the table at {path}")
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(folder)
 
-    The count is read back from the written table (Parquet answers it from
-    file footers).  ``DataFrame.observe`` would avoid the read, but an
-    observed session cannot be serialised into the closures of Spark ML
-    models trained later in the same session.
+
+def write_version(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write ``df`` to a new ``version=<id>`` folder under ``path``; returns the folder.
+
+    Nothing existing is touched.  Without a commit-log entry the version is not
+    current for :func:`read_current`; datasets read with partition discovery
+    (``version`` becomes a column) can use it directly.
     """
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path).count()
+    folder = f"{path.rstrip('/')}/{VERSION}={new_version()}"
+    df.write.format(fmt).save(folder)
+    return folder
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Make ``df`` the current version of the table at ``path``; returns the rows written.
+
+    The rows go to a new version folder, so nothing of an earlier version is
+    touched; the version becomes current when its row is appended to the
+    commit log, after the data write has succeeded.  The count is read back from the written files (Parquet answers it
+    from file footers); ``DataFrame.observe`` would avoid the read, but an
+    observed session cannot be serialised into the closures of Spark ML models
+    trained later in the same session.
+    """
+    spark = df.sparkSession
+    base = path.rstrip("/")
+    folder = write_version(df, base, fmt)
+    version = folder.rsplit(f"/{VERSION}=", 1)[1]
+    rows = spark.read.format(fmt).schema(df.schema).load(folder).count()
+    commit = spark.createDataFrame([(version, rows)], f"{VERSION} string, rows_written bigint")
+    commit.write.mode("append").parquet(f"{base}/{COMMITS}")
+    return rows

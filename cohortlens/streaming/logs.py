@@ -12,8 +12,9 @@ Three jobs:
   the file sink, exactly once across restarts (the sink's commit log and the
   checkpoint agree on every batch).
 * ``stream_group_report``: each batch is reduced to per-(learner, activity)
-  partial aggregates (row count, best valid score), written under its batch id
-  so that a replayed batch overwrites its own output.  Partials are mergeable
+  partial aggregates (row count, best valid score), written as a new version
+  under its batch id; a replayed batch writes a newer version that replaces
+  its earlier output when partials are merged.  Partials are mergeable
   (sum and max), so the current report is the fused report plan over the merged
   partials, rewritten after every batch.
 * ``stream_daily_activity``: the same pattern with per-(learner, day) partials
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import micros_between, utc_day
-from cohortlens.jobs.storage import output_root, replace_table
+from cohortlens.jobs.storage import VERSION, output_root, replace_table, write_version
 from cohortlens.operators.cohort import COHORT_CTE, METHOD, with_method
 from cohortlens.plans.report import REPORT_COLUMNS, learner_activity, learner_summary, summarise
 
@@ -110,8 +111,8 @@ def _partials_job(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partial(batch).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
-        publish(spark.read.parquet(state_path))
+        write_version(partial(batch), f"{state_path}/batch_id={batch_id}")
+        publish(latest_partials(spark.read.parquet(state_path)))
 
     writer = (
         deduplicated(stream)
@@ -121,6 +122,12 @@ def _partials_job(
     return _run(writer, available_now, timeout_s)
 
 
+def latest_partials(partials: DataFrame) -> DataFrame:
+    """Partials of each batch from its latest write; a replayed batch writes a new version."""
+    latest = partials.groupBy("batch_id").agg(F.max(VERSION).alias(VERSION))
+    return partials.join(latest, ["batch_id", VERSION]).drop("batch_id", VERSION)
+
+
 def merged_learner_activity(partials: DataFrame) -> DataFrame:
     """Merge per-batch (learner_id, activity_id, n, best) partials."""
     return partials.groupBy("learner_id", "activity_id").agg(

@@ -6,6 +6,7 @@ import pytest
 
 from cohortlens import api
 from cohortlens.jobs import ingest, snapshots
+from cohortlens.jobs.storage import current_version, read_current
 from cohortlens.operators import logs as log_ops
 from cohortlens.operators.cohort import clean_cohort
 from cohortlens.sources.tables import Tables
@@ -22,7 +23,7 @@ def test_snapshots_replace_and_read_back(spark, tmp_path):
     assert [tuple(r) for r in second.report.collect()] == rows_once
     methods = [r[0] for r in rows_once]
     assert methods == sorted(methods)
-    assert normalised(spark.read.parquet(cohort_path).collect()) == normalised(
+    assert normalised(read_current(spark, cohort_path).collect()) == normalised(
         clean_cohort(t.learners).collect()
     )
     assert rows_once == [tuple(r) for r in api.group_report(spark, folder("sf0.01")).collect()]
@@ -32,12 +33,12 @@ def test_refresh_without_method_column_keeps_old_snapshots(spark, tmp_path):
     t = Tables(spark, folder("sf0.01"))
     cohort_path, report_path = str(tmp_path / "cohort"), str(tmp_path / "report")
     snapshots.refresh_snapshots(t.learners, t.logs, t.outcomes, cohort_path, report_path)
-    before = normalised(spark.read.parquet(report_path).collect())
+    before = normalised(read_current(spark, report_path).collect())
     with pytest.raises(KeyError):
         snapshots.refresh_snapshots(
             t.learners.drop("recommendation_method"), t.logs, t.outcomes, cohort_path, report_path
         )
-    assert normalised(spark.read.parquet(report_path).collect()) == before
+    assert normalised(read_current(spark, report_path).collect()) == before
 
 
 def test_empty_cohort_keeps_columns(spark, tmp_path):
@@ -55,7 +56,7 @@ def test_report_json_keeps_zero_metrics(spark, tmp_path):
     # A made-up report row whose metrics are all zero must keep every field.
     idle = spark.createDataFrame([("idle", 4, 0.0, 0.0, 0.0, 0.0)], snapshots.REPORT_SCHEMA)
     snapshots.publish_report_json(idle, str(tmp_path / "idle"))
-    text = spark.read.text(str(tmp_path / "idle")).first()[0]
+    text = spark.read.text(current_version(spark, str(tmp_path / "idle"))).first()[0]
     for field in ("retention", "engagement", "CTR", "mastery_rate"):
         assert f'"{field}":0.0' in text
 
@@ -72,7 +73,7 @@ def test_log_quarantine_matches_reference_sql(spark):
 def test_learner_import_quarantines_conflicts(spark, tmp_path):
     learners = Tables(spark, folder("sf0.01")).learners
     result = ingest.ingest_learners(learners, str(tmp_path / "t"), str(tmp_path / "q"))
-    quarantined = spark.read.parquet(str(tmp_path / "q"))
+    quarantined = read_current(spark, str(tmp_path / "q"))
     written_ids = {r[0] for r in result.table.select("_id").collect()}
     assert written_ids.isdisjoint({r[0] for r in quarantined.select("_id").collect()})
     assert result.rows_written == result.table.count() == result.table.distinct().count()
@@ -83,13 +84,13 @@ def test_failed_import_leaves_table(spark, tmp_path):
     learners = Tables(spark, folder("sf0.01")).learners
     table = str(tmp_path / "t")
     ingest.ingest_learners(learners, table, str(tmp_path / "q"))
-    before = spark.read.parquet(table).count()
+    before = read_current(spark, table).count()
     bad = tmp_path / "bad.json"
     bad.write_text('{"_id": "a", "recommendation_method": "cf"}\n{"_id": \n', encoding="utf-8")
     broken = ingest.read_json_export(spark, str(bad), ingest.LEARNERS_SCHEMA, ["selected", "launch_count"])
     with pytest.raises(Exception):
         ingest.ingest_learners(broken, table, str(tmp_path / "q"))
-    assert spark.read.parquet(table).count() == before
+    assert read_current(spark, table).count() == before
 
 
 def test_first_matching_file_and_none(spark, tmp_path):
@@ -98,3 +99,16 @@ def test_first_matching_file_and_none(spark, tmp_path):
     assert ingest.first_matching_file(spark, str(tmp_path / "logs_*.json")).endswith("logs_a.json")
     with pytest.raises(FileNotFoundError):
         ingest.first_matching_file(spark, str(tmp_path / "nothing_*.json"))
+
+
+def test_replacing_keeps_earlier_versions_and_reads_the_latest(spark, tmp_path):
+    from cohortlens.jobs.storage import replace_table
+
+    path = str(tmp_path / "t")
+    first = spark.createDataFrame([(1,), (2,)], "n int")
+    assert replace_table(first, path) == 2
+    assert replace_table(first.limit(0), path) == 0
+    assert read_current(spark, path).count() == 0
+    assert replace_table(first.limit(1), path) == 1
+    assert [r[0] for r in read_current(spark, path).collect()] == [1]
+    assert spark.read.parquet(f"{path}/commits").count() == 3

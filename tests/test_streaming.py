@@ -9,6 +9,7 @@ from cohortlens.operators.cohort import clean_cohort
 from cohortlens.operators.logs import LOG_DEDUP_SQL
 from cohortlens.plans.report import DEDUPLICATED_GROUP_REPORT_SQL
 from cohortlens.sources.tables import Tables
+from cohortlens.jobs.storage import read_current
 from cohortlens.streaming import logs as streaming
 
 from .conftest import duckdb_rows, folder, normalised
@@ -50,7 +51,7 @@ def test_streaming_report_equals_deduplicated_batch_report(spark, tmp_path):
         streaming.log_stream(spark, src, max_files_per_trigger=1), cohort, t.outcomes, report, state, ckpt
     )
     _, expected = duckdb_rows(DEDUPLICATED_GROUP_REPORT_SQL, folder("sf0.01"))
-    assert normalised(spark.read.parquet(report).collect()) == normalised(expected)
+    assert normalised(read_current(spark, report).collect()) == normalised(expected)
 
 
 def test_streaming_daily_activity_matches_reference_sql(spark, tmp_path):
@@ -60,4 +61,4 @@ def test_streaming_daily_activity_matches_reference_sql(spark, tmp_path):
     stream = streaming.log_stream(spark, src, max_files_per_trigger=1)
     streaming.stream_daily_activity(stream, clean_cohort(t.learners), out, state, ckpt)
     _, expected = duckdb_rows(streaming.DAILY_ACTIVITY_SQL, folder("sf0.01"))
-    assert normalised(spark.read.parquet(out).collect()) == normalised(expected)
+    assert normalised(read_current(spark, out).collect()) == normalised(expected)
