@@ -16,7 +16,9 @@ Three jobs:
   under its batch id; a replayed batch writes a newer version that replaces
   its earlier output when partials are merged.  Partials are mergeable
   (sum and max), so the current report is the fused report plan over the merged
-  partials, rewritten after every batch.
+  partials, rewritten after every batch.  Every ``COMPACT_EVERY`` batches the
+  merged state is written as a compacted base, so later batches merge onto it
+  instead of re-reading every earlier batch.
 * ``stream_daily_activity``: the same pattern with per-(learner, day) partials
   of the rows kept by the lateness rule.
 """
@@ -30,7 +32,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import micros_between, utc_day
-from cohortlens.jobs.storage import VERSION, output_root, replace_table, write_version
+from cohortlens.jobs.storage import (
+    VERSION,
+    current_version,
+    output_root,
+    read_current,
+    replace_table,
+    write_version,
+)
 from cohortlens.operators.cohort import COHORT_CTE, METHOD, with_method
 from cohortlens.plans.report import REPORT_COLUMNS, learner_activity, learner_summary, summarise
 
@@ -98,21 +107,52 @@ def stream_logs_to_table(
     return _run(writer, available_now, timeout_s)
 
 
+# Every this many batches, the merged partials are written as a compacted base.
+COMPACT_EVERY = 20
+
+
 def _partials_job(
     stream: DataFrame,
     partial: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
     publish: Callable[[DataFrame], None],
     state_path: str,
     checkpoint_path: str,
     available_now: bool,
     timeout_s: float | None,
+    compact_every: int = COMPACT_EVERY,
 ):
-    """Write each batch's partial aggregates under its batch id, then publish the merge."""
+    """Write each batch's partial aggregates, merge them into the current state, publish it.
+
+    ``merge`` turns any union of partials (and of earlier merged states) into
+    one row per key with the same columns.  Every ``compact_every`` batches the
+    merged state is written as a compacted base and a mark records the last
+    batch it covers; later batches merge onto that base only, so the work per
+    batch does not grow with the age of the stream.
+    """
+    batches_path = f"{state_path}/batches"
+    base_path = f"{state_path}/compacted"
+    marks_path = f"{state_path}/compaction_marks"
+
+    def current_state(spark: SparkSession) -> DataFrame:
+        covered, base = -1, None
+        if current_version(spark, marks_path) is not None:
+            mark = read_current(spark, marks_path).first()
+            covered, base = mark["upto"], spark.read.parquet(mark["folder"])
+        batches = spark.read.parquet(batches_path).where(F.col("batch_id") > covered)
+        later = latest_partials(batches)
+        return merge(later if base is None else base.unionByName(later))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_version(partial(batch), f"{state_path}/batch_id={batch_id}")
-        publish(latest_partials(spark.read.parquet(state_path)))
+        write_version(partial(batch), f"{batches_path}/batch_id={batch_id}")
+        state = current_state(spark)
+        if (batch_id + 1) % compact_every == 0:
+            folder = write_version(state, base_path)
+            mark = spark.createDataFrame([(batch_id, folder)], "upto bigint, folder string")
+            replace_table(mark, marks_path)
+            state = spark.read.parquet(folder)
+        publish(state)
 
     writer = (
         deduplicated(stream)
@@ -129,14 +169,15 @@ def latest_partials(partials: DataFrame) -> DataFrame:
 
 
 def merged_learner_activity(partials: DataFrame) -> DataFrame:
-    """Merge per-batch (learner_id, activity_id, n, best) partials."""
+    """Merge (learner_id, activity_id, n, best) partials: counts add up, best scores take the max."""
     return partials.groupBy("learner_id", "activity_id").agg(
         F.sum("n").alias("n"), F.max("best").alias("best")
     )
 
 
-def report_from_partials(partials: DataFrame, cohort: DataFrame, outcomes: DataFrame) -> DataFrame:
-    summary = learner_summary(merged_learner_activity(partials), outcomes)
+def report_from_state(state: DataFrame, cohort: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The group report from merged per-(learner, activity) state."""
+    summary = learner_summary(state, outcomes)
     members = with_method(cohort).select("_id", METHOD)
     return summarise(members, summary, [METHOD]).select(*REPORT_COLUMNS).orderBy(METHOD)
 
@@ -150,14 +191,16 @@ def stream_group_report(
     checkpoint_path: str,
     available_now: bool = True,
     timeout_s: float | None = None,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Keep the group report at ``report_path`` current as log rows arrive."""
 
-    def publish(partials: DataFrame) -> None:
-        replace_table(report_from_partials(partials, cohort, outcomes), report_path)
+    def publish(state: DataFrame) -> None:
+        replace_table(report_from_state(state, cohort, outcomes), report_path)
 
     return _partials_job(
-        stream, learner_activity, publish, state_path, checkpoint_path, available_now, timeout_s
+        stream, learner_activity, merged_learner_activity, publish,
+        state_path, checkpoint_path, available_now, timeout_s, compact_every,
     )
 
 
@@ -175,11 +218,16 @@ def learner_day_partials(batch: DataFrame) -> DataFrame:
     )
 
 
-def daily_activity_from_partials(partials: DataFrame, cohort: DataFrame) -> DataFrame:
-    per_learner_day = partials.groupBy("learner_id", "day").agg(F.sum("n").alias("n"))
+def merged_learner_days(partials: DataFrame) -> DataFrame:
+    """Merge (learner_id, day, n) partials."""
+    return partials.groupBy("learner_id", "day").agg(F.sum("n").alias("n"))
+
+
+def daily_activity_from_state(state: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Daily rows and active learners per method from merged per-(learner, day) state."""
     members = with_method(cohort).select(F.col("_id").alias("learner_id"), METHOD)
     return (
-        per_learner_day.join(members, "learner_id")
+        state.join(members, "learner_id")
         .groupBy(METHOD, "day")
         .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_active"))
     )
@@ -193,14 +241,16 @@ def stream_daily_activity(
     checkpoint_path: str,
     available_now: bool = True,
     timeout_s: float | None = None,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Keep daily rows and active learners per method current as log rows arrive."""
 
-    def publish(partials: DataFrame) -> None:
-        replace_table(daily_activity_from_partials(partials, cohort), table_path)
+    def publish(state: DataFrame) -> None:
+        replace_table(daily_activity_from_state(state, cohort), table_path)
 
     return _partials_job(
-        stream, learner_day_partials, publish, state_path, checkpoint_path, available_now, timeout_s
+        stream, learner_day_partials, merged_learner_days, publish,
+        state_path, checkpoint_path, available_now, timeout_s, compact_every,
     )
 
 

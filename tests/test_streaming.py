@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -38,18 +39,23 @@ def test_log_stream_resumes_without_loss_or_repeats(spark, tmp_path):
     assert normalised(spark.read.parquet(table).collect()) == normalised(expected)
 
 
-def test_streaming_report_equals_deduplicated_batch_report(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [1, 2, 20])
+def test_streaming_report_equals_deduplicated_batch_report(spark, tmp_path, compact_every):
     t = Tables(spark, folder("sf0.01"))
     src, report, state, ckpt = (str(tmp_path / n) for n in ("source", "report", "state", "ckpt"))
     cohort = clean_cohort(t.learners)
+
+    def run():
+        stream = streaming.log_stream(spark, src, max_files_per_trigger=1)
+        streaming.stream_group_report(
+            stream, cohort, t.outcomes, report, state, ckpt, compact_every=compact_every
+        )
+
     _write_arrival_files(spark, src, [1, 2])
-    streaming.stream_group_report(
-        streaming.log_stream(spark, src, max_files_per_trigger=1), cohort, t.outcomes, report, state, ckpt
-    )
+    run()
+    # More files arrive after the stop; the restarted query resumes.
     _write_arrival_files(spark, src, [3])
-    streaming.stream_group_report(
-        streaming.log_stream(spark, src, max_files_per_trigger=1), cohort, t.outcomes, report, state, ckpt
-    )
+    run()
     _, expected = duckdb_rows(DEDUPLICATED_GROUP_REPORT_SQL, folder("sf0.01"))
     assert normalised(read_current(spark, report).collect()) == normalised(expected)
 
@@ -59,6 +65,6 @@ def test_streaming_daily_activity_matches_reference_sql(spark, tmp_path):
     src, out, state, ckpt = (str(tmp_path / n) for n in ("source", "daily", "state", "ckpt"))
     _write_arrival_files(spark, src, range(1, PARTS + 1))
     stream = streaming.log_stream(spark, src, max_files_per_trigger=1)
-    streaming.stream_daily_activity(stream, clean_cohort(t.learners), out, state, ckpt)
+    streaming.stream_daily_activity(stream, clean_cohort(t.learners), out, state, ckpt, compact_every=2)
     _, expected = duckdb_rows(streaming.DAILY_ACTIVITY_SQL, folder("sf0.01"))
     assert normalised(read_current(spark, out).collect()) == normalised(expected)
