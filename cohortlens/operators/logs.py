@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.json_values import json_kind, json_score, json_text, sql_kind, sql_score
 from cohortlens.functions.text import micros_between, utc_day
+from cohortlens.operators.joins import salted_join
 
 LAUNCH = "launch"
 CLICK = "recommended_item_selected"
@@ -218,14 +219,16 @@ def quarantine_reasons(logs: DataFrame, learners: DataFrame) -> DataFrame:
 
     Copies of an event are identical, so the checks run once per event_id: the
     grouping collapses redelivered copies with partial aggregation, and only
-    the deduplicated rows are joined to the learner ids.
+    the deduplicated rows are joined to the learner ids, with hot learner ids
+    salted (see ``cohortlens.operators.joins``).
     """
     events = logs.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.first(F.struct(*logs.columns)).alias("row"),
-    )
-    ids = learner_ids(learners).withColumn("known", F.lit(True))
-    checked = events.join(ids, F.col("row.learner_id") == ids["_id"], "left")
+    ).withColumn("learner_id", F.col("row.learner_id"))
+    known = learner_ids(learners).select(F.col("_id").alias("learner_id"), F.lit(True).alias("known"))
+    # A very active learner's events are spread over several tasks by event id.
+    checked = salted_join(events, known, "learner_id", salt_by=["event_id"], how="left")
     kind = json_kind(F.col("row.value")) if "value" in logs.columns else F.lit("absent")
     reason = (
         F.when(F.col("row.learner_id").isNull(), F.lit("null_learner"))

@@ -22,6 +22,7 @@ from cohortlens.functions.json_values import json_score
 from cohortlens.functions.text import micros_between
 from cohortlens.jobs.storage import staged
 from cohortlens.operators.cohort import METHOD
+from cohortlens.operators.joins import salted_join
 from cohortlens.operators.logs import CLICK, LAUNCH, value_column
 from cohortlens.operators.scores import learner_mastery
 
@@ -41,7 +42,9 @@ def early_features(logs: DataFrame, days: int = EARLY_DAYS) -> DataFrame:
     """Per learner, activity counts and score statistics of their first ``days`` days."""
     timed = logs.where(F.col("learner_id").isNotNull() & F.col("ts").isNotNull())
     first = timed.groupBy("learner_id").agg(F.min("ts").alias("first_ts"))
-    early = timed.join(first, "learner_id").where(
+    # Rows meet their learner's first event time through a salted join, so a
+    # very active learner is spread over several tasks.
+    early = salted_join(timed, first, "learner_id", salt_by=["event_id"]).where(
         micros_between(F.col("first_ts"), F.col("ts")) < days * 86_400_000_000
     )
     score = F.when(F.col("activity_id").isNotNull(), json_score(value_column(logs)))
