@@ -11,10 +11,11 @@ plain aggregate with partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.cohort import METHOD, consistent_learners
+from cohortlens.operators.ordering import neighbour_value
 
 CHANGED_FIELDS = ["recommendation_method", "selected", "launch_count"]
 
@@ -101,11 +102,11 @@ def _versions(learners: DataFrame, updates: DataFrame) -> DataFrame:
         *CHANGED_FIELDS,
     )
     events = base.unionByName(changes)
-    w = Window.partitionBy("_id").orderBy("at", "order")
-    return (
-        events.withColumn("valid_to", F.lead("at").over(w))
-        .where(~F.col("is_delete"))
-        .select("_id", F.col("at").alias("valid_from"), "valid_to", "order", *CHANGED_FIELDS)
+    # The next event's time, found in two levels so that a learner with a very
+    # long history is not ordered in one task (see ``ordering``).
+    with_next = neighbour_value(events, ["_id"], "at", ["order"], F.col("at"), "valid_to")
+    return with_next.where(~F.col("is_delete")).select(
+        "_id", F.col("at").alias("valid_from"), "valid_to", "order", *CHANGED_FIELDS
     )
 
 
@@ -126,13 +127,15 @@ def method_switches(learners: DataFrame, updates: DataFrame) -> DataFrame:
 
     NULL equals NULL and differs from any text.
     """
-    versions = _versions(learners, updates)
-    w = Window.partitionBy("_id").orderBy("valid_from", "order")
+    versions = neighbour_value(
+        _versions(learners, updates), ["_id"], "valid_from", ["order"],
+        F.struct(F.col(METHOD).alias("method")), "previous", following=False,
+    )
     moves = versions.select(
         "_id",
-        F.lag(METHOD).over(w).alias("from_method"),
+        F.col("previous.method").alias("from_method"),
         F.col(METHOD).alias("to_method"),
-        F.lag("valid_from").over(w).isNotNull().alias("has_previous"),
+        F.col("previous").isNotNull().alias("has_previous"),
     ).where(F.col("has_previous") & ~F.col("from_method").eqNullSafe(F.col("to_method")))
     return moves.groupBy("from_method", "to_method").agg(
         F.count(F.lit(1)).alias("n_switches"), F.count_distinct("_id").alias("n_learners")

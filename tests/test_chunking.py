@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.logs import LEARNER_SESSIONS_SQL, learner_sessions
 from cohortlens.sources.tables import Tables
 
-from .conftest import assert_same_rows, folder
+from .conftest import assert_same_rows, folder, normalised
 
 
 @pytest.mark.parametrize("chunk_hours", [1, 7])
@@ -43,3 +43,23 @@ def test_click_conversion_does_not_depend_on_chunks(spark, chunk_hours):
     t = Tables(spark, path)
     result = click_to_attempt_conversion(clean_cohort(t.learners), t.logs, chunk_hours=chunk_hours)
     assert_same_rows(result, CLICK_TO_ATTEMPT_CONVERSION_SQL, path)
+
+
+@pytest.mark.parametrize("chunk_hours", [1, 24 * 7, 24 * 3650])
+def test_neighbour_value_equals_plain_window(spark, chunk_hours):
+    from pyspark.sql import Window
+
+    from cohortlens.operators.ordering import neighbour_value
+
+    logs = Tables(spark, folder("odd")).logs.where(F.col("ts").isNotNull()).select(
+        "learner_id", "ts", "event_id", "activity_id"
+    )
+    ordered = Window.partitionBy("learner_id").orderBy("ts", "event_id")
+    value = F.struct(F.col("activity_id").alias("a"))
+    for following, plain in ((True, F.lead(value)), (False, F.lag(value))):
+        ours = neighbour_value(
+            logs, ["learner_id"], "ts", ["event_id"], value, "n", following=following, chunk_hours=chunk_hours
+        )
+        want = logs.withColumn("n", plain.over(ordered)["a"])
+        got = ours.withColumn("n", F.col("n")["a"])
+        assert normalised(got.select(*want.columns).collect()) == normalised(want.collect())
