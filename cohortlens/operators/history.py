@@ -116,8 +116,8 @@ def learner_history(learners: DataFrame, updates: DataFrame) -> DataFrame:
     Base rows start a version at ``created_at``; each counted change (one per
     timestamp by the tie rule) is an event: an upsert starts a version, a
     delete ends the current one.  ``valid_to`` is the time of the learner's
-    next event, NULL for the last.  The ordering window is per learner, over
-    that learner's events only.
+    next event, NULL for the last, found by the two-level neighbour lookup of
+    ``cohortlens.operators.ordering`` so that a long history is not one task.
     """
     return _versions(learners, updates).drop("order")
 
