@@ -343,6 +343,12 @@ def method_switches(spark: SparkSession, folder: str) -> DataFrame:
     return _history.method_switches(t.learners, t.learner_updates)
 
 
+def method_exposure_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days learners spent under each method, with the number of learners and versions."""
+    t = Tables(spark, folder)
+    return _history.method_exposure_days(t.learners, t.learner_updates)
+
+
 # App structure ----------------------------------------------------------
 
 def structure_documents(spark: SparkSession, folder: str) -> DataFrame:

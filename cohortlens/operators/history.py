@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.text import micros_between
 from cohortlens.operators.cohort import METHOD, consistent_learners
 from cohortlens.operators.ordering import neighbour_value
 
@@ -142,6 +143,35 @@ def method_switches(learners: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+
+def method_exposure_days(learners: DataFrame, updates: DataFrame) -> DataFrame:
+    """Days learners spent under each method, from the versioned history.
+
+    A version lasts from ``valid_from`` to ``valid_to``; the current version of
+    a learner is closed at the latest time seen in the export or the feed, so
+    every method's exposure is measured up to the same moment.  One row per
+    method (NULL is its own group): learners who held it, versions, total and
+    mean days per learner.  Divides engagement by time in a method.
+    """
+    versions = learner_history(learners, updates)
+    latest = (
+        learners.select(F.col("created_at").alias("t"))
+        .unionByName(updates.select(F.col("changed_at").alias("t")))
+        .agg(F.max("t"))
+        .scalar()
+    )
+    until = F.coalesce(F.col("valid_to"), latest)
+    days = micros_between(F.col("valid_from"), until) / F.lit(86_400_000_000.0)
+    return (
+        versions.groupBy(METHOD)
+        .agg(
+            F.count_distinct("_id").alias("n_learners"),
+            F.count(F.lit(1)).alias("n_versions"),
+            F.sum(days).alias("exposure_days"),
+        )
+        .withColumn("mean_days", F.col("exposure_days") / F.col("n_learners"))
+    )
+
 # DuckDB SQL over the stored tables, used by the tests as an independent check.
 _TIE_ORDER = (
     "is_delete DESC, source DESC NULLS LAST, recommendation_method DESC NULLS LAST, "
@@ -199,3 +229,15 @@ moves AS (SELECT _id, lag(recommendation_method) OVER w AS from_method,
 SELECT from_method, to_method, count(*) AS n_switches, count(DISTINCT _id) AS n_learners
 FROM moves WHERE previous IS NOT NULL AND from_method IS DISTINCT FROM to_method GROUP BY 1, 2
 """
+
+METHOD_EXPOSURE_DAYS_SQL = f"""
+WITH {CHANGES_CTE},
+latest AS (SELECT max(t) AS t FROM (SELECT created_at AS t FROM learners
+                                     UNION ALL SELECT changed_at FROM learner_updates))
+SELECT recommendation_method, count(DISTINCT _id) AS n_learners, count(*) AS n_versions,
+       sum((epoch_us(coalesce(valid_to, latest.t)) - epoch_us(event_at)) / 86400000000.0)
+         AS exposure_days,
+       sum((epoch_us(coalesce(valid_to, latest.t)) - epoch_us(event_at)) / 86400000000.0)
+         / count(DISTINCT _id) AS mean_days
+FROM versions, latest GROUP BY 1
+"""

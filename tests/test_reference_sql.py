@@ -74,6 +74,7 @@ CHECKED = {
     "learner_upsert": (api.learner_upsert, history.LEARNER_UPSERT_SQL),
     "learner_history": (api.learner_history, history.LEARNER_HISTORY_SQL),
     "method_switches": (api.method_switches, history.METHOD_SWITCHES_SQL),
+    "method_exposure_days": (api.method_exposure_days, history.METHOD_EXPOSURE_DAYS_SQL),
     "latest_structure_versions": (api.latest_structure_versions, structure.LATEST_STRUCTURE_VERSIONS_SQL),
     "activity_catalog": (api.activity_catalog, structure.ACTIVITY_CATALOG_SQL),
 }
