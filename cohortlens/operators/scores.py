@@ -18,6 +18,10 @@ from cohortlens.functions.json_values import json_score
 from cohortlens.operators.curriculum import KEY, OUTCOME_CTE, outcome_activities
 from cohortlens.operators.logs import VALID_SCORES_CTE, VALUE_TEXT, with_value_text
 
+# Widest score matrix built; Spark applies the same default to pivots without a value list.
+PIVOT_COLUMN_LIMIT = 10_000
+
+
 def best_scores(logs: DataFrame) -> DataFrame:
     """Best valid score and number of valid-score rows per (learner_id, activity_id).
 
@@ -61,9 +65,11 @@ def score_matrix(logs: DataFrame, activities: list[str] | None = None) -> DataFr
     """
     best = best_scores(logs)
     if activities is None:
-        activities = sorted(
-            r[0] for r in best.select("activity_id").distinct().collect()
-        )
+        names = best.select("activity_id").distinct()
+        # One column per activity: refuse to build an unboundedly wide table.
+        if names.limit(PIVOT_COLUMN_LIMIT + 1).count() > PIVOT_COLUMN_LIMIT:
+            raise ValueError(f"more than {PIVOT_COLUMN_LIMIT} scored activities for a wide matrix")
+        activities = sorted(r[0] for r in names.collect())
     wide = best.groupBy("learner_id").pivot("activity_id", activities).agg(F.max("best_score"))
     return wide.fillna(0.0, subset=list(activities))
 
