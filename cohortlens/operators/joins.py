@@ -21,7 +21,9 @@ HOT = "_hot"
 
 def hot_keys(big: DataFrame, key: str, hot_factor: int = 4) -> DataFrame:
     """Keys of ``big`` holding more than 1 / (hot_factor * shuffle partitions) of its rows."""
-    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = big.sparkSession
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+    partitions = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
     counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = big.agg(F.count(F.lit(1))).scalar()
     return counts.where(F.col("_n") * F.lit(hot_factor * partitions) > total).select(
