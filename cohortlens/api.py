@@ -25,7 +25,7 @@ from cohortlens.operators import structure as _structure
 from cohortlens.jobs import snapshots as _snapshots
 from cohortlens.jobs.storage import read_current, replace_table, staged, table_location
 from cohortlens.plans import report as _report
-from cohortlens.sources.tables import Tables
+from cohortlens.sources.tables import Tables, table_path
 from cohortlens.streaming import logs as _streaming
 
 
@@ -326,9 +326,11 @@ def metric_bootstrap_intervals(spark: SparkSession, folder: str) -> DataFrame:
 # Change feed ------------------------------------------------------------
 
 def learner_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The learners table after applying the latest change of the change feed per _id."""
+    """Write the learners table with the latest change of the change feed per _id, and read it back."""
     t = Tables(spark, folder)
-    return _history.learner_upsert(t.learners, t.learner_updates)
+    path = table_location(spark, "merged_learners")
+    replace_table(_history.learner_upsert(t.learners, t.learner_updates), path)
+    return read_current(spark, path)
 
 
 def learner_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,9 +354,11 @@ def method_exposure_days(spark: SparkSession, folder: str) -> DataFrame:
 # App structure ----------------------------------------------------------
 
 def structure_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """App structure documents as rows: one per object, one per list element; others rejected."""
-    accepted, _ = _structure.structure_documents(Tables(spark, folder).app_structure)
-    return accepted
+    """Write app structure rows, one per object or list element, and the documents rejected."""
+    accepted, rejected = _structure.structure_documents(Tables(spark, folder).app_structure)
+    replace_table(rejected, table_location(spark, "structure_rejected"))
+    replace_table(accepted, table_location(spark, "structure"))
+    return read_current(spark, table_location(spark, "structure"))
 
 
 def latest_structure_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,14 +417,14 @@ def log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 # Streaming --------------------------------------------------------------
 
 def _log_source(spark: SparkSession, folder: str):
-    return _streaming.log_stream(spark, folder, "activity_logs.parquet")
+    return _streaming.log_stream(spark, table_path(folder, "activity_logs"))
 
 
 def log_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the logs into a deduplicated table (resuming if run before) and read it back."""
     base = _streaming.stream_location(spark, "log_stream_ingest", folder)
     _streaming.stream_logs_to_table(_log_source(spark, folder), f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    return _streaming.stored_events(spark, f"{base}/table", Tables(spark, folder).logs.schema)
 
 
 def streaming_group_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ round-trips through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # White space that JSON allows around a value.
@@ -26,6 +26,9 @@ SCORE_TEXT = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
 # A decimal number spelled as text: optional sign, fraction and exponent, no spaces.
 DECIMAL_TEXT = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
+# A number without fraction and exponent, however it is spelled.
+WHOLE_NUMBER = r"[+-]?[0-9]+"
+
 # Valid numeric scores other than plain non-negative integers must be 0 or lie in
 # [SCORE_MIN, SCORE_LIMIT): outside that range the exporting app prints an exponent.
 SCORE_MIN = 1e-4
@@ -69,6 +72,19 @@ def _string_matching(text: Column, pattern: str) -> Column:
     )
 
 
+def parsed_json(text: Column) -> Column:
+    """The VARIANT value of a text that is exactly one JSON value, else NULL.
+
+    Spark's parser stops after the first value and ignores what follows, so the
+    text is parsed as the first element of a list with a known second element.
+    Objects that repeat a key are valid JSON; the session is told to accept them.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end-of-value"]')))
+    second = F.try_variant_get(listed, "$[1]", "string") == "end-of-value"
+    return F.when(second & F.try_variant_get(listed, "$[2]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def json_kind(c: Column | str, trimmed: bool = False) -> Column:
     """JSON type of a value text.
 
@@ -80,7 +96,7 @@ def json_kind(c: Column | str, trimmed: bool = False) -> Column:
     raw = _col(c)
     text = raw if trimmed else json_text(raw)
     first = F.substring(text, 1, 1)
-    parsed_ok = F.try_parse_json(text).isNotNull()
+    parsed_ok = parsed_json(text).isNotNull()
     return (
         F.when(raw.isNull(), F.lit("absent"))
         .when(text.rlike(_full(JSON_NUMBER)), F.lit("number"))
@@ -121,16 +137,16 @@ def lenient_int(c: Column | str) -> Column:
     arrays, objects, other text) is 0.
     """
     text = json_text(c)
-    number = (
-        F.when(text.rlike(_full(JSON_NUMBER)), text)
-        .otherwise(_string_matching(text, DECIMAL_TEXT))
-        .try_cast("double")
-    )
+    number = F.when(text.rlike(_full(JSON_NUMBER)), text).otherwise(_string_matching(text, DECIMAL_TEXT))
+    # Integers are cast as they are: a double holds them exactly only up to 2^53.
     # try_cast to bigint truncates toward zero and gives NULL for infinities
     # and values beyond the range of a long.
+    truncated = F.when(number.rlike(_full(WHOLE_NUMBER)), number.try_cast("long")).otherwise(
+        number.try_cast("double").try_cast("long")
+    )
     return (
         F.when(text == "true", F.lit(1).cast("long"))
-        .otherwise(F.coalesce(number.try_cast("long"), F.lit(0).cast("long")))
+        .otherwise(F.coalesce(truncated, F.lit(0).cast("long")))
     )
 
 
@@ -150,7 +166,8 @@ SCORE_SQL = (
     "THEN CAST(" + _SQL_STRING + " AS DOUBLE) + 0.0 END)"
 )
 LENIENT_INT_SQL = (
-    "(CASE WHEN {t} = 'true' THEN CAST(1 AS BIGINT) ELSE coalesce(TRY_CAST(trunc("
+    "(CASE WHEN {t} = 'true' THEN CAST(1 AS BIGINT) ELSE coalesce("
+    "TRY_CAST(regexp_extract({t}, '^\"?([+-]?[0-9]+)\"?$', 1) AS BIGINT), TRY_CAST(trunc("
     "CASE WHEN regexp_full_match({t}, '" + JSON_NUMBER + "') THEN TRY_CAST({t} AS DOUBLE) "
     "WHEN regexp_full_match(" + _SQL_STRING + ", '" + DECIMAL_TEXT + "') "
     "THEN TRY_CAST(" + _SQL_STRING + " AS DOUBLE) END) AS BIGINT), CAST(0 AS BIGINT)) END)"

@@ -97,7 +97,7 @@ def read_current(
     return reader.load(folder)
 
 
-def write_version(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+def write_version(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` to a new ``version=<id>`` folder under ``path``; returns the folder.
 
     Nothing existing is touched.  Without a commit-log entry the version is not
@@ -105,7 +105,7 @@ def write_version(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     (``version`` becomes a column) can use it directly.
     """
     folder = f"{path.rstrip('/')}/{VERSION}={new_version()}"
-    df.write.format(fmt).save(folder)
+    df.write.format(fmt).partitionBy(*partition_by).save(folder)
     return folder
 
 

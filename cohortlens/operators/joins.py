@@ -7,7 +7,7 @@ than ``1 / (hot_factor * shuffle partitions)`` of all rows are hot.  There can
 be at most ``hot_factor * shuffle partitions`` of them, so the hot-key list is
 broadcast with a proven size bound.  Rows of hot keys are spread over
 ``salts`` sub-keys by a hash of ``salt_by``; the keyed side's rows of hot keys
-are repeated once per sub-key.  Other keys join exactly as before.
+are repeated once per sub-key.  Other keys join exactly as before.  Rows without a key match nothing and are spread too.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def salted_join(
     hot = F.broadcast(hot_keys(big, key, hot_factor))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salts))
     big_salted = big.join(hot, key, "left").withColumn(
-        SALT, F.when(F.col(HOT).isNotNull(), spread).otherwise(F.lit(0))
+        SALT, F.when(F.col(HOT).isNotNull() | F.col(key).isNull(), spread).otherwise(F.lit(0))
     ).drop(HOT)
     every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
     keyed_salted = keyed.join(hot, key, "left").withColumn(

@@ -18,9 +18,6 @@ from cohortlens.functions.json_values import json_score
 from cohortlens.operators.curriculum import KEY, OUTCOME_CTE, outcome_activities
 from cohortlens.operators.logs import VALID_SCORES_CTE, VALUE_TEXT, with_value_text
 
-# Widest score matrix built; Spark applies the same default to pivots without a value list.
-PIVOT_COLUMN_LIMIT = 10_000
-
 
 def best_scores(logs: DataFrame) -> DataFrame:
     """Best valid score and number of valid-score rows per (learner_id, activity_id).
@@ -57,19 +54,16 @@ def mastered_count(best: Column, keys: Column) -> Column:
 
 
 def score_matrix(logs: DataFrame, activities: list[str] | None = None) -> DataFrame:
-    """Wide learner by activity matrix of best scores, missing cells 0.
+    """Learner by activity matrix of best scores, where a missing cell means 0.
 
-    Pass ``activities`` to fix the columns; otherwise the distinct scored
-    activities are looked up first (one small aggregate), since a pivot needs
-    its column list before planning.
+    Each learner's row is a sparse vector: a map from activity to best score, so
+    the number of activities is not limited.  With ``activities`` the matrix is
+    wide instead, with one column for each of them and 0 in missing cells.
     """
     best = best_scores(logs)
     if activities is None:
-        names = best.select("activity_id").distinct()
-        # One column per activity: refuse to build an unboundedly wide table.
-        if names.limit(PIVOT_COLUMN_LIMIT + 1).count() > PIVOT_COLUMN_LIMIT:
-            raise ValueError(f"more than {PIVOT_COLUMN_LIMIT} scored activities for a wide matrix")
-        activities = sorted(r[0] for r in names.collect())
+        cells = F.map_from_entries(F.collect_list(F.struct("activity_id", "best_score")))
+        return best.groupBy("learner_id").agg(cells.alias("scores"))
     wide = best.groupBy("learner_id").pivot("activity_id", activities).agg(F.max("best_score"))
     return wide.fillna(0.0, subset=list(activities))
 

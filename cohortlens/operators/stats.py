@@ -109,15 +109,18 @@ def approx_engagement_quantiles(cohort: DataFrame, logs: DataFrame, accuracy: in
 
 
 def _poisson_one(u):
-    """Inverse CDF of Poisson(1) at a uniform ``u`` (weights up to 10)."""
+    """Inverse CDF of Poisson(1) at a uniform ``u``.
+
+    Greater weights than 12 are less likely than the spacing of ``u``, 2**-30.
+    """
     import math
 
     expr = None
     cumulative = 0.0
-    for k in range(10):
+    for k in range(12):
         cumulative += math.exp(-1.0) / math.factorial(k)
         expr = (F.when if expr is None else expr.when)(u < F.lit(cumulative), F.lit(k))
-    return expr.otherwise(F.lit(10))
+    return expr.otherwise(F.lit(12))
 
 
 def metric_bootstrap_intervals(
@@ -148,7 +151,8 @@ def metric_bootstrap_intervals(
     def weighted_mean(col: str):
         num = F.sum(F.col("w") * F.col(col))
         den = F.sum(F.when(F.col(col).isNotNull(), F.col("w")))
-        return F.coalesce(num / F.when(den > 0, den), F.lit(0.0))
+        # 0 where no learner of the method contributes; NULL where those who do have no weight.
+        return F.when(F.count(col) == 0, F.lit(0.0)).otherwise(num / F.when(den > 0, den))
 
     per_rep = reps.groupBy(METHOD, "b").agg(
         F.sum("w").alias("group_size"),

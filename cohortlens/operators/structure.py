@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.json_values import json_kind
+from cohortlens.functions.json_values import json_kind, parsed_json
 
 
 def _parsed(app_structure: DataFrame) -> DataFrame:
     return app_structure.select(
         "doc_id", "version", "published_at", "document",
         json_kind(F.col("document")).alias("kind"),
-        F.try_parse_json(F.col("document")).alias("v"),
+        parsed_json(F.col("document")).alias("v"),
     )
 
 

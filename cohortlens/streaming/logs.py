@@ -1,24 +1,21 @@
 """Structured Streaming over arriving activity logs.
 
-The log stream is read from a folder of Parquet files in arrival order.
-Redelivered events are dropped with ``dropDuplicatesWithinWatermark`` on
-``event_id``: copies of an event are identical, arrival time included, so a
-watermark on the arrival time bounds the deduplication state to the copies
-that can still arrive, instead of every event ever seen.
+The log table is read as a stream of Parquet files, in whatever order they
+arrive.  A redelivered event repeats its id and its arrival time, so each batch
+drops its own repeats and then the events that earlier batches stored for the
+same arrival days; no event is ever too late.  What is new is written under the
+batch's id.  A batch that is replayed after a stop finds the same new events and
+writes them as a newer version, which replaces the first.
 
 Three jobs:
 
-* ``stream_logs_to_table``: deduplicated rows appended to a Parquet table by
-  the file sink, exactly once across restarts (the sink's commit log and the
-  checkpoint agree on every batch).
+* ``stream_logs_to_table``: the new events of all batches are the table.
 * ``stream_group_report``: each batch is reduced to per-(learner, activity)
-  partial aggregates (row count, best valid score), written as a new version
-  under its batch id; a replayed batch writes a newer version that replaces
-  its earlier output when partials are merged.  Partials are mergeable
-  (sum and max), so the current report is the fused report plan over the merged
-  partials, rewritten after every batch.  Every ``COMPACT_EVERY`` batches the
-  merged state is written as a compacted base, so later batches merge onto it
-  instead of re-reading every earlier batch.
+  partial aggregates (row count, best valid score), written under its id too.
+  Partials are mergeable (sum and max), so the current report is the fused
+  report plan over the merged partials, rewritten after every batch.  Every
+  ``COMPACT_EVERY`` batches the merged state is written as a compacted base, so
+  later batches merge onto it instead of re-reading every earlier batch.
 * ``stream_daily_activity``: the same pattern with per-(learner, day) partials
   of the rows kept by the lateness rule.
 """
@@ -30,6 +27,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.functions.text import micros_between, utc_day
 from cohortlens.jobs.storage import (
@@ -43,9 +41,7 @@ from cohortlens.jobs.storage import (
 from cohortlens.operators.cohort import COHORT_CTE, METHOD, with_method
 from cohortlens.plans.report import REPORT_COLUMNS, learner_activity, learner_summary, summarise
 
-# How far arrival order may be shuffled inside the stream; copies of an event
-# share their arrival time, so this only has to cover reordering of files.
-DEDUP_DELAY = "1 day"
+ARRIVAL_DAY = "arrival_day"
 LATE_LIMIT_MICROS = 3 * 86_400_000_000
 
 
@@ -55,56 +51,61 @@ def stream_location(spark: SparkSession, job: str, source: str) -> str:
     return f"{output_root(spark)}/streams/{job}-{digest}"
 
 
-def log_stream(
-    spark: SparkSession,
-    source_dir: str,
-    file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Stream the Parquet log files of a folder; the schema comes from the files present."""
-    reader = spark.read.option("pathGlobFilter", file_glob)
-    schema = reader.parquet(source_dir).schema
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a Parquet table, a folder of files or a single file; its schema comes from the files present."""
+    table = spark.read.parquet(path)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    stream = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    return stream.parquet(source_dir)
+    if [file.rsplit("/", 1)[1] for file in table.inputFiles()] == [name]:
+        # File streams read folders, so a single file is picked from its folder by name.
+        return stream.option("pathGlobFilter", name).parquet(folder)
+    return stream.parquet(path)
 
 
-def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered events (same event_id) from a log stream."""
-    # Watermarks need a TIMESTAMP column; the cast keeps the arrival order.
-    return (
-        stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_arrival")
+def stored_events(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The events that the batches of a stream have stored at ``path``, each once."""
+    return _stored(spark, path, schema).drop("batch_id", VERSION, ARRIVAL_DAY)
+
+
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    places = StructType.fromDDL(f"batch_id bigint, {VERSION} string, {ARRIVAL_DAY} string")
+    rows = spark.read.schema(StructType([*schema.fields, *places.fields])).parquet(path)
+    latest = rows.groupBy("batch_id").agg(F.max(VERSION).alias(VERSION))
+    return rows.join(F.broadcast(latest), ["batch_id", VERSION])  # a row per batch
+
+
+def store_new_events(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the events of a batch that no earlier batch has stored, and return them as stored."""
+    spark, schema = batch.sparkSession, batch.schema
+    fresh = batch.dropDuplicates(["event_id"]).withColumn(
+        ARRIVAL_DAY, F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
     )
+    if batch_id > 0:
+        days = [r[0] for r in fresh.select(ARRIVAL_DAY).distinct().collect()]
+        earlier = _stored(spark, path, schema).where(F.col(ARRIVAL_DAY).isin(days) & (F.col("batch_id") < batch_id))
+        fresh = fresh.join(earlier.select("event_id"), "event_id", "left_anti").select(*schema.names, ARRIVAL_DAY)
+    folder = write_version(fresh, f"{path}/batch_id={batch_id}", partition_by=(ARRIVAL_DAY,))
+    return spark.read.schema(schema).parquet(folder)
 
 
-def _run(query_writer, available_now: bool, timeout_s: float | None):
-    writer = query_writer.trigger(availableNow=True) if available_now else query_writer
-    query = writer.start()
+def _run(query_writer, available_now: bool):
+    """Start the query; with ``available_now`` it has read all files present when this returns."""
+    query = (query_writer.trigger(availableNow=True) if available_now else query_writer).start()
     if available_now:
-        query.awaitTermination(timeout_s)
+        query.awaitTermination()
     return query
 
 
-def stream_logs_to_table(
-    stream: DataFrame,
-    table_path: str,
-    checkpoint_path: str,
-    available_now: bool = True,
-    timeout_s: float | None = None,
-):
-    """Append deduplicated log rows to a Parquet table; restarts resume from the checkpoint."""
-    writer = (
-        deduplicated(stream)
-        .writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-    )
-    return _run(writer, available_now, timeout_s)
+def stream_logs_to_table(stream: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True):
+    """Add new events to the table that ``stored_events`` reads; restarts resume from the checkpoint."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        store_new_events(batch, batch_id, table_path)
+
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_path)
+    return _run(writer, available_now)
 
 
 # Every this many batches, the merged partials are written as a compacted base.
@@ -119,7 +120,6 @@ def _partials_job(
     state_path: str,
     checkpoint_path: str,
     available_now: bool,
-    timeout_s: float | None,
     compact_every: int = COMPACT_EVERY,
 ):
     """Write each batch's partial aggregates, merge them into the current state, publish it.
@@ -145,7 +145,8 @@ def _partials_job(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_version(partial(batch), f"{batches_path}/batch_id={batch_id}")
+        events = store_new_events(batch, batch_id, f"{state_path}/events")
+        write_version(partial(events), f"{batches_path}/batch_id={batch_id}")
         state = current_state(spark)
         if (batch_id + 1) % compact_every == 0:
             folder = write_version(state, base_path)
@@ -154,12 +155,8 @@ def _partials_job(
             state = spark.read.parquet(folder)
         publish(state)
 
-    writer = (
-        deduplicated(stream)
-        .writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", checkpoint_path)
-    )
-    return _run(writer, available_now, timeout_s)
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_path)
+    return _run(writer, available_now)
 
 
 def latest_partials(partials: DataFrame) -> DataFrame:
@@ -190,7 +187,6 @@ def stream_group_report(
     state_path: str,
     checkpoint_path: str,
     available_now: bool = True,
-    timeout_s: float | None = None,
     compact_every: int = COMPACT_EVERY,
 ):
     """Keep the group report at ``report_path`` current as log rows arrive."""
@@ -200,7 +196,7 @@ def stream_group_report(
 
     return _partials_job(
         stream, learner_activity, merged_learner_activity, publish,
-        state_path, checkpoint_path, available_now, timeout_s, compact_every,
+        state_path, checkpoint_path, available_now, compact_every,
     )
 
 
@@ -240,7 +236,6 @@ def stream_daily_activity(
     state_path: str,
     checkpoint_path: str,
     available_now: bool = True,
-    timeout_s: float | None = None,
     compact_every: int = COMPACT_EVERY,
 ):
     """Keep daily rows and active learners per method current as log rows arrive."""
@@ -250,7 +245,7 @@ def stream_daily_activity(
 
     return _partials_job(
         stream, learner_day_partials, merged_learner_days, publish,
-        state_path, checkpoint_path, available_now, timeout_s, compact_every,
+        state_path, checkpoint_path, available_now, compact_every,
     )
 
 

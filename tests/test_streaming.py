@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -30,13 +32,37 @@ def test_log_stream_resumes_without_loss_or_repeats(spark, tmp_path):
     src, table, ckpt = (str(tmp_path / n) for n in ("source", "table", "ckpt"))
     _write_arrival_files(spark, src, [1, 2])
     streaming.stream_logs_to_table(streaming.log_stream(spark, src, max_files_per_trigger=1), table, ckpt)
-    first = spark.read.parquet(table).count()
+    schema = Tables(spark, folder("sf0.01")).logs.schema
+    first = streaming.stored_events(spark, table, schema).count()
     # More files arrive after the stop; the restarted query resumes where it left off.
     _write_arrival_files(spark, src, [3])
     streaming.stream_logs_to_table(streaming.log_stream(spark, src, max_files_per_trigger=1), table, ckpt)
     _, expected = duckdb_rows(LOG_DEDUP_SQL, folder("sf0.01"))
     assert 0 < first < len(expected)
-    assert normalised(spark.read.parquet(table).collect()) == normalised(expected)
+    assert normalised(streaming.stored_events(spark, table, schema).collect()) == normalised(expected)
+
+
+def test_events_out_of_order_and_replayed_batches_lose_nothing(spark, tmp_path):
+    # Made-up events; the last file to arrive holds the oldest ones, and some repeats.
+    schema = "event_id bigint, received_at timestamp_ntz, value string"
+    rows = [(i, datetime(2024, 1, 20 - i // 10), str(i)) for i in range(100)]
+    parts = [rows[:40], rows[30:60] + rows[50:60], rows[60:] + rows[:5]]
+    table = str(tmp_path / "table")
+    batches = [spark.createDataFrame(part, schema) for part in parts]
+    for number in (0, 1, 1, 2, 2):  # as after stops between writing a batch and recording it
+        streaming.store_new_events(batches[number], number, table)
+    stored = streaming.stored_events(spark, table, batches[0].schema)
+    assert sorted(tuple(r) for r in stored.collect()) == rows
+
+
+def test_single_files_and_folders_are_streamed_alike(spark, tmp_path):
+    base, name = folder("sf0.001"), "activity_logs.parquet"
+    spark.read.parquet(f"{base}/{name}").repartition(3).write.parquet(str(tmp_path / name))
+    for i, source in enumerate((f"{base}/{name}", str(tmp_path / name))):
+        table, ckpt = str(tmp_path / f"table{i}"), str(tmp_path / f"ckpt{i}")
+        streaming.stream_logs_to_table(streaming.log_stream(spark, source), table, ckpt)
+        stored = streaming.stored_events(spark, table, spark.read.parquet(source).schema)
+        assert stored.count() == spark.read.parquet(source).select("event_id").distinct().count()
 
 
 @pytest.mark.parametrize("compact_every", [1, 2, 20])
