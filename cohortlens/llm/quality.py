@@ -45,15 +45,18 @@ def index_vectors() -> np.ndarray:
 
 def token_rows(text: bytes) -> np.ndarray:
     tokens = TOKEN.findall(text)
-    return np.fromiter(map(zlib.crc32, tokens), np.uint32, len(tokens)) % ROWS
+    return np.fromiter(map(zlib.crc32, tokens), np.int64, len(tokens)) % ROWS
 
 
 def add_contexts(sums: np.ndarray, rows: np.ndarray, index: np.ndarray) -> None:
     """Add to each word's row the index vectors of the words before and after it."""
     for first in range(0, len(rows) - 1, CHUNK_WORDS):
         part = rows[first : first + CHUNK_WORDS + 1]
-        np.add.at(sums, part[:-1], index[part[1:]])
-        np.add.at(sums, part[1:], index[part[:-1]])
+        words = np.concatenate([part[:-1], part[1:]])
+        order = np.argsort(words, kind="stable")
+        which, starts = np.unique(words[order], return_index=True)
+        neighbours = np.concatenate([part[1:], part[:-1]])[order]
+        sums[which] += np.add.reduceat(index[neighbours], starts, axis=0)
 
 
 @dataclass
@@ -155,17 +158,18 @@ def fit_quality(
         .repartition(FIT_TASKS, "_id"),
         "quality-sample",
     )
-    index = index_vectors()
+    # One more row, of zeros, stands between texts, so that words of two texts are no neighbours.
+    index = np.vstack([index_vectors(), np.zeros((1, SIZE), np.float32)])
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((ROWS, SIZE), np.float32)
+        sums = np.zeros((ROWS + 1, SIZE), np.float32)
         for batch in batches:
-            for text in batch.column("text"):
-                add_contexts(sums, token_rows(text.as_py()), index)
-        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], names=["sums"])
+            texts = [np.append(token_rows(text.as_py()), ROWS) for text in batch.column("text")]
+            add_contexts(sums, np.concatenate([*texts, [ROWS]]), index)
+        yield pa.RecordBatch.from_arrays([pa.array([sums[:ROWS].tobytes()], pa.binary())], names=["sums"])
 
     words = np.zeros((ROWS, SIZE), np.float32)
-    for row in map_batches(sample.coalesce(FIT_TASKS), contexts, "sums binary").toLocalIterator():
+    for row in map_batches(sample.coalesce(FIT_TASKS), contexts, "sums binary").collect():  # at most FIT_TASKS rows
         words += np.frombuffer(row["sums"], np.float32).reshape(ROWS, SIZE)
     words /= np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1)
 
