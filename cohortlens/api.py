@@ -22,10 +22,11 @@ from cohortlens.operators import scores as _scores
 from cohortlens.operators import series as _series
 from cohortlens.operators import stats as _stats
 from cohortlens.operators import structure as _structure
+from cohortlens.jobs import ingest as _ingest
 from cohortlens.jobs import snapshots as _snapshots
 from cohortlens.jobs.storage import read_current, replace_table, staged, table_location
 from cohortlens.plans import report as _report
-from cohortlens.sources.tables import Tables, table_path
+from cohortlens.sources.tables import Tables, read_table, table_path
 from cohortlens.streaming import logs as _streaming
 
 
@@ -267,6 +268,12 @@ def weekly_retention_curve(spark: SparkSession, folder: str) -> DataFrame:
     return _activity.weekly_retention_curve(_cohort_of(t), t.logs)
 
 
+def weekly_retention_by_signup_week(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly retention curve per method and signup week, with the learners whose week is over."""
+    t = Tables(spark, folder)
+    return _activity.weekly_retention_by_signup_week(_cohort_of(t), t.logs)
+
+
 def top_clicked_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most clicked recommended items per method, ties at the cut kept."""
     t = Tables(spark, folder)
@@ -404,6 +411,12 @@ def refresh_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return result.report
 
 
+def ingest_learner_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Load schemaless learner documents into a learners table and return it."""
+    places = [table_location(spark, f"learner_documents_{part}") for part in ("loaded", "quarantine", "rejected")]
+    return _ingest.ingest_learner_documents(read_table(spark, folder, "learner_documents"), *places).table
+
+
 def log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write quarantined rows (with reasons) and passing rows; return the quarantine."""
     t = Tables(spark, folder)

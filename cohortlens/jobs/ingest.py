@@ -12,6 +12,8 @@ Exports:
   is turned into canonical JSON text through Spark's VARIANT type.
 * the curriculum as CSV with a header; the key column may be headed
   ``Outcome ID``, ``Outcome_ID`` or ``OutcomeID``.
+* learner documents without a schema as a table of JSON texts: fields that no
+  table declares are kept in one JSON column, and missing ids are generated.
 * app structure documents as a table of JSON texts (see ``structure``).
 
 Every load validates and stages its rows before it replaces its table, so a
@@ -22,9 +24,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.json_values import json_kind, parsed_json
 from cohortlens.jobs.storage import read_current, replace_table, staged
 from cohortlens.operators.cohort import METHOD
 from cohortlens.operators.structure import structure_documents
@@ -150,6 +153,74 @@ def ingest_learners(
     return LoadResult(read_current(spark, table_path), n)
 
 
+def learner_fields(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(learners, rejected documents) of a table of JSON texts (doc_no, document).
+
+    A learner has its id and method as text, ``selected`` and ``launch_count``
+    as JSON text (NULL when missing) and all remaining fields as one JSON object,
+    ``other``.  ``has_method`` tells whether the document has a method field,
+    null or not.  Texts that are no JSON object are rejected.
+    """
+    kind = json_kind(F.col("document"))
+    objects = documents.where(kind == "object").select(
+        "doc_no", F.try_variant_get(parsed_json(F.col("document")), "$", "map<string, variant>").alias("fields")
+    )
+
+    def text(name: str) -> Column:
+        return F.try_variant_get(F.col("fields")[name], "$", "string")
+
+    def json(name: str) -> Column:
+        return F.to_json(F.col("fields")[name])
+
+    named = ["_id", METHOD, "selected", "launch_count"]
+    learners = objects.select(
+        "doc_no",
+        text("_id").alias("source_id"),
+        text(METHOD).alias(METHOD),
+        json("selected").alias("selected"),
+        json("launch_count").alias("launch_count"),
+        F.to_json(F.map_filter("fields", lambda name, _: ~name.isin(named)), {"ignoreNullFields": "false"}).alias("other"),
+        F.map_contains_key("fields", METHOD).alias("has_method"),
+    )
+    return learners, documents.where(kind != "object")
+
+
+def ingest_learner_documents(
+    documents: DataFrame, table_path: str, quarantine_path: str, rejected_path: str
+) -> LoadResult:
+    """Replace the learners table with the learners of schemaless documents.
+
+    Documents that share an id count once, with the least ``doc_no``, when they
+    agree; otherwise all of them go to the quarantine.  A document without an id
+    gets one made from its ``doc_no``, the same in every run, and is never
+    merged.  When no document has a method field the load fails and every table
+    stays as it was.
+    """
+    learners, rejected = learner_fields(documents)
+    learners = staged(learners)
+    if learners.where("has_method").isEmpty():
+        raise KeyError(f"no learner document has a '{METHOD}' field")
+    values = [METHOD, "selected", "launch_count", "other"]
+    columns = ["doc_no", "_id", "source_id", *values]
+    per_id = learners.where(F.col("source_id").isNotNull()).groupBy("source_id").agg(
+        F.min("doc_no").alias("doc_no"), F.min(F.struct(*values)).alias("least"), F.max(F.struct(*values)).alias("most")
+    )
+    agreed = per_id.where(F.col("least").eqNullSafe(F.col("most"))).select(
+        "doc_no", F.col("source_id").alias("_id"), "source_id", "least.*"
+    )
+    nameless = learners.where(F.col("source_id").isNull()).withColumn(
+        "_id", F.concat(F.lit("generated-"), F.col("doc_no").cast("string"))
+    )
+    conflicts = per_id.where(~F.col("least").eqNullSafe(F.col("most"))).select("source_id")
+    good = staged(agreed.unionByName(nameless.select(columns)))
+    bad = staged(learners.join(conflicts, "source_id", "left_semi").select("doc_no", "source_id", *values))
+    spark = documents.sparkSession
+    replace_table(staged(rejected), rejected_path)
+    replace_table(bad, quarantine_path)
+    n = replace_table(good, table_path)
+    return LoadResult(read_current(spark, table_path), n)
+
+
 def ingest_activity_logs(logs: DataFrame, table_path: str) -> LoadResult:
     """Replace the logs table with every exported row, repeats included."""
     n = replace_table(staged(logs), table_path)

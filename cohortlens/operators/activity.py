@@ -76,8 +76,8 @@ def approx_distinct_learners_by_method(
     )
 
 
-def weekly_retention_curve(cohort: DataFrame, logs: DataFrame) -> DataFrame:
-    """Share of launching learners active k weeks after their first launch, per method.
+def active_weeks(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(learner_id, start) of each first launch, and (learner_id, week) of activity since then.
 
     Works from one row per learner and day: a day is shorter than a week, so
     the weeks in which a learner was active on a day are exactly the weeks of
@@ -87,14 +87,19 @@ def weekly_retention_curve(cohort: DataFrame, logs: DataFrame) -> DataFrame:
     starts = days.groupBy("learner_id").agg(F.min("first_launch").alias("start"))
     starts = starts.where(F.col("start").isNotNull())
     with_start = days.join(starts, "learner_id").where(F.col("last_ts") >= F.col("start"))
+    first, last = weeks_between(F.col("start"), F.greatest("first_ts", "start")), weeks_between(F.col("start"), F.col("last_ts"))
+    weeks = with_start.select("learner_id", F.explode(F.array_distinct(F.array(first, last))).alias("week"))
+    return starts, weeks.distinct()
+
+
+def weeks_between(start: Column, end: Column) -> Column:
+    """Whole weeks from ``start`` to ``end``."""
+    return F.floor(micros_between(start, end) / F.lit(WEEK_MICROS)).cast("int")
 
-    def week(ts: Column) -> Column:
-        return F.floor(micros_between(F.col("start"), ts) / F.lit(WEEK_MICROS)).cast("int")
 
-    weeks = with_start.select(
-        "learner_id",
-        F.explode(F.array_distinct(F.array(week(F.greatest("first_ts", "start")), week(F.col("last_ts"))))).alias("week"),
-    ).distinct()
+def weekly_retention_curve(cohort: DataFrame, logs: DataFrame) -> DataFrame:
+    """Share of launching learners active k weeks after their first launch, per method."""
+    starts, weeks = active_weeks(logs)
     member = members(cohort)
     n_start = starts.join(member, "learner_id").groupBy(METHOD).agg(F.count(F.lit(1)).alias("n_start"))
     active = (
@@ -107,6 +112,41 @@ def weekly_retention_curve(cohort: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
+def weekly_retention_by_signup_week(cohort: DataFrame, logs: DataFrame) -> DataFrame:
+    """The weekly retention curve per method and the week in which learners signed up.
+
+    Late joiners have had fewer weeks, so a low share can mean that a week is
+    not over yet: ``n_complete`` counts the learners whose week ended before the
+    latest arrival in the logs.  It is read from a histogram of finished weeks
+    with one entry per number of weeks.
+    """
+    group = [METHOD, "signup_week"]
+    signup = cohort.select(
+        F.col("_id").alias("learner_id"), F.date_trunc("week", "created_at").cast("date").alias("signup_week")
+    )
+    member = members(cohort).join(signup, "learner_id")
+    starts, weeks = active_weeks(logs)
+    finished = weeks_between(F.col("start"), logs.agg(F.max("received_at")).scalar())
+    sizes = (
+        starts.select("learner_id", finished.alias("finished"))
+        .join(member, "learner_id")
+        .groupBy(*group, "finished")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*group)
+        .agg(F.sum("n").alias("n_start"), F.collect_list(F.struct("finished", "n")).alias("histogram"))
+    )
+    active = weeks.join(member, "learner_id").groupBy(*group, "week").agg(F.count(F.lit(1)).alias("n_active"))
+    over = F.filter("histogram", lambda h: h["finished"] > F.col("week"))
+    return active.join(sizes, group).select(
+        *group,
+        "week",
+        "n_start",
+        F.aggregate(over, F.lit(0).cast("bigint"), lambda total, h: total + h["n"]).alias("n_complete"),
+        "n_active",
+        (F.col("n_active") / F.col("n_start")).alias("share"),
+    )
+
+
 def clicked_item(logs: DataFrame) -> Column:
     """The clicked item of a click row: its value when that is a JSON string, else NULL."""
     value = value_column(logs)
@@ -304,6 +344,25 @@ SELECT recommendation_method, week, n_start, count(*) AS n_active, count(*) / n_
 FROM weeks JOIN n_starts USING (recommendation_method) GROUP BY 1, 2, 3
 """
 
+WEEKLY_RETENTION_BY_SIGNUP_WEEK_SQL = f"""
+WITH {MEMBER_LOGS_CTE},
+timed AS (SELECT m.*, CAST(date_trunc('week', c.created_at) AS DATE) AS signup_week
+          FROM member_logs m JOIN cohort c ON m.learner_id = c._id WHERE m.ts IS NOT NULL),
+starts AS (SELECT recommendation_method, signup_week, learner_id, min(ts) AS start FROM timed
+           WHERE activity_id = 'launch' GROUP BY ALL),
+weeks AS (
+  SELECT DISTINCT s.recommendation_method, s.signup_week, s.learner_id,
+         CAST(floor((epoch_us(t.ts) - epoch_us(s.start)) / 604800000000.0) AS INTEGER) AS week
+  FROM timed t JOIN starts s USING (learner_id) WHERE t.ts >= s.start),
+active AS (SELECT recommendation_method, signup_week, week, count(*) AS n_active FROM weeks GROUP BY ALL)
+SELECT a.recommendation_method, a.signup_week, a.week, count(*) AS n_start,
+       count(*) FILTER (WHERE s.start + to_days(7 * (a.week + 1)) <= (SELECT max(received_at) FROM activity_logs))
+         AS n_complete,
+       a.n_active, a.n_active / count(*) AS share
+FROM active a JOIN starts s ON s.recommendation_method = a.recommendation_method AND s.signup_week = a.signup_week
+GROUP BY a.recommendation_method, a.signup_week, a.week, a.n_active
+"""
+
 _CLICKS_CTE = f"""
 {MEMBER_LOGS_CTE},
 member_clicks AS (

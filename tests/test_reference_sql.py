@@ -64,6 +64,10 @@ CHECKED = {
     "metric_series": (api.metric_series, series.metric_series_sql(report.GROUP_REPORT_SQL)),
     "daily_active_learners": (api.daily_active_learners, activity.DAILY_ACTIVE_LEARNERS_SQL),
     "weekly_retention_curve": (api.weekly_retention_curve, activity.WEEKLY_RETENTION_CURVE_SQL),
+    "weekly_retention_by_signup_week": (
+        api.weekly_retention_by_signup_week,
+        activity.WEEKLY_RETENTION_BY_SIGNUP_WEEK_SQL,
+    ),
     "top_clicked_items": (api.top_clicked_items, activity.TOP_CLICKED_ITEMS_SQL),
     "click_to_attempt_conversion": (api.click_to_attempt_conversion, activity.CLICK_TO_ATTEMPT_CONVERSION_SQL),
     "activity_scores_by_method": (api.activity_scores_by_method, activity.ACTIVITY_SCORES_BY_METHOD_SQL),
