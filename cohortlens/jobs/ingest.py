@@ -22,10 +22,12 @@ failing load leaves the old table as it was.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cohortlens.functions.json_values import json_kind, parsed_json
 from cohortlens.jobs.storage import read_current, replace_table, staged
@@ -84,12 +86,17 @@ def read_json_export(
     loose_fields: list[str],
     raw_values: bool = False,
     multi_line: bool = False,
+    undeclared: Iterable[StructField] = (),
 ) -> DataFrame:
-    """Read a JSON export with a declared schema; malformed documents fail the read."""
-    read_schema = ", ".join(
+    """Read a JSON export with a declared schema, and ``undeclared`` fields after it.
+
+    Malformed documents fail the read.
+    """
+    declared = ", ".join(
         f"`{name}` {'VARIANT' if raw_values and name in loose_fields else sql_type}"
         for name, sql_type in schema
     )
+    read_schema = StructType([*StructType.fromDDL(declared), *undeclared])
     df = (
         spark.read.schema(read_schema)
         .option("mode", "FAILFAST")
@@ -103,6 +110,24 @@ def read_json_export(
     return df
 
 
+def read_learner_export(
+    spark: SparkSession, path: str, raw_values: bool = False, multi_line: bool = False
+) -> DataFrame:
+    """Read a learner export, with the fields that no schema declares as further columns.
+
+    A first pass over the export finds which fields it has; the read fails when
+    no learner has a method.
+    """
+    found = spark.read.options(mode="FAILFAST", multiLine=str(multi_line).lower()).json(path).schema
+    if METHOD not in found.names:
+        raise KeyError(f"the learner export has no '{METHOD}' field")
+    declared = {name for name, _ in LEARNERS_SCHEMA}
+    undeclared = [field for field in found if field.name not in declared]
+    return read_json_export(
+        spark, path, LEARNERS_SCHEMA, LOOSE_FIELDS["learners"], raw_values, multi_line, undeclared
+    )
+
+
 def first_matching_file(spark: SparkSession, pattern: str) -> str:
     """The first file, by sorted path, matching a glob pattern; an error when none match.
 

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from cohortlens.jobs.ingest import ingest_learner_documents
+from cohortlens.jobs.ingest import ingest_learner_documents, read_learner_export
 from cohortlens.jobs.storage import read_current
 
 # Made-up documents: a copy with other key order, a conflict, missing ids, and texts that are no object.
@@ -52,3 +52,22 @@ def test_documents_without_any_method_change_nothing(spark, tmp_path):
     with pytest.raises(KeyError):
         ingest_learner_documents(documents(spark, [(1, '{"_id": "a"}')]), *places)
     assert read_current(spark, places[0]).count() == 4
+
+
+def test_export_keeps_undeclared_fields(spark, tmp_path):
+    path = tmp_path / "learners.json"
+    path.write_text(
+        '\ufeff{"_id": "a", "recommendation_method": "cf", "selected": 0, "school": {"last.seen at": 2}}\n'
+        '{"_id": "b", "streak": 3}\n',
+        encoding="utf-8",
+    )
+    rows = {r["_id"]: r for r in read_learner_export(spark, str(path), raw_values=True).collect()}
+    assert rows["a"]["selected"] == "0" and rows["a"]["school"]["last.seen at"] == 2
+    assert rows["b"]["streak"] == 3 and rows["b"]["recommendation_method"] is None
+
+
+def test_export_without_methods_fails(spark, tmp_path):
+    path = tmp_path / "learners.json"
+    path.write_text('{"_id": "a", "selected": "0"}\n')
+    with pytest.raises(KeyError):
+        read_learner_export(spark, str(path))
