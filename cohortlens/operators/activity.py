@@ -87,7 +87,8 @@ def active_weeks(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     starts = days.groupBy("learner_id").agg(F.min("first_launch").alias("start"))
     starts = starts.where(F.col("start").isNotNull())
     with_start = days.join(starts, "learner_id").where(F.col("last_ts") >= F.col("start"))
-    first, last = weeks_between(F.col("start"), F.greatest("first_ts", "start")), weeks_between(F.col("start"), F.col("last_ts"))
+    first = weeks_between(F.col("start"), F.greatest("first_ts", "start"))
+    last = weeks_between(F.col("start"), F.col("last_ts"))
     weeks = with_start.select("learner_id", F.explode(F.array_distinct(F.array(first, last))).alias("week"))
     return starts, weeks.distinct()
 
