@@ -17,11 +17,13 @@ from cohortlens.operators import history as _history
 from cohortlens.operators import logs as _logs
 from cohortlens.operators import metrics as _metrics
 from cohortlens.operators import prediction as _prediction
+from cohortlens.operators import progress as _progress
 from cohortlens.operators import recommend as _recommend
 from cohortlens.operators import scores as _scores
 from cohortlens.operators import series as _series
 from cohortlens.operators import stats as _stats
 from cohortlens.operators import structure as _structure
+from cohortlens.jobs import anonymise as _anonymise
 from cohortlens.jobs import ingest as _ingest
 from cohortlens.jobs import snapshots as _snapshots
 from cohortlens.jobs.storage import read_current, replace_table, staged, table_location
@@ -298,6 +300,18 @@ def outcome_mastery_by_method(spark: SparkSession, folder: str) -> DataFrame:
     return _activity.outcome_mastery_by_method(_cohort_of(t), t.logs, t.outcomes)
 
 
+def mastery_trajectory(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean outcomes mastered per scored learner, by method and week since their first score."""
+    t = Tables(spark, folder)
+    return _progress.mastery_trajectory(_cohort_of(t), t.logs, t.outcomes)
+
+
+def lesson_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outcome: how often first attempts pass, with and without a promoting lesson before."""
+    t = Tables(spark, folder)
+    return _progress.lesson_effect(t.logs, t.outcomes)
+
+
 def next_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Knowledge-based next steps for each scored cohort learner."""
     t = Tables(spark, folder)
@@ -358,6 +372,12 @@ def method_exposure_days(spark: SparkSession, folder: str) -> DataFrame:
     return _history.method_exposure_days(t.learners, t.learner_updates)
 
 
+def method_at_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every log row with the method that its learner had when the event happened."""
+    t = Tables(spark, folder)
+    return _history.method_at_event_time(t.logs, t.learners, t.learner_updates)
+
+
 # App structure ----------------------------------------------------------
 
 def structure_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,6 +398,12 @@ def activity_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return _structure.activity_catalog(Tables(spark, folder).app_structure)
 
 
+def activity_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each activity id is known: curriculum, published app, logs."""
+    t = Tables(spark, folder)
+    return _structure.activity_reconciliation(t.outcomes, t.app_structure, t.logs)
+
+
 # Jobs that write tables -------------------------------------------------
 
 def cohort_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,6 +443,14 @@ def ingest_learner_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest.ingest_learner_documents(read_table(spark, folder, "learner_documents"), *places).table
 
 
+def anonymised_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write learner and log exports under pseudonyms, without free text; return the log export."""
+    t = Tables(spark, folder)
+    return _anonymise.write_anonymised_exports(
+        t.learners, t.logs, table_location(spark, "anonymised_learners"), table_location(spark, "anonymised_logs")
+    )
+
+
 def log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write quarantined rows (with reasons) and passing rows; return the quarantine."""
     t = Tables(spark, folder)

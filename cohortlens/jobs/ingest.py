@@ -16,8 +16,8 @@ Exports:
   table declares are kept in one JSON column, and missing ids are generated.
 * app structure documents as a table of JSON texts (see ``structure``).
 
-Every load validates and stages its rows before it replaces its table, so a
-failing load leaves the old table as it was.
+Every load writes all its rows before it replaces a table, so a failing load
+leaves the old tables as they were.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cohortlens.functions.json_values import json_kind, parsed_json
-from cohortlens.jobs.storage import read_current, replace_table, staged
+from cohortlens.jobs.storage import read_current, replace_table, replace_tables, staged
 from cohortlens.operators.cohort import METHOD
 from cohortlens.operators.structure import structure_documents
 
@@ -171,11 +171,8 @@ def ingest_learners(
 ) -> LoadResult:
     """Validate the learner export, quarantine conflicting _ids, and replace the table."""
     good, bad = learners_to_load(learners)
-    good, bad = staged(good), staged(bad)
-    spark = learners.sparkSession
-    replace_table(bad, quarantine_path)
-    n = replace_table(good, table_path)
-    return LoadResult(read_current(spark, table_path), n)
+    written = replace_tables({quarantine_path: bad, table_path: good})
+    return LoadResult(read_current(learners.sparkSession, table_path), written[table_path])
 
 
 def learner_fields(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -210,16 +207,13 @@ def learner_fields(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return learners, documents.where(kind != "object")
 
 
-def ingest_learner_documents(
-    documents: DataFrame, table_path: str, quarantine_path: str, rejected_path: str
-) -> LoadResult:
-    """Replace the learners table with the learners of schemaless documents.
+def learner_document_tables(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(learners to load, conflicting learners, rejected documents) of schemaless documents.
 
     Documents that share an id count once, with the least ``doc_no``, when they
-    agree; otherwise all of them go to the quarantine.  A document without an id
-    gets one made from its ``doc_no``, the same in every run, and is never
-    merged.  When no document has a method field the load fails and every table
-    stays as it was.
+    agree; otherwise all of them are conflicting.  A document without an id gets
+    one made from its ``doc_no``, the same in every run, and is never merged.
+    Fails when no document has a method field.
     """
     learners, rejected = learner_fields(documents)
     learners = staged(learners)
@@ -237,18 +231,27 @@ def ingest_learner_documents(
         "_id", F.concat(F.lit("generated-"), F.col("doc_no").cast("string"))
     )
     conflicts = per_id.where(~F.col("least").eqNullSafe(F.col("most"))).select("source_id")
-    good = staged(agreed.unionByName(nameless.select(columns)))
-    bad = staged(learners.join(conflicts, "source_id", "left_semi").select("doc_no", "source_id", *values))
-    spark = documents.sparkSession
-    replace_table(staged(rejected), rejected_path)
-    replace_table(bad, quarantine_path)
-    n = replace_table(good, table_path)
-    return LoadResult(read_current(spark, table_path), n)
+    good = agreed.unionByName(nameless.select(columns))
+    bad = learners.join(conflicts, "source_id", "left_semi").select("doc_no", "source_id", *values)
+    return good, bad, rejected
+
+
+def ingest_learner_documents(
+    documents: DataFrame, table_path: str, quarantine_path: str, rejected_path: str
+) -> LoadResult:
+    """Replace the learners table with the learners of schemaless documents.
+
+    Conflicting learners go to the quarantine, unreadable documents to the
+    rejected ones.  A failing load leaves every table as it was.
+    """
+    good, bad, rejected = learner_document_tables(documents)
+    written = replace_tables({rejected_path: rejected, quarantine_path: bad, table_path: good})
+    return LoadResult(read_current(documents.sparkSession, table_path), written[table_path])
 
 
 def ingest_activity_logs(logs: DataFrame, table_path: str) -> LoadResult:
     """Replace the logs table with every exported row, repeats included."""
-    n = replace_table(staged(logs), table_path)
+    n = replace_table(logs, table_path)
     return LoadResult(read_current(logs.sparkSession, table_path), n)
 
 
@@ -281,22 +284,17 @@ def read_outcomes_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_outcomes(outcomes: DataFrame, table_path: str) -> LoadResult:
     """Replace the outcomes table with the curriculum rows, all columns strings."""
-    n = replace_table(staged(outcomes), table_path)
+    n = replace_table(outcomes, table_path)
     return LoadResult(read_current(outcomes.sparkSession, table_path), n)
 
 
 def ingest_app_structure(app_structure: DataFrame, table_path: str, rejected_path: str) -> LoadResult:
     """Load object and list documents into the structure table; report the rejected ones."""
     accepted, rejected = structure_documents(app_structure)
-    accepted, rejected = staged(accepted), staged(rejected)
-    replace_table(rejected, rejected_path)
-    n = replace_table(accepted, table_path)
-    return LoadResult(read_current(app_structure.sparkSession, table_path), n)
+    written = replace_tables({rejected_path: rejected, table_path: accepted})
+    return LoadResult(read_current(app_structure.sparkSession, table_path), written[table_path])
 
 
-def ingest_counts(results: dict[str, LoadResult], spark: SparkSession) -> DataFrame:
+def load_counts(rows_written: dict[str, int], spark: SparkSession) -> DataFrame:
     """One row per loaded table with the rows written."""
-    return spark.createDataFrame(
-        [(name, r.rows_written) for name, r in results.items()],
-        "table_name string, rows_written bigint",
-    )
+    return spark.createDataFrame(list(rows_written.items()), "table_name string, rows_written bigint")

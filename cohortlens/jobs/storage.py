@@ -109,21 +109,28 @@ def write_version(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     return folder
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Make ``df`` the current version of the table at ``path``; returns the rows written.
-
-    The rows go to a new version folder, so nothing of an earlier version is
-    touched; the version becomes current when its row is appended to the
-    commit log, after the data write has succeeded.  The count is read back from the written files (Parquet answers it
-    from file footers); ``DataFrame.observe`` would avoid the read, but an
-    observed session cannot be serialised into the closures of Spark ML models
-    trained later in the same session.
+def replace_tables(tables: dict[str, DataFrame], fmt: str = "parquet") -> dict[str, int]:
+    """Make each value the current version of the table at its path; returns the rows written.
+
+    Rows go to new version folders, so nothing of an earlier version is touched.
+    A version becomes current when its row is appended to the commit log of its
+    table, which happens after all tables have been written: when one of them
+    fails, every table stays as it was.  Counts are read back from the written
+    files (Parquet answers them from file footers); ``DataFrame.observe`` would
+    avoid the read, but an observed session cannot be serialised into the
+    closures of Spark ML models trained later in the same session.
     """
-    spark = df.sparkSession
-    base = path.rstrip("/")
-    folder = write_version(df, base, fmt)
-    version = folder.rsplit(f"/{VERSION}=", 1)[1]
-    rows = spark.read.format(fmt).schema(df.schema).load(folder).count()
-    commit = spark.createDataFrame([(version, rows)], f"{VERSION} string, rows_written bigint")
-    commit.write.mode("append").parquet(f"{base}/{COMMITS}")
+    folders, rows = {}, {}
+    for path, df in tables.items():
+        folders[path] = write_version(df, path, fmt)
+        rows[path] = df.sparkSession.read.format(fmt).schema(df.schema).load(folders[path]).count()
+    for path, df in tables.items():
+        version = folders[path].rsplit(f"/{VERSION}=", 1)[1]
+        commit = df.sparkSession.createDataFrame([(version, rows[path])], f"{VERSION} string, rows_written bigint")
+        commit.write.mode("append").parquet(f"{path.rstrip('/')}/{COMMITS}")
     return rows
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Make ``df`` the current version of the table at ``path``; returns the rows written."""
+    return replace_tables({path: df}, fmt)[path]

@@ -28,11 +28,9 @@ def keyed_outcomes(outcomes: DataFrame) -> DataFrame:
     return outcomes.withColumn(KEY, outcome_key(outcomes))
 
 
-def outcome_items(outcomes: DataFrame) -> DataFrame:
-    """Every listed item of every row: (outcome_key, activity_id), repeats kept."""
-    items = keyed_outcomes(outcomes).select(
-        KEY, F.explode(F.split(F.col("assesses"), ",")).alias("item")
-    )
+def outcome_items(outcomes: DataFrame, listed_in: str = "assesses") -> DataFrame:
+    """Every item that a row lists in a column: (outcome_key, activity_id), repeats kept."""
+    items = keyed_outcomes(outcomes).select(KEY, F.explode(F.split(F.col(listed_in), ",")).alias("item"))
     return items.select(KEY, strip_space(F.col("item")).alias("activity_id")).where(
         F.col("activity_id") != ""
     )
@@ -161,6 +159,10 @@ outcome_items AS (
     FROM (SELECT outcome_key, unnest(string_split(assesses, ',')) AS item FROM keyed_outcomes))
   WHERE activity_id <> ''),
 outcome_pairs AS (SELECT DISTINCT outcome_key, activity_id FROM outcome_items),
+promoted_pairs AS (
+  SELECT DISTINCT outcome_key, regexp_replace(item, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g') AS activity_id
+  FROM (SELECT outcome_key, unnest(string_split(promotes, ',')) AS item FROM keyed_outcomes)
+  WHERE regexp_replace(item, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g') <> ''),
 outcome_edges AS (
   SELECT DISTINCT outcome_key, parent FROM keyed_outcomes
   WHERE parent IS NOT NULL AND parent <> '' AND parent <> '-')

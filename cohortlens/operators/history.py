@@ -11,12 +11,12 @@ plain aggregate with partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import micros_between
 from cohortlens.operators.cohort import METHOD, consistent_learners
-from cohortlens.operators.ordering import neighbour_value
+from cohortlens.operators.ordering import neighbour_value, time_chunk
 
 CHANGED_FIELDS = ["recommendation_method", "selected", "launch_count"]
 
@@ -86,8 +86,8 @@ def learner_upsert(learners: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.where(keep).select(*cols)
 
 
-def _versions(learners: DataFrame, updates: DataFrame) -> DataFrame:
-    """Versions with their sort position among the learner's events."""
+def _events(learners: DataFrame, updates: DataFrame) -> DataFrame:
+    """What starts or ends a version of a learner: (_id, at, order, is_delete, fields)."""
     base = consistent_learners(learners).select(
         "_id",
         F.col("created_at").alias("at"),
@@ -102,7 +102,12 @@ def _versions(learners: DataFrame, updates: DataFrame) -> DataFrame:
         "is_delete",
         *CHANGED_FIELDS,
     )
-    events = base.unionByName(changes)
+    return base.unionByName(changes)
+
+
+def _versions(learners: DataFrame, updates: DataFrame) -> DataFrame:
+    """Versions with their sort position among the learner's events."""
+    events = _events(learners, updates)
     # The next event's time, found in two levels so that a learner with a very
     # long history is not ordered in one task (see ``ordering``).
     with_next = neighbour_value(events, ["_id"], "at", ["order"], F.col("at"), "valid_to")
@@ -143,6 +148,45 @@ def method_switches(learners: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def method_at_event_time(
+    logs: DataFrame, learners: DataFrame, updates: DataFrame, chunk_hours: int = 24
+) -> DataFrame:
+    """Every log row with the method its learner had when the event happened.
+
+    The version in force at ``ts`` gives ``recommendation_method`` and
+    ``valid_from``; both are NULL for unknown learners, rows without a learner
+    or a time, and times before the first version or after a delete.
+
+    Log rows and version starts are put in time order inside each (learner,
+    chunk of ``chunk_hours``), and each chunk inherits the last version of the
+    chunks before it, so a very active learner is spread over many tasks.  Rows
+    without a learner or a time belong to no version and are dealt out by a hash.
+    """
+    starts = _events(learners, updates).select(
+        F.col("_id").alias("learner_id"),
+        F.col("at").alias("ts"),
+        "order",
+        F.struct(F.col("at").alias("valid_from"), METHOD, "is_delete").alias("state"),
+    )
+    rows = logs.select("event_id", "learner_id", "activity_id", "ts", F.lit(2).alias("order"))
+    apart = F.col("learner_id").isNull() | F.col("ts").isNull()
+    chunk = F.when(apart, -1 - F.pmod(F.xxhash64("event_id"), F.lit(4096))).otherwise(time_chunk("ts", chunk_hours))
+    both = rows.unionByName(starts, allowMissingColumns=True).withColumn("chunk", chunk)
+
+    last_start = F.max_by("state", F.when(F.col("state").isNotNull(), F.struct("ts", "order")))
+    earlier = Window.partitionBy("learner_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = both.where(~apart).groupBy("learner_id", "chunk").agg(last_start.alias("last"))
+    inherited = chunks.select("learner_id", "chunk", F.last("last", ignorenulls=True).over(earlier).alias("inherited"))
+
+    so_far = Window.partitionBy("learner_id", "chunk").orderBy("ts", "order").rowsBetween(Window.unboundedPreceding, 0)
+    placed = both.withColumn("state", F.last("state", ignorenulls=True).over(so_far)).where("order = 2")
+    placed = placed.join(inherited, ["learner_id", "chunk"], "left")
+    state = F.coalesce("state", "inherited")
+    in_force = F.when(~state["is_delete"], state)
+    return placed.select(
+        "event_id", "learner_id", "activity_id", "ts", in_force[METHOD].alias(METHOD), in_force["valid_from"].alias("valid_from")
+    )
+
 
 def method_exposure_days(learners: DataFrame, updates: DataFrame) -> DataFrame:
     """Days learners spent under each method, from the versioned history.
@@ -241,3 +285,10 @@ SELECT recommendation_method, count(DISTINCT _id) AS n_learners, count(*) AS n_v
          / count(DISTINCT _id) AS mean_days
 FROM versions, latest GROUP BY 1
 """
+
+METHOD_AT_EVENT_TIME_SQL = f"""
+WITH {CHANGES_CTE}
+SELECT l.event_id, l.learner_id, l.activity_id, l.ts, v.recommendation_method, v.event_at AS valid_from
+FROM activity_logs l LEFT JOIN versions v
+  ON v._id = l.learner_id AND v.event_at <= l.ts AND (v.valid_to > l.ts OR v.valid_to IS NULL)
+"""

@@ -18,7 +18,8 @@ from cohortlens.functions.text import micros_between
 DEFAULT_CHUNK_HOURS = 24 * 7
 
 
-def _chunk(ts: str, chunk_hours: int) -> Column:
+def time_chunk(ts: str, chunk_hours: int) -> Column:
+    """Number of the chunk of ``chunk_hours`` that a time lies in."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.floor(micros_between(epoch, F.col(ts)) / F.lit(chunk_hours * 3_600_000_000))
 
@@ -43,7 +44,7 @@ def neighbour_value(
     step = F.lead if following else F.lag
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     rows = (
-        df.withColumn("_chunk", _chunk(ts, chunk_hours))
+        df.withColumn("_chunk", time_chunk(ts, chunk_hours))
         .withColumn("_value", value)
         .withColumn("_near", step(F.struct(F.col("_value").alias("v"))).over(in_chunk))
     )

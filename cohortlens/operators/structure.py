@@ -8,10 +8,11 @@ are parsed once per row on the executors and navigated with typed paths.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.json_values import json_kind, parsed_json
+from cohortlens.operators.curriculum import OUTCOME_CTE, outcome_items
 
 
 def _parsed(app_structure: DataFrame) -> DataFrame:
@@ -22,6 +23,22 @@ def _parsed(app_structure: DataFrame) -> DataFrame:
     )
 
 
+def read_structure_files(spark: SparkSession, path: str) -> DataFrame:
+    """App structure documents from files, one document per file: (doc_id, version, document).
+
+    In folders named ``doc_id=<id>/version=<number>`` those names count;
+    otherwise a document is named by its file and has version 1.
+    """
+    files = spark.read.option("wholetext", "true").text(path)
+    names = {"doc_id": F.col("_metadata.file_name"), "version": F.lit(1)}
+    named = {name: F.col(name) if name in files.columns else other for name, other in names.items()}
+    return files.select(
+        named["doc_id"].cast("string").alias("doc_id"),
+        named["version"].cast("int").alias("version"),
+        F.col("value").alias("document"),
+    )
+
+
 def structure_documents(app_structure: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split documents into (structure rows, rejected documents).
 
@@ -78,6 +95,30 @@ def activity_catalog(app_structure: DataFrame) -> DataFrame:
     )
 
 
+
+def activity_reconciliation(outcomes: DataFrame, app_structure: DataFrame, logs: DataFrame) -> DataFrame:
+    """Where each activity id is known: curriculum, published app, logs.
+
+    One row per id found anywhere, compared as exact text: whether an outcome
+    lists it as assessing or promoting, whether a current module publishes it,
+    and its log rows.  An id that one side lacks is a typing error in the
+    curriculum, an unpublished quiz, or a lesson that nobody opens.
+    """
+    def found(ids: DataFrame, **where: Column) -> DataFrame:
+        known = {"assessed": F.lit(False), "promoted": F.lit(False), "published": F.lit(False), "n_rows": F.lit(0)}
+        return ids.select("activity_id", *[value.alias(name) for name, value in (known | where).items()])
+
+    logged = logs.groupBy("activity_id").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        found(outcome_items(outcomes, "assesses"), assessed=F.lit(True))
+        .unionByName(found(outcome_items(outcomes, "promotes"), promoted=F.lit(True)))
+        .unionByName(found(activity_catalog(app_structure), published=F.lit(True)))
+        .unionByName(found(logged, n_rows=F.col("n")))
+        .where(F.col("activity_id").isNotNull())
+        .groupBy("activity_id")
+        .agg(*[F.max(c).alias(c) for c in ("assessed", "promoted", "published")], F.sum("n_rows").alias("n_rows"))
+    )
+
 # DuckDB SQL over the stored tables, used by the tests as an independent check.
 # Elements are JSON text; compare them as JSON values.
 STRUCTURE_DOCUMENTS_SQL = """
@@ -115,3 +156,15 @@ SELECT doc_id, module_id, lesson_id, json_extract_string(activity, '$.activity_i
        json_extract_string(activity, '$.type') AS type, hidden
 FROM activities
 """
+
+ACTIVITY_RECONCILIATION_SQL = f"""
+WITH {OUTCOME_CTE}, catalog AS ({ACTIVITY_CATALOG_SQL}),
+places AS (
+  SELECT activity_id, 'assessed' AS place FROM outcome_pairs
+  UNION ALL SELECT activity_id, 'promoted' FROM promoted_pairs
+  UNION ALL SELECT activity_id, 'published' FROM catalog
+  UNION ALL SELECT activity_id, 'logged' FROM activity_logs)
+SELECT activity_id, bool_or(place = 'assessed') AS assessed, bool_or(place = 'promoted') AS promoted,
+       bool_or(place = 'published') AS published, count(*) FILTER (WHERE place = 'logged') AS n_rows
+FROM places WHERE activity_id IS NOT NULL GROUP BY 1
+"""

@@ -15,6 +15,7 @@ from cohortlens.operators import (
     history,
     logs,
     metrics,
+    progress,
     scores,
     series,
     stats,
@@ -79,6 +80,10 @@ CHECKED = {
     "learner_history": (api.learner_history, history.LEARNER_HISTORY_SQL),
     "method_switches": (api.method_switches, history.METHOD_SWITCHES_SQL),
     "method_exposure_days": (api.method_exposure_days, history.METHOD_EXPOSURE_DAYS_SQL),
+    "method_at_event_time": (api.method_at_event_time, history.METHOD_AT_EVENT_TIME_SQL),
+    "mastery_trajectory": (api.mastery_trajectory, progress.MASTERY_TRAJECTORY_SQL),
+    "lesson_effect": (api.lesson_effect, progress.LESSON_EFFECT_SQL),
+    "activity_reconciliation": (api.activity_reconciliation, structure.ACTIVITY_RECONCILIATION_SQL),
     "latest_structure_versions": (api.latest_structure_versions, structure.LATEST_STRUCTURE_VERSIONS_SQL),
     "activity_catalog": (api.activity_catalog, structure.ACTIVITY_CATALOG_SQL),
 }
