@@ -26,7 +26,7 @@ from cohortlens.operators import structure as _structure
 from cohortlens.jobs import anonymise as _anonymise
 from cohortlens.jobs import ingest as _ingest
 from cohortlens.jobs import snapshots as _snapshots
-from cohortlens.jobs.storage import read_current, replace_table, staged, table_location
+from cohortlens.jobs.storage import read_current, replace_table, replace_tables, table_location
 from cohortlens.plans import report as _report
 from cohortlens.sources.tables import Tables, read_table, table_path
 from cohortlens.streaming import logs as _streaming
@@ -383,9 +383,9 @@ def method_at_event_time(spark: SparkSession, folder: str) -> DataFrame:
 def structure_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write app structure rows, one per object or list element, and the documents rejected."""
     accepted, rejected = _structure.structure_documents(Tables(spark, folder).app_structure)
-    replace_table(rejected, table_location(spark, "structure_rejected"))
-    replace_table(accepted, table_location(spark, "structure"))
-    return read_current(spark, table_location(spark, "structure"))
+    structure = table_location(spark, "structure")
+    replace_tables({table_location(spark, "structure_rejected"): rejected, structure: accepted})
+    return read_current(spark, structure)
 
 
 def latest_structure_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -455,10 +455,9 @@ def log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write quarantined rows (with reasons) and passing rows; return the quarantine."""
     t = Tables(spark, folder)
     quarantined, passing = _logs.log_quarantine(t.logs, t.learners)
-    quarantined, passing = staged(quarantined), staged(passing)
-    replace_table(quarantined, table_location(spark, "logs_quarantine"))
-    replace_table(passing, table_location(spark, "clean_logs"))
-    return read_current(spark, table_location(spark, "logs_quarantine"))
+    quarantine = table_location(spark, "logs_quarantine")
+    replace_tables({quarantine: quarantined, table_location(spark, "clean_logs"): passing})
+    return read_current(spark, quarantine)
 
 
 # Streaming --------------------------------------------------------------

@@ -14,7 +14,8 @@ from cohortlens.functions.json_values import json_kind, json_text, sql_kind
 from cohortlens.functions.text import micros_between, utc_day
 from cohortlens.operators.cohort import COHORT_CTE, METHOD, with_method
 from cohortlens.operators.curriculum import KEY, outcome_activities, outcome_keys, parent_edges
-from cohortlens.operators.logs import CLICK, LAUNCH, log_dedup, top_ranked, value_column
+from cohortlens.operators.logs import CLICK, HOUR_MICROS, LAUNCH, log_dedup, top_ranked, value_column
+from cohortlens.operators.ordering import time_chunk
 from cohortlens.operators.scores import (
     BEST_SCORES_CTE,
     MASTERY_CTE,
@@ -176,69 +177,35 @@ def top_clicked_items(cohort: DataFrame, logs: DataFrame, k: int = 10) -> DataFr
     return ranked.select(METHOD, "item", "n_clicks", F.col("rank").cast("int"))
 
 
-def click_to_attempt_conversion(
-    cohort: DataFrame, logs: DataFrame, hours: int = 24, chunk_hours: int = 1
-) -> DataFrame:
+def click_to_attempt_conversion(cohort: DataFrame, logs: DataFrame, hours: int = 24) -> DataFrame:
     """Share of clicks followed within ``hours`` by the same learner's activity on the item.
 
-    A forward as-of lookup done in two levels, so that no task holds all the
-    rows of one (learner, item):
-
-    1. Clicks and candidate attempts are cut into chunks of ``chunk_hours``.
-       Inside each (learner, item, chunk), rows ordered by descending ts with a
-       running minimum give each click the earliest attempt at or after it in
-       its own chunk (attempts sort before clicks at equal ts).
-    2. Per (learner, item), one row per chunk carries the chunk's earliest
-       attempt; a running minimum over the chunks in descending order gives
-       the earliest attempt in any later chunk.
-
-    A click's next attempt is the earlier of the two.  No click-attempt pairs
-    are formed.
+    The logs are reduced to the first and last time per (learner, item, hour).
+    That is enough for an exact answer: an hour between the click's own and the
+    last one lies wholly inside the time allowed, the click's own hour counts if
+    its last time is not before the click, and the last hour if its first time is
+    early enough.  Each click looks up those hours only, so neither a busy
+    learner nor a popular item gathers in one task.
     """
     timed = logs.where(F.col("learner_id").isNotNull() & F.col("ts").isNotNull())
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    chunk = F.floor(micros_between(epoch, F.col("ts")) / F.lit(chunk_hours * 3_600_000_000))
-    clicks = (
-        log_dedup(
-            timed.select("event_id", "learner_id", "ts", clicked_item(timed).alias("item"))
-            .where(F.col("item").isNotNull())
-        )
-        .join(members(cohort), "learner_id")
-        .withColumn("chunk", chunk)
+    hour = time_chunk("ts", 1)
+    attempts = timed.groupBy("learner_id", F.col("activity_id").alias("item"), hour.alias("hour")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last")
     )
-    keys = clicks.select("learner_id", "item").distinct()
-    attempts = (
-        timed.select("learner_id", F.col("activity_id").alias("item"), "ts")
-        .join(keys, ["learner_id", "item"], "left_semi")
-        .groupBy("learner_id", "item", "ts")
-        .agg(F.lit(True).alias("seen"))
-        .withColumn("chunk", chunk)
+    clicks = log_dedup(
+        timed.select("event_id", "learner_id", "ts", clicked_item(timed).alias("item")).where(F.col("item").isNotNull())
     )
-    pair = ["learner_id", "item"]
-    events = clicks.select(*pair, "chunk", "ts", METHOD, F.lit(1).alias("is_click")).unionByName(
-        attempts.select(*pair, "chunk", "ts", F.lit(None).cast("string").alias(METHOD), F.lit(0).alias("is_click"))
-    )
-    in_chunk = (
-        Window.partitionBy(*pair, "chunk")
-        .orderBy(F.col("ts").desc(), F.col("is_click").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    looked_up = events.withColumn(
-        "next_in_chunk", F.min(F.when(F.col("is_click") == 0, F.col("ts"))).over(in_chunk)
-    ).where(F.col("is_click") == 1)
-    chunk_rows = events.groupBy(*pair, "chunk").agg(
-        F.min(F.when(F.col("is_click") == 0, F.col("ts"))).alias("first_attempt")
-    )
-    later = Window.partitionBy(*pair).orderBy(F.col("chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    chunk_rows = chunk_rows.withColumn("next_later", F.min("first_attempt").over(later)).select(
-        *pair, "chunk", "next_later"
-    )
-    joined = looked_up.join(chunk_rows, [*pair, "chunk"])
-    nxt = F.least(F.col("next_in_chunk"), F.col("next_later"))
-    converted = nxt.isNotNull() & (micros_between(F.col("ts"), nxt) <= hours * 3_600_000_000)
+    followed = (F.col("last") >= F.col("ts")) & (micros_between(F.col("ts"), F.col("first")) <= hours * HOUR_MICROS)
     return (
-        joined.groupBy(METHOD)
-        .agg(F.count(F.lit(1)).alias("n_clicks"), F.count_if(converted).alias("n_converted"))
+        clicks.withColumn("hour", F.explode(F.sequence(hour, hour + hours)))
+        .join(attempts, ["learner_id", "item", "hour"], "left")
+        .groupBy("learner_id", "event_id")
+        .agg(F.max(F.coalesce(followed, F.lit(False))).alias("converted"))
+        .groupBy("learner_id")
+        .agg(F.count(F.lit(1)).alias("clicks"), F.count_if("converted").alias("converted"))
+        .join(members(cohort), "learner_id")
+        .groupBy(METHOD)
+        .agg(F.sum("clicks").alias("n_clicks"), F.sum("converted").alias("n_converted"))
         .withColumn("rate", F.col("n_converted") / F.col("n_clicks"))
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.json_values import json_kind, json_score, json_text, sql_kind, sql_score
 from cohortlens.functions.text import micros_between, utc_day
+from cohortlens.jobs.storage import staged
 from cohortlens.operators.joins import salted_join
 
 LAUNCH = "launch"
@@ -156,13 +157,10 @@ def top_ranked(counts: DataFrame, value: str, k: int, partition: list[str] | Non
 
 def top_active_learners(logs: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` learner ids with the most log rows (ties kept) and their share of all rows."""
-    counts = (
-        logs.where(F.col("learner_id").isNotNull())
-        .groupBy("learner_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-    total = logs.agg(F.count(F.lit(1))).scalar()
-    ranked = top_ranked(counts, "n_rows", k)
+    # Total, ranks and rows all come from these counts, so the logs are read once.
+    counts = staged(logs.groupBy("learner_id").agg(F.count(F.lit(1)).alias("n_rows")))
+    total = counts.agg(F.sum("n_rows")).scalar()
+    ranked = top_ranked(counts.where(F.col("learner_id").isNotNull()), "n_rows", k)
     return ranked.select(
         "learner_id", "n_rows", F.col("rank").cast("int").alias("rank"),
         (F.col("n_rows") / total).alias("share"),
@@ -245,8 +243,9 @@ def log_quarantine(logs: DataFrame, learners: DataFrame) -> tuple[DataFrame, Dat
     Each row gets the first reason that applies: null_learner, unknown_learner,
     null_activity, invalid_json, or duplicate_event for all but one of k
     identical copies.  Passing rows are the first copy of events with no reason.
+    The checked rows are staged once for both results.
     """
-    checked = quarantine_reasons(logs, learners)
+    checked = staged(quarantine_reasons(logs, learners))
     repeats = F.when(F.col("reason").isNotNull(), F.col("copies")).otherwise(F.col("copies") - 1)
     reason = F.coalesce(F.col("reason"), F.lit("duplicate_event"))
     quarantined = checked.select(

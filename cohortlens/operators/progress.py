@@ -126,7 +126,7 @@ passed AS (SELECT DISTINCT recommendation_method, learner_id, outcome_key, week
 SELECT w.recommendation_method, w.week, w.n_learners,
        count(DISTINCT (p.learner_id, p.outcome_key)) FILTER (WHERE p.learner_id IS NOT NULL) / w.n_learners AS mean_mastered
 FROM weeks w LEFT JOIN passed p ON p.recommendation_method = w.recommendation_method AND p.week <= w.week
-GROUP BY ALL
+GROUP BY w.recommendation_method, w.week, w.n_learners
 """
 
 LESSON_EFFECT_SQL = f"""

@@ -16,14 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.jobs.storage import staged
-from cohortlens.operators.activity import members
 from cohortlens.operators.cohort import METHOD
 from cohortlens.operators.scores import BEST_SCORES_CTE, best_scores
 
-# Largest item-factor table shipped to every task when scoring recommendations.
-ITEM_FACTOR_LIMIT = 200_000
-# Target number of positive (learner, activity) rows per co-occurrence block.
+# Positive (learner, activity) rows and activities per co-occurrence matrix, about.
 BLOCK_ROWS = 50_000
+TILE_ACTIVITIES = 256
 
 
 def dense_ids(df: DataFrame, col: str, id_col: str, buckets: int | None = None) -> DataFrame:
@@ -72,101 +70,108 @@ def fit_cf_model(logs: DataFrame, rank: int = 10, max_iter: int = 10, reg: float
     return CFModel(model, users, items, ratings)
 
 
-def item_factor_table(cf: CFModel):
-    """(item numbers, activity ids, factor matrix) of every activity, after a size check."""
-    n_items = cf.model.itemFactors.count()
-    if n_items > ITEM_FACTOR_LIMIT:
-        raise ValueError(f"{n_items} activities exceed the item-factor broadcast limit")
-    factors = cf.model.itemFactors
-    rows = factors.join(cf.items, cf.items["item"] == factors["id"]).select(
-        "item", "activity_id", "features"
-    ).collect()
-    ids = np.array([r["item"] for r in rows], dtype=np.int64)
-    names = np.array([r["activity_id"] for r in rows], dtype=object)
-    matrix = np.array([r["features"] for r in rows], dtype=np.float64).reshape(len(rows), cf.model.rank)
-    return ids, names, matrix
+def popular_activities(ratings: DataFrame, k: int) -> DataFrame:
+    """The ``k`` activities that most learners have a score on, with their mean best score."""
+    return (
+        ratings.groupBy("activity_id")
+        .agg(F.count(F.lit(1)).alias("learners"), F.avg("best_score").alias("predicted_score"))
+        .orderBy(F.desc("learners"), "activity_id")
+        .limit(k)
+    )
 
 
 def cf_recommendations(cohort: DataFrame, logs: DataFrame, k: int = 10, cf: CFModel | None = None) -> DataFrame:
-    """Recommend ``k`` unattempted activities per cohort learner from an ALS model.
+    """Recommend ``k`` unattempted activities to every cohort learner, or all that they have left.
 
-    Every learner with a best score trains the model; cohort learners with a
-    method and a score get recommendations (learners without any score have no
-    factors).  Scoring multiplies each partition of user factors with the item
-    factors (a broadcast whose size is checked first) and keeps the ``k`` best
-    activities the learner has no score on.
+    The ALS model ranks the activities for learners with a best score.  A learner
+    with n scores needs the n + ``k`` best to have ``k`` left, so learners are
+    scored in groups by the power of two above their number of scores.  Learners
+    without any score have no factors; they get the most popular activities,
+    with the mean best score as the prediction.
     """
-    spark = logs.sparkSession
     cf = cf or fit_cf_model(logs)
-    shared = spark.sparkContext.broadcast(item_factor_table(cf))
-    attempted = cf.ratings.groupBy("user").agg(F.collect_set("item").alias("attempted"))
-    targets = (
-        cf.model.userFactors.withColumnRenamed("id", "user")
-        .join(cf.users, "user")
-        .join(members(cohort), "learner_id")
-        .join(attempted, "user")
-        .select("learner_id", METHOD, "features", "attempted")
+    learners = cohort.select(F.col("_id").alias("learner_id"), METHOD)
+    scored = staged(
+        cf.ratings.groupBy("learner_id", "user")
+        .agg(F.collect_set("item").alias("attempted"))
+        .join(learners, "learner_id")
+        .withColumn("ask", F.pow(F.lit(2), F.ceil(F.log2(F.size("attempted")))).cast("int"))
+    )
+    place = F.struct((-F.col("learners")).alias("order"), "activity_id", "predicted_score")
+    popular = popular_activities(cf.ratings, k).agg(F.sort_array(F.collect_list(place))).scalar()  # k entries
+    found = (
+        learners.join(scored.select("learner_id"), "learner_id", "left_anti")
+        .select("learner_id", METHOD, F.posexplode(popular).alias("place", "best"))
+        .select("learner_id", METHOD, (F.col("place") + 1).alias("rank"), "best.activity_id", "best.predicted_score")
     )
+    for (ask,) in scored.select("ask").distinct().orderBy("ask").collect():  # powers of two
+        group = scored.where(F.col("ask") == ask)
+        best = cf.model.recommendForUserSubset(group, k + ask).join(group, "user")
+        left = F.filter("recommendations", lambda r: ~F.array_contains("attempted", r["item"]))
+        ranked = best.select("learner_id", METHOD, F.posexplode(F.slice(left, 1, k)).alias("place", "best"))
+        found = found.unionByName(
+            ranked.join(cf.items, F.col("best.item") == cf.items["item"]).select(
+                "learner_id",
+                METHOD,
+                (F.col("place") + 1).alias("rank"),
+                "activity_id",
+                F.col("best.rating").cast("double").alias("predicted_score"),
+            )
+        )
+    return found
+
 
-    def top_k(batches):
-        ids, names, matrix = shared.value
-        position = {int(i): p for p, i in enumerate(ids)}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            user_matrix = np.vstack(pdf["features"].to_numpy()).astype(np.float64)
-            scores = user_matrix @ matrix.T
-            for row, done in enumerate(pdf["attempted"]):
-                cols = [position[int(i)] for i in done if int(i) in position]
-                scores[row, cols] = -np.inf
-            take = min(k, scores.shape[1])
-            best_cols = np.argsort(-scores, axis=1, kind="stable")[:, :take]
-            out = []
-            for row in range(len(pdf)):
-                for r, c in enumerate(best_cols[row]):
-                    if np.isfinite(scores[row, c]):
-                        out.append((pdf["learner_id"].iat[row], pdf[METHOD].iat[row], r + 1, names[c], float(scores[row, c])))
-            yield pd.DataFrame(out, columns=["learner_id", METHOD, "rank", "activity_id", "predicted_score"])
-
-    schema = f"learner_id string, {METHOD} string, rank int, activity_id string, predicted_score double"
-    return targets.mapInPandas(top_k, schema)
-
-
-def activity_similarity(logs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def activity_similarity(
+    logs: DataFrame, block_rows: int = BLOCK_ROWS, tile_activities: int = TILE_ACTIVITIES
+) -> DataFrame:
     """Cosine similarity of activities over learners whose best score on both is above 0.
 
-    Learners are split into blocks of about ``block_rows`` positive rows; each
-    block's co-occurrence matrix is a small dense product computed in one task,
-    and blocks are summed per activity pair.  No row is emitted per pair of
-    one learner's activities.
+    Learners are split into blocks of about ``block_rows`` positive rows and
+    activities into tiles of about ``tile_activities``.  Each block and pair of
+    tiles is one small dense product in one task, whose size does not grow with
+    the data, and the products are summed per activity pair.  No row is emitted
+    per pair of one learner's activities.
     """
 
     def cooccurrence(pdf: pd.DataFrame) -> pd.DataFrame:
         # Defined here so that it is shipped to the Python workers by value.
-        learners, lidx = np.unique(pdf["learner_id"].to_numpy(), return_inverse=True)
-        acts, aidx = np.unique(pdf["activity_id"].to_numpy(), return_inverse=True)
-        matrix = np.zeros((len(learners), len(acts)), dtype=np.float32)
-        matrix[lidx, aidx] = 1.0
-        counts = matrix.T @ matrix
-        a, b = np.nonzero(np.triu(counts, k=1))
+        learners, learner = np.unique(pdf["learner_id"].to_numpy(), return_inverse=True)
+        sides = []
+        for tile in (pdf["low"].iat[0], pdf["high"].iat[0]):
+            inside = (pdf["tile"] == tile).to_numpy()
+            names, activity = np.unique(pdf["activity_id"].to_numpy()[inside], return_inverse=True)
+            matrix = np.zeros((len(learners), len(names)), dtype=np.float32)
+            matrix[learner[inside], activity] = 1.0
+            sides.append((names, matrix))
+        (rows, left), (columns, right) = sides
+        counts = left.T @ right
+        a, b = np.nonzero(counts)
+        first, second, n = rows[a], columns[b], counts[a, b].astype(np.int64)
+        if pdf["low"].iat[0] == pdf["high"].iat[0]:  # both orders of each pair are there
+            once = first < second
+            first, second, n = first[once], second[once], n[once]
+        swap = first > second
         return pd.DataFrame(
-            {"activity_a": acts[a], "activity_b": acts[b], "n": counts[a, b].astype(np.int64)}
+            {"activity_a": np.where(swap, second, first), "activity_b": np.where(swap, first, second), "n": n}
         )
 
-    positive = best_scores(logs).where(F.col("best_score") > 0).select("learner_id", "activity_id")
-    n_rows = positive.count()
-    blocks = max(1, -(-n_rows // block_rows))
-    blocked = positive.withColumn("block", F.pmod(F.xxhash64("learner_id"), F.lit(blocks)))
+    positive = staged(best_scores(logs).where(F.col("best_score") > 0).select("learner_id", "activity_id"))
+    sizes = positive.groupBy("activity_id").agg(F.count(F.lit(1)).alias("n_learners"))
+    blocks = max(1, -(-positive.count() // block_rows))
+    tiles = max(1, -(-sizes.count() // tile_activities))
+    tiled = (
+        positive.withColumn("block", F.pmod(F.xxhash64("learner_id"), F.lit(blocks)))
+        .withColumn("tile", F.pmod(F.xxhash64("activity_id"), F.lit(tiles)).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        .withColumn("low", F.least("tile", "other"))
+        .withColumn("high", F.greatest("tile", "other"))
+    )
     pairs = (
-        blocked.groupBy("block")
-        .applyInPandas(
-            lambda pdf: cooccurrence(pdf[["learner_id", "activity_id"]]),
-            "activity_a string, activity_b string, n long",
-        )
+        tiled.groupBy("block", "low", "high")
+        .applyInPandas(cooccurrence, "activity_a string, activity_b string, n long")
         .groupBy("activity_a", "activity_b")
         .agg(F.sum("n").alias("n_common"))
     )
-    sizes = positive.groupBy("activity_id").agg(F.count(F.lit(1)).alias("n_learners"))
     size_a = sizes.select(F.col("activity_id").alias("activity_a"), F.col("n_learners").alias("n_a"))
     size_b = sizes.select(F.col("activity_id").alias("activity_b"), F.col("n_learners").alias("n_b"))
     return (

@@ -24,17 +24,18 @@ def _parsed(app_structure: DataFrame) -> DataFrame:
 
 
 def read_structure_files(spark: SparkSession, path: str) -> DataFrame:
-    """App structure documents from files, one document per file: (doc_id, version, document).
+    """App structure documents from files, one document per file, published when the file was written.
 
     In folders named ``doc_id=<id>/version=<number>`` those names count;
     otherwise a document is named by its file and has version 1.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     names = {"doc_id": F.col("_metadata.file_name"), "version": F.lit(1)}
     named = {name: F.col(name) if name in files.columns else other for name, other in names.items()}
     return files.select(
         named["doc_id"].cast("string").alias("doc_id"),
         named["version"].cast("int").alias("version"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("published_at"),
         F.col("value").alias("document"),
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.operators.activity import click_to_attempt_conversion
 from cohortlens.operators.logs import LEARNER_SESSIONS_SQL, learner_sessions
 from cohortlens.sources.tables import Tables
 
@@ -34,15 +35,25 @@ def test_gap_of_exactly_thirty_minutes_stays_in_session(spark):
     assert [(r[0], r[3]) for r in got] == [("a", 2), ("a", 1)]
 
 
-@pytest.mark.parametrize("chunk_hours", [1, 24, 1000])
-def test_click_conversion_does_not_depend_on_chunks(spark, chunk_hours):
-    from cohortlens.operators.activity import CLICK_TO_ATTEMPT_CONVERSION_SQL, click_to_attempt_conversion
-    from cohortlens.operators.cohort import clean_cohort
-
-    path = folder("sf0.01")
-    t = Tables(spark, path)
-    result = click_to_attempt_conversion(clean_cohort(t.learners), t.logs, chunk_hours=chunk_hours)
-    assert_same_rows(result, CLICK_TO_ATTEMPT_CONVERSION_SQL, path)
+def test_clicks_convert_up_to_exactly_a_day_later(spark):
+    # Made-up events: each learner clicks item "x" once at 10:30, and opens it (or not) at one other time.
+    opened = {
+        "a": "2026-01-01 10:30:00",
+        "b": "2026-01-02 10:30:00",
+        "c": "2026-01-02 10:30:00.000001",
+        "d": "2026-01-01 10:29:59",
+        "e": "2026-01-01 23:00:00",
+        "f": None,
+    }
+    clicks = [(i, name, "recommended_item_selected", '"x"', "2026-01-01 10:30:00") for i, name in enumerate(opened)]
+    attempts = [(10 + i, name, "x", None, ts) for i, (name, ts) in enumerate(opened.items())]
+    logs = spark.createDataFrame(
+        [*clicks, *clicks, *attempts], "event_id long, learner_id string, activity_id string, value string, ts string"
+    ).withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    # The method tells the learners apart.
+    cohort = spark.createDataFrame([(name, name) for name in opened], "_id string, recommendation_method string")
+    found = {r[0]: (r["n_clicks"], r["n_converted"]) for r in click_to_attempt_conversion(cohort, logs).collect()}
+    assert found == {"a": (1, 1), "b": (1, 1), "c": (1, 0), "d": (1, 0), "e": (1, 1), "f": (1, 0)}
 
 
 @pytest.mark.parametrize("chunk_hours", [1, 24 * 7, 24 * 3650])
