@@ -498,7 +498,7 @@ def streaming_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 # Models -----------------------------------------------------------------
 
 def cf_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten unattempted activities per cohort learner from an ALS model of best scores."""
+    """Ten unattempted activities per cohort learner from an ALS model of best scores; popular ones without scores."""
     t = Tables(spark, folder)
     return _recommend.cf_recommendations(_cohort_of(t), t.logs)
 
