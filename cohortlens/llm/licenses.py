@@ -2,7 +2,8 @@
 
 A template is the wording of a licence or of the usual notice of it.  Words in
 ``[square brackets]`` may be absent, ``{n}`` stands for up to n words of any
-kind, such as names and dates; all other words are mandatory, in that order.
+kind, such as names and dates, and ``a|b`` for one word of several; all other
+words are mandatory, in that order.
 Each template is compiled to a small automaton over words.  A text is accepted
 from a place on when the automaton reaches its end there, so the mandatory
 wording matches exactly, whatever the case, punctuation and line breaks.
@@ -22,6 +23,27 @@ from cohortlens.llm.common import map_batches, utf8_of
 #: Short names that state a licence by themselves: phrase and label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+#: Conditions of the Creative Commons licences, by short name: their wording in full.
+CREATIVE_COMMONS = {
+    "by": "attribution",
+    "by nc": "attribution [non] noncommercial|commercial",
+    "by sa": "attribution [share] sharealike|alike",
+    "by nd": "attribution [no] noderivatives|noderivs|derivatives|derivs|derivative [works]",
+    "by nc sa": "attribution [non] noncommercial|commercial [share] sharealike|alike",
+    "by nc nd": "attribution [non] noncommercial|commercial "
+                "[no] noderivatives|noderivs|derivatives|derivs|derivative [works]",
+}
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    """A version or the word "license" must follow the conditions at once, so that none is passed over."""
+    for short, full in CREATIVE_COMMONS.items():
+        for name in (f"cc {short}", f"creative commons {full} [cc {short}]"):
+            notice = f"licensed under [a] [the] {name} [international] [public]"
+            yield f"cc-{short.replace(' ', '-')}", f"{notice} [version] [v] 1|2|3|4 0|5 [{{3}} license]"
+            yield f"cc-{short.replace(' ', '-')}", f"{notice} license [version] [v] [1|2|3|4 0|5]"
+
+
 #: Label and wording of licence texts and notices.
 TEMPLATES = [
     *((label, phrase) for phrase, label in PHRASES.items()),
@@ -38,10 +60,9 @@ TEMPLATES = [
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the "
             "gnu general public license as published by the free software foundation"),
     ("agpl", "gnu affero general public license"),
-    ("cc-by", "licensed under [a] [the] cc by {3} 4 0"),
-    ("cc-by", "licensed under [a] [the] creative commons attribution {4} license"),
+    *_creative_commons(),
     ("cc0", "cc0 1 0 universal"),
-    ("proprietary", "copyright {8} all rights reserved"),
+    ("proprietary", "[copyright {8}] all rights reserved"),
 ]
 
 #: Maps bytes to lower case and everything but letters, digits and non-ASCII characters to a space.
@@ -57,23 +78,22 @@ def words_of(text: bytes) -> list[bytes]:
 class Template:
     """An automaton over words, compiled from a template's markup.
 
-    Its states are places in ``items``: a mandatory word, or a number of words
-    of any kind that may still come.  ``skips`` says where an optional region
+    Its states are places in ``items``: a mandatory word, as the set of words
+    that may stand there, or a number of words of any kind that may still come.  ``skips`` says where an optional region
     that begins at a place ends.
     """
 
     def __init__(self, label: str, wording: str):
         self.label = label
-        self.items: list[bytes | int] = []
+        self.items: list[frozenset[bytes] | int] = []
         self.skips: dict[int, int] = {}
-        for region, gap, word in re.findall(r"\[([^\]]*)\]|\{(\d+)\}|([^\s\[\]{}]+)", wording):
+        for region, part in re.findall(r"\[([^\]]*)\]|([^\s\[\]]+)", wording):
+            start = len(self.items)
+            for gap, word in re.findall(r"\{(\d+)\}|([^\s{}]+)", region or part):
+                self.items.append(int(gap) if gap else frozenset(words_of(word.encode())))
             if region:
-                start = len(self.items)
-                self.items += words_of(region.encode())
                 self.skips[start] = len(self.items)
-            else:
-                self.items += [int(gap)] if gap else words_of(word.encode())
-        self.starts = {self.items[place] for place, _ in self._reach(0) if place < len(self.items)}
+        self.starts = {word for place, _ in self._reach(0) if place < len(self.items) for word in self.items[place]}
 
     def _reach(self, place: int) -> Iterator[tuple[int, int]]:
         """States that hold at ``place`` before any word is read: (place, words of a gap used)."""
@@ -94,10 +114,11 @@ class Template:
             after = set()
             for place, used in states:
                 item = self.items[place] if place < len(self.items) else None
-                if isinstance(item, int) and used < item:
-                    after.add((place, used + 1))
-                    after.update(self._reach(place + 1))
-                elif item == words[at]:
+                if isinstance(item, int):
+                    if used < item:
+                        after.add((place, used + 1))
+                        after.update(self._reach(place + 1))
+                elif item and words[at] in item:
                     after.update(self._reach(place + 1))
             states, at = after, at + 1
         return accepted

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from cohortlens.llm.licenses import Template, find_licenses, words_of
+from cohortlens.llm.licenses import Template, find_licenses, license_matches, words_of
 from cohortlens.llm.personal_data import BASE_KINDS, find_personal_data, personal_spans
 from cohortlens.llm.secret_scan import BASE_RULES, find_secrets, trigram_query
 
@@ -122,3 +122,16 @@ def test_template_regions():
     assert end("copyright all and rights reserved") is None
     assert end("copyright one two three four all rights reserved") is None
     assert end("copyright all rights") is None
+
+
+def test_restricted_licenses_have_labels_of_their_own():
+    labels = lambda text: {label for label, *_ in license_matches(words_of(text.encode()))}
+    assert labels("Licensed under CC BY 4.0.") == {"cc-by"}
+    assert labels("Licensed under CC BY-NC 4.0.") == {"cc-by-nc"}
+    assert labels("Licensed under a CC BY-NC-SA license") == {"cc-by-nc-sa"}
+    full = "Licensed under the Creative Commons Attribution{} 3.0 United States License"
+    assert labels(full.format("")) == {"cc-by"}
+    assert labels(full.format("-ShareAlike")) == {"cc-by-sa"}
+    assert labels(full.format("-NonCommercial-NoDerivs")) == {"cc-by-nc-nd"}
+    assert labels("Licensed under a Creative Commons Attribution (CC BY) license") == {"cc-by"}
+    assert labels("All rights reserved.") == labels("Copyright 2020 A. Nother. All rights reserved.") == {"proprietary"}
