@@ -46,6 +46,9 @@ SMALL_SHARE = 8
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters that both tokeniser libraries put in the same classes; others depend on Unicode versions.
 BEYOND_LATIN = re.compile(r"[^\x00-\u024f\u2010-\u2027]")
+#: Runs of white space on which the faster library's expression could overflow its stack (it does at a million).
+#: The look-behind lets a search try each run once.
+LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
 
 
 class ByteBpe:
@@ -64,7 +67,7 @@ class ByteBpe:
         self.special = tuple(special)
 
     def ids(self, text: str) -> list[int]:
-        if BEYOND_LATIN.search(text) or any(s in text for s in self.special):
+        if BEYOND_LATIN.search(text) or LONG_SPACE.search(text) or any(s in text for s in self.special):
             return self.full.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 

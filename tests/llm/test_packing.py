@@ -78,6 +78,13 @@ def test_both_tokenisers_agree_on_common_characters():
             assert bpe.fast.encode_ordinary(text) == bpe.full.encode(text, add_special_tokens=False).ids
 
 
+def test_long_white_space_is_tokenised():
+    bpe = ByteBpe(Path(VOCABULARY).read_text(encoding="utf-8"))
+    for space in (" ", "\n", " \t"):
+        text = "a" + space * 1_200_000 + "b"
+        assert bpe.ids(text) == bpe.full.encode(text, add_special_tokens=False).ids
+
+
 def test_leaks_equal_a_search_for_whole_items(spark, documents, no_documents):
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(3000)] + ["the", "of"] * 300
