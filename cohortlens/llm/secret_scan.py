@@ -32,6 +32,16 @@ class Rule:
     least: int = 0
 
 
+#: A private key: its first line, the headers of an encrypted one, and base64 text up to the last line.  Where that
+#: line is missing, the key ends with its long lines and a shorter one.  Line ends may be escaped, as in JSON.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:(?:\s|\\[nr]){0,9}(?:Proc-Type|DEK-Info):\x20?[A-Za-z0-9,-]{1,200}){0,2}"
+    r"(?:[A-Za-z0-9+/=\s\\]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|(?:\s{0,40}[A-Za-z0-9+/=\\]{20,}+)*+"
+    r"(?:\s{0,40}[\r\n]\x20{0,40}[A-Za-z0-9+/]{1,76}={0,2}(?=\s*[\r\n]|\s*$))?)"
+)
+
 BASE_RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
@@ -42,7 +52,7 @@ RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
 )
 
 #: Alternatives that a literal part of an expression may expand to.

@@ -89,6 +89,30 @@ def test_more_secret_kinds_and_queries(documents):
     ]
 
 
+def test_private_keys_are_found_whole(documents):
+    # Made-up keys: random characters between the usual lines.
+    rng = random.Random(11)
+    line = lambda n: "".join(rng.choices("ABCXYZabcxyz0189+/", k=n))
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join([*(line(64) for _ in range(25)), line(30) + "=="])
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C3D\n\n"
+    keys = [
+        f"{first}\n{body}\n{last}",
+        f"{first}\n{headers}{body}\n{last}",
+        f"{first}\n{body}\n{last}".replace("\n", "\\n"),
+        f"{first}\n{body}",
+        f"{first}\n" + "\n".join(line(64) for _ in range(3)) + "\n" + line(11),
+        f"{first}\n{line(200_000)}\n{last}",
+        f"{first}\n" + "\n".join(line(64) for _ in range(20_000)),
+        first,
+    ]
+    docs = documents([f"before {key}{after}" for key in keys for after in ("", "\nand more words.")], odd=False)
+    found = {
+        r["doc_id"]: [s["value"] for s in r["spans"] if s["kind"] == "private_key"] for r in find_secrets(docs).collect()
+    }
+    assert found == {2 * i + j: [key] for i, key in enumerate(keys) for j in range(2)}
+
+
 def test_license_phrases_equal_a_search_for_words(documents, no_documents):
     rng = random.Random(9)
     parts = ["mit", "MIT", "License", "apache", "general", "public", "license.", "licénse", "-", "\n", "the"]
