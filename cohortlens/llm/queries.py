@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import language, personal_data, quality, secret_scan
-from cohortlens.llm.common import span_list, utf8_of
+from cohortlens.llm.common import map_batches, span_list, utf8_of
 from cohortlens.llm.decontamination import benchmark_leaks
 from cohortlens.llm.exact_copies import exact_copies
 from cohortlens.llm.licenses import find_licenses
 from cohortlens.llm.near_copies import near_copies
 from cohortlens.llm.packing import pack_documents
+from cohortlens.llm.repeated_lines import kept_lines, line_bitmaps, with_bitmaps
 from cohortlens.llm.sharding import shard_documents
 from cohortlens.sources.tables import read_table
 
@@ -129,3 +133,25 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the group of near copies it belongs to."""
     return near_copies(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of lines, how many are dropped as shared, and a digest of what stays."""
+    docs = read_table(spark, folder, "documents")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, dropped, digests = [], [], []
+            for text, keep in zip(batch.column("text").to_pylist(), batch.column("keep").to_pylist(), strict=True):
+                kept = kept_lines(text, keep)
+                lines.append(text.count(b"\n") + 1)
+                dropped.append(lines[-1] - len(kept))
+                digests.append(hashlib.sha256(b"\n".join(kept)).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64()), pa.array(digests, pa.string())],
+                names=["doc_id", "n_lines", "n_dropped", "kept_sha256"],
+            )
+
+    rows = with_bitmaps(docs, line_bitmaps(docs))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return map_batches(rows, digest, f"doc_id {id_type}, n_lines bigint, n_dropped bigint, kept_sha256 string")
