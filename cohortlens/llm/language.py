@@ -8,7 +8,6 @@ windows.  The network is trained here, with numpy, on labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +26,11 @@ EPOCHS, BATCH, RATE = 6, 64, 4e-3
 #: Windows that are classified at once.
 WINDOW_BATCH = 512
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; number signs such as ½ and Ⅷ are none."""
+    return any(map(str.isalpha, text))
 
 
 def windows_of(text: str) -> np.ndarray:
@@ -109,7 +112,7 @@ class ByteNetwork:
             held, owners, waiting = [], [], 0
 
         for number, text in enumerate(texts):
-            if self.languages and LETTER.search(text):
+            if self.languages and has_letter(text):
                 windows = windows_of(text)
                 counts[number] = len(windows)
                 held.append(windows)
@@ -135,7 +138,7 @@ def fit_language(
 ) -> ByteNetwork:
     """Fit on about ``sample_documents`` labelled documents of each language that are ``allowed``.
 
-    The sample is chosen by a hash of the id; a few windows, spread evenly over
+    The sample is chosen by a hash of the id and text; a few windows, spread evenly over
     the text, are taken from each document.  Rows without text, language or
     letters are not used.  Without labelled texts every prediction is undetermined.
     """
@@ -145,14 +148,14 @@ def fit_language(
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     share = F.lit(float(1 << 30)) * sample_documents / F.col("n")
     sample = labelled.join(F.broadcast(sizes), "lang").where(  # a row per language
-        F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < share
+        F.pmod(F.xxhash64("_id", "text"), F.lit(1 << 30)) < share
     )
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, langs = [], []
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist(), strict=True):
-                if LETTER.search(text):
+                if has_letter(text):
                     cut = windows_of(text)
                     picked = np.unique(np.linspace(0, len(cut) - 1, SAMPLE_WINDOWS).astype(int))
                     rows += [cut[i].tobytes() for i in picked]

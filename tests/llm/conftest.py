@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-ODD_TEXTS = [None, "", " \n\t", "a", "Ünïcode ßtraße 漢字 🙂", "x" * 50_000, "word " * 6000, "!!! ??? ...", "0 1 2 3"]
+ODD_TEXTS = [None, "", " \n\t", "a", "Ünïcode ßtraße 漢字 🙂", "x" * 50_000, "word " * 6000, "!!! ??? ...", "0 1 2 3", "½ ²", "Ⅷ ①"]
 
 
 @pytest.fixture(scope="session")
