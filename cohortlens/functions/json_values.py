@@ -76,13 +76,15 @@ def parsed_json(text: Column) -> Column:
     """The VARIANT value of a text that is exactly one JSON value, else NULL.
 
     Spark's parser stops after the first value and ignores what follows, so the
-    text is parsed as the first element of a list with a known second element.
+    text is parsed as the first element of a list whose second element is known: a
+    digest of the text, which no text can hold itself.
     Objects that repeat a key are valid JSON; the session is told to accept them.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end-of-value"]')))
-    second = F.try_variant_get(listed, "$[1]", "string") == "end-of-value"
-    return F.when(second & F.try_variant_get(listed, "$[2]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    end = F.sha2(text, 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
+    whole = (F.try_variant_get(listed, "$[1]", "string") == end) & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def json_kind(c: Column | str, trimmed: bool = False) -> Column:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.jobs.ingest import load_counts, learner_document_tables
+from cohortlens.jobs import ingest
+from cohortlens.jobs.ingest import learner_document_tables, load_counts
 from cohortlens.jobs.snapshots import refresh_snapshots
 from cohortlens.jobs.storage import read_current, replace_tables
-from cohortlens.operators.structure import structure_documents
+from cohortlens.operators.structure import read_structure_files, structure_documents
+from cohortlens.sources.json_arrays import is_json_array
 
 
 @dataclass
@@ -53,3 +55,31 @@ def export_to_report(
     refreshed = refresh_snapshots(*loaded.values(), location("cohort_snapshot"), location("report_snapshot"))
     counts = {name: written[location(name)] for name in tables}
     return ExportRun(refreshed.report, load_counts(counts, spark))
+
+
+def import_files(
+    spark: SparkSession,
+    learners: str,
+    logs: str,
+    outcomes: str,
+    app_structure: str,
+    location: Callable[[str], str],
+) -> ExportRun:
+    """``export_to_report`` from the paths of the four export files or folders.
+
+    Learners and logs may be JSON arrays or JSON Lines; ``logs`` may be a
+    pattern, of which the first matching file by sorted path is loaded.  The
+    curriculum is CSV, and each app structure file holds one JSON document.
+    """
+    log_file = ingest.first_matching_file(spark, logs)
+    log_rows = ingest.read_json_export(
+        spark, log_file, ingest.LOGS_SCHEMA, ingest.LOOSE_FIELDS["activity_logs"],
+        raw_values=True, multi_line=is_json_array(spark, log_file),
+    )
+    return export_to_report(
+        ingest.read_documents(spark, learners),
+        log_rows,
+        ingest.read_outcomes_csv(spark, outcomes),
+        read_structure_files(spark, app_structure),
+        location,
+    )

@@ -3,8 +3,7 @@
 Exports:
 
 * learners and activity logs as JSON, either JSON Lines (one document per
-  line, read in parallel) or one JSON array per file (``multi_line=True``; each
-  file is then read by a single task, so prefer JSON Lines for large exports).
+  line) or one JSON array per file (``multi_line=True``); many tasks read either.
   A leading byte-order mark is accepted.  Loosely typed fields (``selected``,
   ``launch_count``, ``value``) are stored as the JSON text of the value: with
   ``raw_values=False`` (the default) the export already carries that text as a
@@ -22,6 +21,7 @@ leaves the old tables as they were.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -33,6 +33,7 @@ from cohortlens.functions.json_values import json_kind, parsed_json
 from cohortlens.jobs.storage import read_current, replace_table, replace_tables, staged
 from cohortlens.operators.cohort import METHOD
 from cohortlens.operators.structure import structure_documents
+from cohortlens.sources.json_arrays import is_json_array, read_json_array
 
 # Declared fields of the exports, as (name, Spark SQL type).
 LEARNERS_SCHEMA = [
@@ -97,12 +98,11 @@ def read_json_export(
         for name, sql_type in schema
     )
     read_schema = StructType([*StructType.fromDDL(declared), *undeclared])
-    df = (
-        spark.read.schema(read_schema)
-        .option("mode", "FAILFAST")
-        .option("multiLine", str(multi_line).lower())
-        .json(path)
-    )
+    if multi_line:
+        parsed = F.from_json("value", read_schema, {"mode": "FAILFAST"}).alias("document")
+        df = read_json_array(spark, path).select(parsed).select("document.*")
+    else:
+        df = spark.read.schema(read_schema).option("mode", "FAILFAST").json(path)
     if raw_values:
         df = df.select(
             *[F.to_json(F.col(c)).alias(c) if c in loose_fields else F.col(c) for c in df.columns]
@@ -110,6 +110,16 @@ def read_json_export(
     return df
 
 
+def _array_schema(spark: SparkSession, path: str) -> StructType:
+    """The fields found in the documents of JSON arrays, with numbers as long or double; mixed types are text."""
+    merged = read_json_array(spark, path).agg(F.schema_of_variant_agg(F.parse_json("value"))).first()[0]
+    names = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING", r"DECIMAL\(\d+,\s*\d+\)": "DOUBLE"}
+    for variant_name, name in names.items():
+        merged = re.sub(rf"(?<=[<\s]){variant_name}(?=[<>,]|$)|^{variant_name}(?=<)", name, merged)
+    found = StructType.fromDDL(f"document {merged}")["document"].dataType
+    return found if isinstance(found, StructType) else StructType()
+
+
 def read_learner_export(
     spark: SparkSession, path: str, raw_values: bool = False, multi_line: bool = False
 ) -> DataFrame:
@@ -118,7 +128,7 @@ def read_learner_export(
     A first pass over the export finds which fields it has; the read fails when
     no learner has a method.
     """
-    found = spark.read.options(mode="FAILFAST", multiLine=str(multi_line).lower()).json(path).schema
+    found = _array_schema(spark, path) if multi_line else spark.read.option("mode", "FAILFAST").json(path).schema
     if METHOD not in found.names:
         raise KeyError(f"the learner export has no '{METHOD}' field")
     declared = {name for name, _ in LEARNERS_SCHEMA}
@@ -149,6 +159,8 @@ def learners_to_load(learners: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Rows to write are the distinct rows of _ids whose rows all agree; the
     quarantine gets every row (copies included) of an _id whose rows differ.
+    Every row without an _id is a learner of its own and gets an id made from a
+    hash of the row and the number of the copy, the same in every run.
     Verbatim copies are collapsed first by a grouping on all columns, whose
     partial aggregation runs before the shuffle, so a row exported many times
     travels as one row with a count.
@@ -157,9 +169,13 @@ def learners_to_load(learners: DataFrame) -> tuple[DataFrame, DataFrame]:
         raise KeyError(f"learners have no '{METHOD}' column")
     cols = learners.columns
     variants = learners.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))
+    fields = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    made = F.concat_ws("-", F.lit("generated"), F.substring(F.sha2(fields, 256), 1, 24), F.col("_copy").cast("string"))
+    nameless = variants.where(F.col("_id").isNull()).withColumn("_copy", copies).withColumn("_id", made).select(*cols)
     per_id = variants.groupBy("_id").agg(F.count(F.lit(1)).alias("_variants"))
     flagged = variants.join(per_id, "_id")
-    good = flagged.where(F.col("_variants") == 1).select(*cols)
+    good = flagged.where(F.col("_variants") == 1).select(*cols).unionByName(nameless)
     bad = flagged.where(F.col("_variants") > 1).select(
         *cols, F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy")
     ).select(*cols)
@@ -236,6 +252,18 @@ def learner_document_tables(documents: DataFrame) -> tuple[DataFrame, DataFrame,
     return good, bad, rejected
 
 
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of a JSON export, as a table (doc_no, document) of JSON texts.
+
+    Takes JSON arrays and JSON Lines.  The numbers only tell documents apart.
+    """
+    if is_json_array(spark, path):
+        texts = read_json_array(spark, path)
+    else:
+        texts = spark.read.text(path).where(F.trim("value") != "")
+    return texts.select(F.monotonically_increasing_id().alias("doc_no"), F.col("value").alias("document"))
+
+
 def ingest_learner_documents(
     documents: DataFrame, table_path: str, quarantine_path: str, rejected_path: str
 ) -> LoadResult:
@@ -260,7 +288,8 @@ def read_outcomes_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Quoted commas, doubled quotes, line breaks inside quotes, CRLF line ends
     and a byte-order mark are handled; white space is kept as is.  A quoted
-    empty field reads as '' and a field missing from a short row as NULL.
+    empty field reads as ''.  An empty field without quotes, which is how CSV
+    writers put NULL, and a field missing from a short row read as NULL.
     """
     raw = (
         spark.read.option("header", "true")

@@ -29,12 +29,14 @@ def read_structure_files(spark: SparkSession, path: str) -> DataFrame:
     In folders named ``doc_id=<id>/version=<number>`` those names count;
     otherwise a document is named by its file and has version 1.
     """
-    files = spark.read.text(path, wholetext=True)
-    names = {"doc_id": F.col("_metadata.file_name"), "version": F.lit(1)}
-    named = {name: F.col(name) if name in files.columns else other for name, other in names.items()}
+    # Without partition discovery, which would turn a document named 007 into the number 7.
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    # Paths are URL-encoded, and folder names escape some characters once more.
+    decoded = lambda c: F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+    folder = lambda name: decoded(decoded(F.regexp_extract(F.col("_metadata.file_path"), f"/{name}=([^/]*)/", 1)))
     return files.select(
-        named["doc_id"].cast("string").alias("doc_id"),
-        named["version"].cast("int").alias("version"),
+        F.coalesce(F.nullif(folder("doc_id"), F.lit("")), F.col("_metadata.file_name")).alias("doc_id"),
+        F.coalesce(folder("version").try_cast("bigint"), F.lit(1).cast("bigint")).alias("version"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("published_at"),
         F.col("value").alias("document"),
     )

@@ -14,7 +14,7 @@ from .conftest import folder, normalised
 
 KINDS = {
     '{"a":1}': "object", '{"a":1} junk': "invalid", '{"a":1,"a":2}': "object", '"abc"': "string", '"abc" x': "invalid",
-    "[1,2]": "array", "[1,2": "invalid", '"a","end-of-value"': "invalid", "1,2": "invalid", "": "invalid",
+    "[1,2]": "array", "[1,2": "invalid", '"a","end-of-value"': "invalid", '{"a":1},"end-of-value"] junk': "invalid", "1,2": "invalid", "": "invalid",
     " null ": "null", "true": "boolean", "-1.5e3": "number", "01": "invalid", None: "absent",
 }
 INTEGERS = {
