@@ -11,24 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import activity as _activity
+from cohortlens.operators import audience as _audience
 from cohortlens.operators import cohort as _cohort
 from cohortlens.operators import curriculum as _curriculum
+from cohortlens.operators import funnel as _funnel
 from cohortlens.operators import history as _history
 from cohortlens.operators import logs as _logs
 from cohortlens.operators import metrics as _metrics
 from cohortlens.operators import prediction as _prediction
 from cohortlens.operators import progress as _progress
 from cohortlens.operators import recommend as _recommend
+from cohortlens.operators import regression as _regression
+from cohortlens.operators import report_history as _report_history
 from cohortlens.operators import scores as _scores
 from cohortlens.operators import series as _series
 from cohortlens.operators import stats as _stats
 from cohortlens.operators import structure as _structure
+from cohortlens.operators import survival as _survival
 from cohortlens.jobs import anonymise as _anonymise
 from cohortlens.jobs import ingest as _ingest
 from cohortlens.jobs import snapshots as _snapshots
+from cohortlens.operators.joins import shuffle_partitions
 from cohortlens.jobs.storage import read_current, replace_table, replace_tables, table_location
 from cohortlens.plans import report as _report
+from cohortlens.sources import clustered as _clustered
 from cohortlens.sources.tables import Tables, read_table, table_path
+from cohortlens.streaming import live_report as _live_report
 from cohortlens.streaming import logs as _streaming
 
 
@@ -495,6 +503,63 @@ def streaming_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     return read_current(spark, f"{base}/daily")
 
 
+def report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The group report as it stood at the end of every week, from what had arrived by then."""
+    t = Tables(spark, folder)
+    return _report_history.report_history(_cohort_of(t), t.logs, t.outcomes)
+
+
+def dropout_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival curve per method: the share of learners still using the app after each day."""
+    t = Tables(spark, folder)
+    return _survival.dropout_curve(_cohort_of(t), t.logs)
+
+
+def dropout_logrank_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-rank test for each pair of methods: do learners of one drop out sooner?"""
+    t = Tables(spark, folder)
+    return _survival.dropout_logrank_test(_cohort_of(t), t.logs)
+
+
+def recommendation_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per method: learners who launch the app, then click a recommended item, attempt it, and pass it."""
+    t = Tables(spark, folder)
+    return _funnel.recommendation_funnel(_cohort_of(t), t.logs)
+
+
+def adjusted_method_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Difference of each method from the fixed order, adjusted for learner traits."""
+    t = Tables(spark, folder)
+    return _regression.adjusted_method_effect(_cohort_of(t), t.logs, t.outcomes)
+
+
+def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Store daily audience summaries, and estimate from them who was active in both of two weeks."""
+    t = Tables(spark, folder)
+    path = table_location(spark, "daily_audiences")
+    replace_table(_audience.daily_audiences(_cohort_of(t), t.logs), path)
+    return _audience.audience_overlap(read_current(spark, path))
+
+
+def clustered_group_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the logs clustered by learner, and compute the group report without shuffling log rows."""
+    t = Tables(spark, folder)
+    path = table_location(spark, "clustered_logs")
+    _clustered.store_clustered_logs(t.logs, path, shuffle_partitions(spark))
+    return _clustered.clustered_group_report(_cohort_of(t), _clustered.read_clustered_logs(spark, path), t.outcomes)
+
+
+def live_group_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain the group report from streams of log rows and learner changes; return its current rows."""
+    t = Tables(spark, folder)
+    base = _streaming.stream_location(spark, "live_group_report", folder)
+    _live_report.live_group_report(
+        spark, table_path(folder, "activity_logs"), table_path(folder, "learner_updates"), t.learners, t.outcomes,
+        f"{base}/report", f"{base}/state", f"{base}/checkpoint",
+    )
+    return read_current(spark, f"{base}/report").orderBy("recommendation_method")
+
+
 # Models -----------------------------------------------------------------
 
 def cf_recommendations(spark: SparkSession, folder: str) -> DataFrame:

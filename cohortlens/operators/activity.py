@@ -331,7 +331,7 @@ FROM active a JOIN starts s ON s.recommendation_method = a.recommendation_method
 GROUP BY a.recommendation_method, a.signup_week, a.week, a.n_active
 """
 
-_CLICKS_CTE = f"""
+MEMBER_CLICKS_CTE = f"""
 {MEMBER_LOGS_CTE},
 member_clicks AS (
   SELECT *, json_extract_string(trim(value, ' \t\n\r'), '$') AS item FROM member_logs
@@ -339,7 +339,7 @@ member_clicks AS (
 """
 
 TOP_CLICKED_ITEMS_SQL = f"""
-WITH {_CLICKS_CTE},
+WITH {MEMBER_CLICKS_CTE},
 per_item AS (SELECT recommendation_method, item, count(*) AS n_clicks FROM member_clicks GROUP BY 1, 2),
 ranked AS (SELECT *, rank() OVER (PARTITION BY recommendation_method ORDER BY n_clicks DESC) AS rk
            FROM per_item)
@@ -347,7 +347,7 @@ SELECT recommendation_method, item, n_clicks, CAST(rk AS INTEGER) AS rank FROM r
 """
 
 CLICK_TO_ATTEMPT_CONVERSION_SQL = f"""
-WITH {_CLICKS_CTE},
+WITH {MEMBER_CLICKS_CTE},
 clicks AS (SELECT DISTINCT event_id, recommendation_method, learner_id, ts, item FROM member_clicks
            WHERE ts IS NOT NULL),
 flagged AS (

@@ -12,18 +12,22 @@ are repeated once per sub-key.  Other keys join exactly as before.  Rows without
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 HOT = "_hot"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Partitions of a shuffle: the session's setting, else its default parallelism."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+
+
 def hot_keys(big: DataFrame, key: str, hot_factor: int = 4) -> DataFrame:
     """Keys of ``big`` holding more than 1 / (hot_factor * shuffle partitions) of its rows."""
-    spark = big.sparkSession
-    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
-    partitions = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+    partitions = shuffle_partitions(big.sparkSession)
     counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = big.agg(F.count(F.lit(1))).scalar()
     return counts.where(F.col("_n") * F.lit(hot_factor * partitions) > total).select(

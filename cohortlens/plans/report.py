@@ -31,6 +31,8 @@ from cohortlens.operators.scores import MASTERY_CTE, mastered_count, outcome_key
 
 REPORT_COLUMNS = ["recommendation_method", "group_size", "retention", "engagement", "CTR", "mastery_rate"]
 METRICS = ["retention", "engagement", "CTR", "mastery_rate"]
+#: Sums over a group from which its report follows: learners, and for each mean its sum and the learners it is over.
+TOTALS = ["learners", "launches", "launching", "rows", "active", "clicks", "mastered", "scored"]
 
 
 def learner_activity(logs: DataFrame, with_scores: bool = True) -> DataFrame:
@@ -94,6 +96,20 @@ def group_report(
     return report.select(*keys, *REPORT_COLUMNS[1:]).orderBy(*keys)
 
 
+def report_of_totals(totals: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The group report from running totals per method, and per ``keys`` before it."""
+    mean = lambda total, over: F.coalesce(F.try_divide(total, over), F.lit(0.0))
+    return totals.where("learners > 0").select(
+        *(keys or []),
+        METHOD,
+        F.col("learners").alias("group_size"),
+        mean("launches", "launching").alias("retention"),
+        mean("rows", "active").alias("engagement"),
+        mean("clicks", "learners").alias("CTR"),
+        mean("mastered", "scored").alias("mastery_rate"),
+    ).select(*(keys or []), *REPORT_COLUMNS)
+
+
 def group_report_by_signup_week(cohort: DataFrame, logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The report per method and week in which the learner first appeared.
 
@@ -113,7 +129,7 @@ def group_report_without_scores(cohort: DataFrame, logs: DataFrame, outcomes: Da
 
 # DuckDB SQL over the stored tables, used by the tests as an independent check.
 # Each metric is computed separately and joined, unlike the fused plan above.
-def _report_sql(
+def report_sql(
     keys: list[str], with_scores: bool = True, logs: str = "activity_logs", cohort: str = "cohort"
 ) -> str:
     key_list = ", ".join(keys)
@@ -143,14 +159,14 @@ GROUP BY {c_keys} ORDER BY {key_list}
 """.replace("FROM activity_logs", f"FROM {logs} activity_logs")
 
 
-GROUP_REPORT_SQL = _report_sql(["recommendation_method"])
-GROUP_REPORT_BY_PLATFORM_SQL = _report_sql(["recommendation_method", "platform"])
-GROUP_REPORT_WITHOUT_SCORES_SQL = _report_sql(["recommendation_method"], with_scores=False)
-GROUP_REPORT_BY_SIGNUP_WEEK_SQL = _report_sql(
+GROUP_REPORT_SQL = report_sql(["recommendation_method"])
+GROUP_REPORT_BY_PLATFORM_SQL = report_sql(["recommendation_method", "platform"])
+GROUP_REPORT_WITHOUT_SCORES_SQL = report_sql(["recommendation_method"], with_scores=False)
+GROUP_REPORT_BY_SIGNUP_WEEK_SQL = report_sql(
     ["recommendation_method", "signup_week"],
     cohort="(SELECT *, CAST(date_trunc('week', created_at) AS DATE) AS signup_week FROM cohort)",
 )
 # The report over the logs with each redelivered event counted once.
-DEDUPLICATED_GROUP_REPORT_SQL = _report_sql(
+DEDUPLICATED_GROUP_REPORT_SQL = report_sql(
     ["recommendation_method"], logs="(SELECT DISTINCT * FROM activity_logs)"
 )

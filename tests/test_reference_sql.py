@@ -12,14 +12,17 @@ from cohortlens.operators import (
     activity,
     cohort,
     curriculum,
+    funnel,
     history,
     logs,
     metrics,
     progress,
+    report_history,
     scores,
     series,
     stats,
     structure,
+    survival,
 )
 from cohortlens.plans import report
 
@@ -85,6 +88,10 @@ CHECKED = {
     "lesson_effect": (api.lesson_effect, progress.LESSON_EFFECT_SQL),
     "activity_reconciliation": (api.activity_reconciliation, structure.ACTIVITY_RECONCILIATION_SQL),
     "latest_structure_versions": (api.latest_structure_versions, structure.LATEST_STRUCTURE_VERSIONS_SQL),
+    "dropout_curve": (api.dropout_curve, survival.DROPOUT_CURVE_SQL),
+    "dropout_logrank_test": (api.dropout_logrank_test, survival.DROPOUT_LOGRANK_TEST_SQL),
+    "report_history": (api.report_history, report_history.REPORT_HISTORY_SQL),
+    "recommendation_funnel": (api.recommendation_funnel, funnel.RECOMMENDATION_FUNNEL_SQL),
     "activity_catalog": (api.activity_catalog, structure.ACTIVITY_CATALOG_SQL),
 }
 
