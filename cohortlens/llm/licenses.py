@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlens.llm.common import map_batches, utf8_of
+from cohortlens.llm.license_texts import LICENSE_TEXTS
 
 #: Short names that state a licence by themselves: phrase and label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -44,15 +45,10 @@ def _creative_commons() -> Iterator[tuple[str, str]]:
             yield f"cc-{short.replace(' ', '-')}", f"{notice} license [version] [v] [1|2|3|4 0|5]"
 
 
-#: Label and wording of licence texts and notices.
+#: Label and wording of whole licence texts, and of the short notices that name a licence.
 TEMPLATES = [
     *((label, phrase) for phrase, label in PHRASES.items()),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software "
-            "and associated documentation files [the software] to deal in the software without restriction"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
-            "[provided that the following conditions are met]"),
-    ("isc", "permission to use copy modify and [or] distribute this software for any purpose with or without fee "
-            "is hereby granted"),
+    *LICENSE_TEXTS,
     ("apache", "licensed under the apache [software] license version 2 0"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license [v] [version] 2 0"),
     ("mpl", "mozilla public license [version] 2 0"),
