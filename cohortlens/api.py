@@ -14,10 +14,12 @@ from cohortlens.operators import activity as _activity
 from cohortlens.operators import audience as _audience
 from cohortlens.operators import cohort as _cohort
 from cohortlens.operators import curriculum as _curriculum
+from cohortlens.operators import difficulty as _difficulty
 from cohortlens.operators import funnel as _funnel
 from cohortlens.operators import history as _history
 from cohortlens.operators import logs as _logs
 from cohortlens.operators import metrics as _metrics
+from cohortlens.operators import paths as _paths
 from cohortlens.operators import prediction as _prediction
 from cohortlens.operators import progress as _progress
 from cohortlens.operators import recommend as _recommend
@@ -28,11 +30,13 @@ from cohortlens.operators import series as _series
 from cohortlens.operators import stats as _stats
 from cohortlens.operators import structure as _structure
 from cohortlens.operators import survival as _survival
+from cohortlens.operators import tracing as _tracing
 from cohortlens.jobs import anonymise as _anonymise
+from cohortlens.jobs import erasure as _erasure
 from cohortlens.jobs import ingest as _ingest
 from cohortlens.jobs import snapshots as _snapshots
-from cohortlens.operators.joins import shuffle_partitions
 from cohortlens.jobs.storage import read_current, replace_table, replace_tables, table_location
+from cohortlens.operators.joins import shuffle_partitions
 from cohortlens.plans import report as _report
 from cohortlens.sources import clustered as _clustered
 from cohortlens.sources.tables import Tables, read_table, table_path
@@ -549,6 +553,15 @@ def clustered_group_report(spark: SparkSession, folder: str) -> DataFrame:
     return _clustered.clustered_group_report(_cohort_of(t), _clustered.read_clustered_logs(spark, path), t.outcomes)
 
 
+def erase_deleted_learners(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stored tables without the learners that the change feed deleted; return rows erased and kept."""
+    t = Tables(spark, folder)
+    return _erasure.erase_deleted_learners(
+        t.learners, t.learner_updates, t.logs, read_table(spark, folder, "learner_documents"), t.outcomes,
+        lambda name: table_location(spark, f"erased_{name}"),
+    )
+
+
 def live_group_report(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the group report from streams of log rows and learner changes; return its current rows."""
     t = Tables(spark, folder)
@@ -577,3 +590,24 @@ def mastery_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each cohort learner masters an outcome, from their first days' activity."""
     t = Tables(spark, folder)
     return _prediction.mastery_prediction(_cohort_of(t), t.logs, t.outcomes).scored
+
+
+def quiz_difficulty(spark: SparkSession, folder: str) -> DataFrame:
+    """Difficulty of each quiz, told apart from the ability of its learners; writes every learner's ability."""
+    fit = _difficulty.quiz_difficulty(Tables(spark, folder).logs)
+    replace_table(fit.abilities, table_location(spark, "learner_abilities"))
+    return fit.quizzes.drop("difficulty")
+
+
+def knowledge_tracing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outcome: how likely learners know it, learn it, guess or slip; writes what each learner knows."""
+    t = Tables(spark, folder)
+    fit = _tracing.knowledge_tracing(t.logs, t.outcomes)
+    replace_table(fit.learners, table_location(spark, "learner_knowledge"))
+    return fit.outcomes
+
+
+def frequent_learning_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Lessons and quizzes that many learners take in the same order."""
+    t = Tables(spark, folder)
+    return _paths.frequent_learning_paths(t.logs, t.outcomes)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Row, SparkSession
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ("learners", "activity_logs", "learner_updates", "outcomes", "app_structure")
+TABLES = ("learners", "activity_logs", "learner_updates", "outcomes", "app_structure", "learner_documents")
 
 
 def folder(name: str) -> str:

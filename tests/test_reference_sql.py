@@ -8,6 +8,7 @@ import os
 import pytest
 
 from cohortlens import api
+from cohortlens.jobs import erasure
 from cohortlens.operators import (
     activity,
     cohort,
@@ -92,6 +93,7 @@ CHECKED = {
     "dropout_logrank_test": (api.dropout_logrank_test, survival.DROPOUT_LOGRANK_TEST_SQL),
     "report_history": (api.report_history, report_history.REPORT_HISTORY_SQL),
     "recommendation_funnel": (api.recommendation_funnel, funnel.RECOMMENDATION_FUNNEL_SQL),
+    "erase_deleted_learners": (api.erase_deleted_learners, erasure.ERASE_DELETED_LEARNERS_SQL),
     "activity_catalog": (api.activity_catalog, structure.ACTIVITY_CATALOG_SQL),
 }
 
