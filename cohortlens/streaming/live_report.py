@@ -82,7 +82,8 @@ def _learner_rows(learners: DataFrame) -> DataFrame:
 
 def _updater():
     """The state function, sent to the workers by value."""
-    fields, counts, method = FIELDS, COUNTS, FIELDS.index(METHOD)
+    fields, counts, method, totals = FIELDS, COUNTS, FIELDS.index(METHOD), TOTALS
+    columns = [*fields, *counts, "keys"]
 
     def rank(learner: tuple) -> list:
         # NULL is lowest; of changes at one time a delete wins, then the greatest values.
@@ -103,20 +104,19 @@ def _updater():
             learner, sums, keys = tuple(values) if known else None, [rows, launches, clicks, scored], set(held)
         before = adds(learner, sums, keys)
         for chunk in chunks:
-            for row in chunk.astype(object).where(chunk.notna(), None).to_dict("records"):
-                if row["n_rows"] is None:
-                    found = tuple(row[c] for c in fields)
-                    learner = found if learner is None else max(learner, found, key=rank)
+            # Lists are much faster than rows of a frame, and most learners have one row.
+            for *found, n_rows, n_launches, n_clicks, n_scored, held in zip(*(chunk[c].tolist() for c in columns)):
+                if n_rows is None or n_rows != n_rows:  # a learner or a change, without counts
+                    learner = tuple(found) if learner is None else max(learner, tuple(found), key=rank)
                 else:
-                    sums = [a + int(row[c]) for a, c in zip(sums, counts)]
-                    keys.update(row["keys"])
+                    sums = [a + int(b) for a, b in zip(sums, (n_rows, n_launches, n_clicks, n_scored))]
+                    keys.update(held)
         state.update((*(learner or [None] * len(fields)), learner is not None, *sums, sorted(keys)))
         after = adds(learner, sums, keys)
         if before != after:
             signed = [(x[0], *(sign * int(v) for v in x[1:])) for sign, x in ((-1, before), (1, after)) if x]
             yield pd.DataFrame(signed, columns=["recommendation_method", *totals])
 
-    totals = TOTALS
     return update
 
 
