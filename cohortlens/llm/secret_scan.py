@@ -19,7 +19,7 @@ from re import _parser as sre_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import text_of
+from cohortlens.llm.common import text_of, written
 
 
 @dataclass(frozen=True)
@@ -177,7 +177,8 @@ def find_secrets(
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     rows = source
     if queries:
-        admitted = candidates(source, queries).withColumnRenamed("doc_id", "_id")
+        # Written first, so that Spark knows how few they are and leaves the texts where they lie.
+        admitted = written(candidates(source, queries), "secret-candidates").withColumnRenamed("doc_id", "_id")
         rows = source.join(admitted, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     spans = []
     for order, rule in enumerate(rules):
