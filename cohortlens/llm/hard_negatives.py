@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,14 +80,14 @@ def _best_rows(cells: DataFrame, same_label: bool, keep: int, scale: float) -> D
         tiles: list[tuple] | None = None
         for batch in batches:
             is_anchor = batch.column("uppers").is_valid()
-            anchors, rows = batch.filter(is_anchor), batch.filter(pa.compute.invert(is_anchor))
+            anchors, rows = batch.filter(is_anchor), batch.filter(pc.invert(is_anchor))
             if len(anchors):
                 held.append(anchors)
             if not len(rows) or not held:
                 continue
             if tiles is None:
                 table = pa.Table.from_batches(held).combine_chunks()
-                width = max(pa.compute.max(pa.compute.list_value_length(table["vector"])).as_py(), 1)
+                width = max(pc.max(pc.list_value_length(table["vector"])).as_py(), 1)
                 tiles = []
                 for part in table.to_batches(max_chunksize=TILE[0]):
                     uppers = _matrix(part.column("uppers"), len(part.column("uppers")[0]), 1.0)
