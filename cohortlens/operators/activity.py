@@ -7,7 +7,7 @@ raw log rows and a very active learner costs a handful of aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.json_values import json_kind, json_text, sql_kind
@@ -16,13 +16,7 @@ from cohortlens.operators.cohort import COHORT_CTE, METHOD, with_method
 from cohortlens.operators.curriculum import KEY, outcome_activities, outcome_keys, parent_edges
 from cohortlens.operators.logs import CLICK, HOUR_MICROS, LAUNCH, log_dedup, top_ranked, value_column
 from cohortlens.operators.ordering import time_chunk
-from cohortlens.operators.scores import (
-    BEST_SCORES_CTE,
-    MASTERY_CTE,
-    best_scores,
-    learner_mastery,
-    mastered_outcomes,
-)
+from cohortlens.operators.scores import BEST_SCORES_CTE, MASTERY_CTE, best_scores
 
 DAY_MICROS = 86_400_000_000
 WEEK_MICROS = 7 * DAY_MICROS
@@ -77,21 +71,22 @@ def approx_distinct_learners_by_method(
     )
 
 
-def active_weeks(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(learner_id, start) of each first launch, and (learner_id, week) of activity since then.
+def active_weeks(logs: DataFrame) -> DataFrame:
+    """Per launching learner: ``start``, their first launch, and the distinct ``weeks`` of activity since then.
 
     Works from one row per learner and day: a day is shorter than a week, so
     the weeks in which a learner was active on a day are exactly the weeks of
-    that day's first (not before the start) and last timestamps.
+    that day's first (not before the start) and last timestamps.  Week 0 holds
+    the launch itself, so every learner has it.
     """
-    days = learner_days(logs)
-    starts = days.groupBy("learner_id").agg(F.min("first_launch").alias("start"))
-    starts = starts.where(F.col("start").isNotNull())
-    with_start = days.join(starts, "learner_id").where(F.col("last_ts") >= F.col("start"))
-    first = weeks_between(F.col("start"), F.greatest("first_ts", "start"))
-    last = weeks_between(F.col("start"), F.col("last_ts"))
-    weeks = with_start.select("learner_id", F.explode(F.array_distinct(F.array(first, last))).alias("week"))
-    return starts, weeks.distinct()
+    learners = learner_days(logs).groupBy("learner_id").agg(
+        F.min("first_launch").alias("start"), F.collect_list(F.struct("first_ts", "last_ts")).alias("days")
+    )
+    start = F.col("start")
+    since = F.filter("days", lambda day: day["last_ts"] >= start)
+    first = F.transform(since, lambda day: weeks_between(start, F.greatest(day["first_ts"], start)))
+    last = F.transform(since, lambda day: weeks_between(start, day["last_ts"]))
+    return learners.where(start.isNotNull()).select("learner_id", "start", F.array_union(first, last).alias("weeks"))
 
 
 def weeks_between(start: Column, end: Column) -> Column:
@@ -101,15 +96,15 @@ def weeks_between(start: Column, end: Column) -> Column:
 
 def weekly_retention_curve(cohort: DataFrame, logs: DataFrame) -> DataFrame:
     """Share of launching learners active k weeks after their first launch, per method."""
-    starts, weeks = active_weeks(logs)
-    member = members(cohort)
-    n_start = starts.join(member, "learner_id").groupBy(METHOD).agg(F.count(F.lit(1)).alias("n_start"))
     active = (
-        weeks.join(member, "learner_id")
+        active_weeks(logs)
+        .join(members(cohort), "learner_id")
+        .select(METHOD, F.explode("weeks").alias("week"))
         .groupBy(METHOD, "week")
         .agg(F.count(F.lit(1)).alias("n_active"))
     )
-    return active.join(n_start, METHOD).select(
+    n_start = F.max(F.when(F.col("week") == 0, F.col("n_active"))).over(Window.partitionBy(METHOD))  # a row per week
+    return active.withColumn("n_start", n_start).select(
         METHOD, "week", "n_start", "n_active", (F.col("n_active") / F.col("n_start")).alias("share")
     )
 
@@ -123,27 +118,34 @@ def weekly_retention_by_signup_week(cohort: DataFrame, logs: DataFrame) -> DataF
     with one entry per number of weeks.
     """
     group = [METHOD, "signup_week"]
-    signup = cohort.select(
-        F.col("_id").alias("learner_id"), F.date_trunc("week", "created_at").cast("date").alias("signup_week")
+    member = with_method(cohort).select(
+        F.col("_id").alias("learner_id"), METHOD, F.date_trunc("week", "created_at").cast("date").alias("signup_week")
     )
-    member = members(cohort).join(signup, "learner_id")
-    starts, weeks = active_weeks(logs)
     finished = weeks_between(F.col("start"), logs.agg(F.max("received_at")).scalar())
-    sizes = (
-        starts.select("learner_id", finished.alias("finished"))
-        .join(member, "learner_id")
-        .groupBy(*group, "finished")
+    active = (
+        active_weeks(logs)
+        .join(member.where(F.col("signup_week").isNotNull()), "learner_id")
+        .select(*group, finished.alias("finished"), F.explode("weeks").alias("week"))
+        .groupBy(*group, "week", "finished")
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(*group)
-        .agg(F.sum("n").alias("n_start"), F.collect_list(F.struct("finished", "n")).alias("histogram"))
+        .groupBy(*group, "week")
+        .agg(
+            F.sum("n").alias("n_active"),
+            # All learners of the group are active in week 0.
+            F.collect_list(F.when(F.col("week") == 0, F.struct("finished", "n"))).alias("histogram"),
+        )
     )
-    active = weeks.join(member, "learner_id").groupBy(*group, "week").agg(F.count(F.lit(1)).alias("n_active"))
-    over = F.filter("histogram", lambda h: h["finished"] > F.col("week"))
-    return active.join(sizes, group).select(
+    whole = Window.partitionBy(*group).orderBy("week").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def learners(histogram: Column) -> Column:
+        return F.aggregate(histogram, F.lit(0).cast("bigint"), lambda total, h: total + h["n"])
+
+    sized = active.withColumn("histogram", F.first("histogram").over(whole)).withColumn("n_start", learners(F.col("histogram")))
+    return sized.select(
         *group,
         "week",
         "n_start",
-        F.aggregate(over, F.lit(0).cast("bigint"), lambda total, h: total + h["n"]).alias("n_complete"),
+        learners(F.filter("histogram", lambda h: h["finished"] > F.col("week"))).alias("n_complete"),
         "n_active",
         (F.col("n_active") / F.col("n_start")).alias("share"),
     )
@@ -246,34 +248,34 @@ def next_outcomes(cohort: DataFrame, logs: DataFrame, outcomes: DataFrame) -> Da
 
     Candidates are assessed outcomes the learner has not mastered whose
     prerequisite is met: the outcome has no parent that is an outcome key, or
-    the learner mastered one of its parent outcomes.  Outcomes with a known
-    parent come from an equi-join of mastered parents to the parent links.
-    Root outcomes apply to every learner; their list is bounded by the
-    curriculum and reaches the tasks as one scalar-subquery array.
+    the learner mastered one of its parent outcomes.  Each activity knows the
+    outcomes it assesses and those they open, so one row per learner gathers
+    what is mastered and what is open; both lists are bounded by the curriculum.
     """
-    learners = learner_mastery(logs, outcomes).select("learner_id").join(
-        cohort.select(F.col("_id").alias("learner_id")), "learner_id"
-    )
-    mastered = mastered_outcomes(logs, outcomes)
-    keys = outcome_keys(outcomes)
-    candidates = outcome_activities(outcomes).select(KEY).distinct()
-    known_parent = parent_edges(outcomes).join(
-        keys.select(F.col(KEY).alias("parent")), "parent"
-    )
+    assessed = outcome_activities(outcomes)
+    candidates = assessed.select(KEY).distinct()
+    known_parent = parent_edges(outcomes).join(outcome_keys(outcomes).withColumnRenamed(KEY, "parent"), "parent")
     roots = candidates.join(known_parent.select(KEY).distinct(), KEY, "left_anti")
-    root_list = roots.agg(F.sort_array(F.collect_list(KEY))).scalar()
-    from_roots = learners.select("learner_id", F.explode(root_list).alias(KEY))
-    from_parents = (
-        mastered.withColumnRenamed(KEY, "parent")
-        .join(known_parent.join(candidates, KEY), "parent")
-        .select("learner_id", KEY)
-        .join(learners, "learner_id", "left_semi")
+    root_list = roots.agg(F.collect_list(KEY)).scalar()
+    children = known_parent.join(candidates, KEY).groupBy("parent").agg(F.collect_list(KEY).alias("children"))
+    steps = (
+        assessed.join(children.withColumnRenamed("parent", KEY), KEY, "left")
+        .groupBy("activity_id")
+        .agg(F.collect_list(KEY).alias("keys"), F.flatten(F.collect_list("children")).alias("opened"))
     )
-    return (
-        from_roots.unionByName(from_parents)
-        .distinct()
-        .join(mastered, ["learner_id", KEY], "left_anti")
+    passed = F.col("best_score") > 0
+    learners = (
+        best_scores(logs)
+        .join(steps, "activity_id", "left")
+        .groupBy("learner_id")
+        .agg(
+            F.flatten(F.collect_list(F.when(passed, F.col("keys")))).alias("mastered"),
+            F.flatten(F.collect_list(F.when(passed, F.col("opened")))).alias("opened"),
+        )
+        .join(cohort.select(F.col("_id").alias("learner_id")), "learner_id")
     )
+    following = F.array_except(F.array_union(root_list, F.col("opened")), F.col("mastered"))
+    return learners.select("learner_id", F.explode(following).alias(KEY))
 
 
 # DuckDB SQL over the stored tables, used by the tests as an independent check.

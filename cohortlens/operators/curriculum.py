@@ -93,7 +93,7 @@ def _cut_lineage(df: DataFrame, spark: SparkSession) -> DataFrame:
     return df.checkpoint()
 
 
-def outcome_ancestors(outcomes: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def outcome_ancestors(outcomes: DataFrame) -> DataFrame:
     """Transitive closure of the parent links with the least distance to each ancestor.
 
     Breadth-first: each round joins the newest pairs to the edges and keeps
@@ -109,8 +109,6 @@ def outcome_ancestors(outcomes: DataFrame, max_rounds: int | None = None) -> Dat
     frontier = found
     distance = 1
     while frontier.limit(1).count() > 0:
-        if max_rounds is not None and distance >= max_rounds:
-            break
         distance += 1
         step = (
             frontier.select(KEY, F.col("ancestor").alias("via"))

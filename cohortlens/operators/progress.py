@@ -7,7 +7,7 @@ costs no more than the number of activities.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.json_values import json_score, sql_score
@@ -31,7 +31,7 @@ def mastery_trajectory(cohort: DataFrame, logs: DataFrame, outcomes: DataFrame)
     falls, and its last value is the method's mastery rate in the group report.
     """
     rows, score = _scored_rows(logs, "received_at")
-    first_times = (
+    per_activity = (
         rows.withColumn("score", score)
         .where(F.col("score").isNotNull())
         .groupBy("learner_id", "activity_id")
@@ -40,29 +40,42 @@ def mastery_trajectory(cohort: DataFrame, logs: DataFrame, outcomes: DataFrame)
             F.max("received_at").alias("last"),
             F.min(F.when(F.col("score") > 0, F.col("received_at"))).alias("passed"),
         )
-        .join(members(cohort), "learner_id")
-    )
-    learners = first_times.groupBy("learner_id", METHOD).agg(F.min("first").alias("start"), F.max("last").alias("last"))
-    methods = learners.groupBy(METHOD).agg(
-        F.count(F.lit(1)).alias("n_learners"), F.max(weeks_between(F.col("start"), F.col("last"))).alias("last_week")
     )
-    gained = (
-        first_times.where(F.col("passed").isNotNull())
-        .join(outcome_activities(outcomes), "activity_id")
+    learners = (
+        per_activity.join(outcome_activities(outcomes), "activity_id", "left")
         .groupBy("learner_id", KEY)
-        .agg(F.min("passed").alias("passed"))
-        .join(learners, "learner_id")
-        .groupBy(METHOD, weeks_between(F.col("start"), F.col("passed")).alias("week"))
-        .agg(F.count(F.lit(1)).alias("gained"))
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.min(F.when(F.col(KEY).isNotNull(), F.col("passed"))).alias("passed"),
+        )
+        .groupBy("learner_id")
+        # At most one time per outcome of the curriculum.
+        .agg(F.min("first").alias("start"), F.max("last").alias("last"), F.collect_list("passed").alias("passed"))
+        .join(members(cohort), "learner_id")
     )
-    weeks = methods.select(METHOD, "n_learners", F.explode(F.sequence(F.lit(0), "last_week")).alias("week"))
-    so_far = Window.partitionBy(METHOD).orderBy("week")  # one row per week
-    return weeks.join(gained, [METHOD, "week"], "left").select(
-        METHOD,
-        "week",
-        "n_learners",
-        (F.coalesce(F.sum("gained").over(so_far), F.lit(0)) / F.col("n_learners")).alias("mean_mastered"),
+
+    def entry(time: Column, n_learners: int, gained: int) -> Column:
+        week = weeks_between(F.col("start"), time)
+        return F.struct(week.alias("week"), F.lit(n_learners).alias("n_learners"), F.lit(gained).alias("gained"))
+
+    # Each learner counts once, in their last week, and each outcome in the week it was mastered.
+    entries = F.concat(F.array(entry(F.col("last"), 1, 0)), F.transform("passed", lambda time: entry(time, 0, 1)))
+    methods = (
+        learners.select(METHOD, F.inline(entries))
+        .groupBy(METHOD, "week")
+        .agg(F.sum("n_learners").alias("n_learners"), F.sum("gained").alias("gained"))
+        .groupBy(METHOD)
+        .agg(
+            F.sum("n_learners").alias("n_learners"),
+            F.max("week").alias("last_week"),
+            F.collect_list(F.struct("week", "gained")).alias("gains"),
+        )
     )
+    weeks = methods.select("*", F.explode(F.sequence(F.lit(0), "last_week")).alias("week"))
+    so_far = F.filter("gains", lambda gain: gain["week"] <= F.col("week"))
+    mastered = F.aggregate(so_far, F.lit(0).cast("bigint"), lambda total, gain: total + gain["gained"])
+    return weeks.select(METHOD, "week", "n_learners", (mastered / F.col("n_learners")).alias("mean_mastered"))
 
 
 def lesson_effect(logs: DataFrame, outcomes: DataFrame) -> DataFrame:

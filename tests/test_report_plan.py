@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from cohortlens import api
 from cohortlens.operators.cohort import clean_cohort
 from cohortlens.plans.report import group_report
 from cohortlens.sources.tables import Tables
@@ -24,6 +26,19 @@ def test_report_scans_logs_once_without_python(spark):
         assert python_node not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "reads"),
+    [
+        (api.next_outcomes, 1),
+        (api.mastery_trajectory, 1),
+        (api.weekly_retention_curve, 1),
+        (api.weekly_retention_by_signup_week, 2),  # the second one reads only the latest arrival time
+    ],
+)
+def test_learner_reports_read_the_logs_once(spark, query, reads):
+    assert _plan_text(query(spark, folder("sf0.001"))).count("activity_logs.parquet") == reads
+
+
 def test_report_ignores_row_order_and_partitioning(spark):
     t = Tables(spark, folder("sf0.01"))
     cohort = clean_cohort(t.learners)
