@@ -10,6 +10,10 @@ several) must occur in the passage.
 
 Passages overlap by half and are twice as long as the longest item that they
 are matched with, so every item that occurs at all lies within one passage.
+
+Tasks weigh the items and put them into parts of bounded size.  One scan of the
+documents then searches all parts in turn; a benchmark of more than ``SCAN_BYTES``
+takes one scan for each so many bytes.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -24,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import map_batches, text_of, utf8_of
+from cohortlens.llm.common import map_batches, ship_library, text_of, utf8_of, written
 from cohortlens.llm.licenses import words_of
 
 #: BM25: saturation of repeated words, and influence of the item's length.
@@ -34,9 +39,14 @@ THRESHOLD = 0.7
 #: Share of the question's, and of the answer's, word n-grams that must occur in the passage.
 OVERLAP = 0.8
 NGRAM = 3
-#: Items in a posting block, and words of all items in one index that is sent to the tasks.
+#: Items in a posting block, and words of all items in one part of the index.
 BLOCK_ITEMS = 4
 INDEX_WORDS = 50_000
+#: Compressed parts that one scan of the documents takes along, and parts that a task keeps unpacked.
+SCAN_BYTES = 64 << 20
+UNPACKED_PARTS = 8
+#: Bytes of text whose words a task holds while the parts take turns.
+TEXT_BYTES = 8 << 20
 SHORTEST_PASSAGE = 64
 
 
@@ -105,9 +115,8 @@ class ItemIndex:
                 if cursor[0] < target:
                     advance(cursor, target)
 
-    def leaks(self, text: bytes, half: int, threshold: float, overlap: float) -> dict[int, tuple[float, int]]:
-        """Verified items in a text: item -> (best score, first word of the passage)."""
-        words = words_of(text)
+    def leaks(self, words: list[bytes], half: int, threshold: float, overlap: float) -> dict[int, tuple[float, int]]:
+        """Verified items in a text's words: item -> (best score, first word of the passage)."""
         numbers = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
         places = np.flatnonzero(numbers >= 0)
         if not len(places):
@@ -159,6 +168,26 @@ def _weighted_items(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def _packed_part(items: pa.Table) -> pa.Table:
+    """One part of the index as a row: its items, compressed."""
+    sink = pa.BufferOutputStream()
+    items = items.sort_by([("item", "ascending"), ("text", "ascending")])
+    with pa.ipc.new_stream(sink, items.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(items)
+    return pa.table({"half": items["half"][:1], "items": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+
+def _index_parts(weighted: DataFrame, index_words: int) -> DataFrame:
+    """Rows (half, items): parts of about ``index_words`` words, each of items with passages of one length."""
+    ship_library(weighted.sparkSession)
+    half = F.greatest(F.lit(SHORTEST_PASSAGE), F.pow(2, F.ceil(F.log2("n_words"))).cast("int"))
+    weighted = weighted.withColumn("half", half)
+    # A row per power of two.
+    sizes = weighted.groupBy("half").agg(F.ceil(F.sum("n_words") / index_words).alias("parts"))
+    dealt = weighted.join(F.broadcast(sizes), "half").withColumn("part", F.pmod(F.xxhash64("item", "text"), "parts"))
+    return dealt.groupBy("half", "part").applyInArrow(_packed_part, "half int, items binary")
+
+
 def benchmark_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -168,56 +197,73 @@ def benchmark_leaks(
     item_text_col: str = "text",
     threshold: float = THRESHOLD,
     overlap: float = OVERLAP,
+    index_words: int = INDEX_WORDS,
+    scan_bytes: int = SCAN_BYTES,
 ) -> DataFrame:
     """One row per document and item found in it: doc_id, item_id, score and start.
 
     ``score`` is the share of the item's BM25 weight that the passage holds and
     ``start`` the first word of that passage.  NULL and empty texts match
     nothing; repeated rows each give their matches; other columns are not read;
-    without documents or items there are no rows.  Items are grouped by length
-    and indexed in parts of bounded size, each matched with all documents.
+    without documents or items there are no rows.  ``index_words`` and
+    ``scan_bytes`` bound memory and do not change the rows.
     """
     source = docs.select(docs[id_col].alias("doc_id"), utf8_of(text_col).alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()
     item_type = items.schema[item_id_col].dataType.simpleString()
     schema = f"doc_id {id_type}, item_id {item_type}, score double, start bigint"
-    weighted = _weighted_items(items, item_id_col, item_text_col).withColumn(
-        "half", F.greatest(F.lit(SHORTEST_PASSAGE), F.pow(2, F.ceil(F.log2("n_words"))).cast("int"))
-    )
-    weighted = weighted.persist()
-    sizes = weighted.groupBy("half").agg(F.sum("n_words").alias("n")).orderBy("half").collect()
     found = docs.sparkSession.createDataFrame([], schema)
-    for half, total in sizes:
-        indexes = -(-total // INDEX_WORDS)
-        for part in range(indexes):
-            chosen = weighted.where(
-                (F.col("half") == half) & (F.pmod(F.xxhash64("item", "text"), F.lit(indexes)) == part)
-            )
-            # Of bounded size: about INDEX_WORDS words.
-            index = ItemIndex(
-                [
-                    (r["item"], r["text"], {w.encode(): v / r["total"] for w, v in r["weights"].items()})
-                    for r in chosen.orderBy("item", "text").collect()
-                ]
-            )
-            found = found.unionByName(map_batches(source, _scan(index, half, threshold, overlap), schema))
-    weighted.unpersist()
-    return found
+    taken, size = [], 0
+    parts = written(_index_parts(_weighted_items(items, item_id_col, item_text_col), index_words), "benchmark-index")
+    for half, part in parts.toLocalIterator():
+        if taken and size + len(part) > scan_bytes:
+            found = found.unionByName(map_batches(source, _scan(taken, threshold, overlap), schema))
+            taken, size = [], 0
+        taken.append((half, bytes(part)))
+        size += len(part)
+    return found.unionByName(map_batches(source, _scan(taken, threshold, overlap), schema)) if taken else found
+
 
+def _scan(parts: list[tuple[int, bytes]], threshold: float, overlap: float):
+    """The function that searches all ``parts`` for the passages of each batch of documents."""
 
-def _scan(index: ItemIndex, half: int, threshold: float, overlap: float):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        item_type = pa.ipc.open_stream(parts[0][1]).schema.field("item").type
+
+        @lru_cache(UNPACKED_PARTS)
+        def unpacked(number: int) -> ItemIndex:
+            rows = pa.ipc.open_stream(parts[number][1]).read_all().to_pylist()
+            return ItemIndex(
+                [(r["item"], r["text"], {w.encode(): v / r["total"] for w, v in r["weights"]}) for r in rows]
+            )
+
         for batch in batches:
-            rows = [
-                (doc, index.ids[item], score, start)
-                for doc, text in enumerate(batch.column("text"))
-                for item, (score, start) in sorted(index.leaks(text.as_py(), half, threshold, overlap).items())
-            ]
+            rows = []
+            for chunk in _word_lists(batch.column("text")):
+                for number, (half, _) in enumerate(parts):
+                    index = unpacked(number)
+                    for doc, words in chunk:
+                        leaks = index.leaks(words, half, threshold, overlap)
+                        rows += [(doc, index.ids[item], *where) for item, where in sorted(leaks.items())]
             if rows:
                 doc, item, score, start = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(doc)), pa.array(item), pa.array(score), pa.array(start)],
+                    [batch.column("doc_id").take(pa.array(doc)), pa.array(item, item_type), pa.array(score), pa.array(start)],
                     names=["doc_id", "item_id", "score", "start"],
                 )
 
     return scan
+
+
+def _word_lists(texts: pa.Array) -> Iterator[list[tuple[int, list[bytes]]]]:
+    """(place, words) of each text, in lists of about ``TEXT_BYTES``."""
+    chunk, size = [], 0
+    for place, text in enumerate(texts):
+        text = text.as_py()
+        chunk.append((place, words_of(text)))
+        size += len(text)
+        if size >= TEXT_BYTES:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk

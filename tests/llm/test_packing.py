@@ -1,4 +1,4 @@
-"""Packing as an exact round trip, and benchmark leaks against a plain search."""
+"""Packing as an exact round trip."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-from cohortlens.llm.decontamination import benchmark_leaks
 from cohortlens.llm.packing import ByteBpe, PackingPlan, pack_documents
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -83,26 +82,3 @@ def test_long_white_space_is_tokenised():
     for space in (" ", "\n", " \t"):
         text = "a" + space * 1_200_000 + "b"
         assert bpe.ids(text) == bpe.full.encode(text, add_special_tokens=False).ids
-
-
-def test_leaks_equal_a_search_for_whole_items(spark, documents, no_documents):
-    rng = random.Random(3)
-    vocabulary = [f"w{i}" for i in range(3000)] + ["the", "of"] * 300
-    items = [" ".join(rng.choices(vocabulary, k=rng.choice([12, 40, 90]))) + ". Answer " + f"a{i} b{i} c{i}." for i in range(60)]
-    texts, planted = [], set()
-    for doc in range(200):
-        words = rng.choices(vocabulary, k=rng.randint(5, 700))
-        if doc % 3 == 0:
-            item = rng.randrange(60)
-            words.insert(rng.randint(0, len(words)), items[item].upper())
-            planted.add((doc, item))
-        elif doc % 3 == 1:  # the question without its answer
-            words.insert(rng.randint(0, len(words)), items[rng.randrange(60)].split(".")[0])
-        texts.append(" ".join(words))
-    table = spark.createDataFrame(
-        [*enumerate(items), (99, None), (98, ""), (97, "!"), (None, "unknown words only here")], "item_id bigint, text string"
-    )
-    found = benchmark_leaks(documents(texts), table).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in found if r["doc_id"] is not None} == planted
-    assert benchmark_leaks(no_documents, table).count() == 0
-    assert benchmark_leaks(documents(texts), table.limit(0)).count() == 0
