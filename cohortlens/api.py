@@ -489,9 +489,9 @@ def streaming_group_report(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the group report from the log stream and return its current rows."""
     t = Tables(spark, folder)
     base = _streaming.stream_location(spark, "streaming_group_report", folder)
-    _streaming.stream_group_report(
-        _log_source(spark, folder), _cohort_of(t), t.outcomes,
-        f"{base}/report", f"{base}/partials", f"{base}/checkpoint",
+    _live_report.live_group_report(
+        spark, table_path(folder, "activity_logs"), None, t.learners, t.outcomes,
+        f"{base}/report", f"{base}/state", f"{base}/checkpoint",
     )
     return read_current(spark, f"{base}/report").orderBy("recommendation_method")
 
@@ -502,7 +502,7 @@ def streaming_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     base = _streaming.stream_location(spark, "streaming_daily_activity", folder)
     _streaming.stream_daily_activity(
         _log_source(spark, folder), _cohort_of(t),
-        f"{base}/daily", f"{base}/partials", f"{base}/checkpoint",
+        f"{base}/daily", f"{base}/state", f"{base}/checkpoint",
     )
     return read_current(spark, f"{base}/daily")
 

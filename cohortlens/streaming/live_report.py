@@ -20,16 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.query import StreamingQuery
 
 from cohortlens.functions.json_values import json_score, lenient_int, sql_lenient_int
-from cohortlens.jobs.storage import current_version, read_current, replace_table, replace_tables
+from cohortlens.jobs.storage import current_version, replace_table
 from cohortlens.operators.cohort import METHOD, consistent_learners, raw_field
 from cohortlens.operators.history import CHANGED_FIELDS, LEARNER_UPSERT_SQL, counted_changes
 from cohortlens.operators.logs import CLICK, LAUNCH
 from cohortlens.operators.scores import outcome_keys_by_activity
 from cohortlens.plans.report import TOTALS, report_sql, report_of_totals
-from cohortlens.streaming.logs import _run, log_stream
+from cohortlens.streaming.logs import _run, add_to_totals, log_stream
 
 COUNTS = ["n_rows", "n_launches", "n_clicks", "n_scored"]
-BATCH = "batch_id"
 #: Fields of a learner, most important first when changes compete.
 FIELDS = ["changed_at", "is_delete", "source", *CHANGED_FIELDS, "in_cohort"]
 STATE = ", ".join([*(f"{c} string" for c in FIELDS), "known boolean", *(f"{c} bigint" for c in COUNTS), "keys array<string>"])
@@ -123,7 +122,7 @@ def _updater():
 def live_group_report(
     spark: SparkSession,
     logs_path: str,
-    updates_path: str,
+    updates_path: str | None,
     learners: DataFrame,
     outcomes: DataFrame,
     report_path: str,
@@ -136,36 +135,27 @@ def live_group_report(
 
     ``learners`` is the export that the changes apply to, by the rules of
     ``learner_upsert``; it is read when the stream starts for the first time.
+    Without ``updates_path`` learners stay as exported.
     Neither the order in which rows arrive nor how they are cut into batches
     matters; a repeated event or change counts once.  A restart with the same
     paths resumes.  Spark's state holds a row per learner and the ids of all
     events; use the RocksDB state store for more than fit in memory.
     """
-    base_path, totals_path = f"{state_path}/learners", f"{state_path}/totals"
+    base_path = f"{state_path}/learners"
     if current_version(spark, base_path) is None:
         replace_table(_learner_rows(consistent_learners(learners)), base_path)
-    base = log_stream(spark, current_version(spark, base_path), max_files_per_trigger)
-    changes = _learner_rows(counted_changes(log_stream(spark, updates_path, max_files_per_trigger)))
+    arriving = log_stream(spark, current_version(spark, base_path), max_files_per_trigger)
+    if updates_path is not None:
+        changes = counted_changes(log_stream(spark, updates_path, max_files_per_trigger))
+        arriving = arriving.unionByName(_learner_rows(changes))
     counts = log_counts(log_stream(spark, logs_path, max_files_per_trigger), outcomes)
-    arriving = base.unionByName(changes).unionByName(counts, allowMissingColumns=True)
+    arriving = arriving.unionByName(counts, allowMissingColumns=True)
     differences = arriving.groupBy("learner_id").applyInPandasWithState(
         _updater(), DIFFERENCES, STATE, "append", "NoTimeout"
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        # The table holds the totals after this batch and after the one before, so a replayed batch adds to the latter.
-        totals = batch
-        if current_version(spark, totals_path) is not None:
-            earlier = read_current(spark, totals_path).where(F.col(BATCH) < batch_id)
-            latest = earlier.where(F.col(BATCH) == earlier.agg(F.max(BATCH)).scalar()).drop(BATCH)
-            totals = batch.unionByName(latest)
-        else:
-            latest = batch.limit(0)
-        summed = totals.groupBy(METHOD).agg(*[F.sum(c).alias(c) for c in TOTALS])
-        both = summed.withColumn(BATCH, F.lit(batch_id)).unionByName(latest.withColumn(BATCH, F.lit(batch_id - 1)))
-        replace_table(both, totals_path)
-        now = read_current(spark, totals_path).where(F.col(BATCH) == batch_id)
-        replace_tables({report_path: report_of_totals(now)})
+        replace_table(report_of_totals(add_to_totals(batch, batch_id, f"{state_path}/totals", [METHOD])), report_path)
 
     return _run(differences.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_path), available_now)
 

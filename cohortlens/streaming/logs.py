@@ -1,54 +1,38 @@
 """Structured Streaming over arriving activity logs.
 
 The log table is read as a stream of Parquet files, in whatever order they
-arrive.  A redelivered event repeats its id and its arrival time, so each batch
-drops its own repeats and then the events that earlier batches stored for the
-same arrival days; no event is ever too late.  What is new is written under the
-batch's id.  A batch that is replayed after a stop finds the same new events and
-writes them as a newer version, which replaces the first.
-
-Three jobs:
-
-* ``stream_logs_to_table``: the new events of all batches are the table.
-* ``stream_group_report``: each batch is reduced to per-(learner, activity)
-  partial aggregates (row count, best valid score), written under its id too.
-  Partials are mergeable (sum and max), so the current report is the fused
-  report plan over the merged partials, rewritten after every batch.  Every
-  ``COMPACT_EVERY`` batches the merged state is written as a compacted base, so
-  later batches merge onto it instead of re-reading every earlier batch.
-* ``stream_daily_activity``: the same pattern with per-(learner, day) partials
-  of the rows kept by the lateness rule.
+arrive.  Spark's state store remembers the ids of all events, so a redelivered
+event counts once however late it comes.  What a batch adds is written under the
+batch's id.  A batch that is replayed after a stop starts from the same state,
+finds the same new events and writes them as a newer version, which replaces the
+first.  No batch reads what earlier ones stored, except the totals right before
+it, so its cost follows the batch and not the age of the stream.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlens.functions.text import micros_between, utc_day
-from cohortlens.jobs.storage import (
-    VERSION,
-    current_version,
-    output_root,
-    read_current,
-    replace_table,
-    write_version,
-)
-from cohortlens.operators.cohort import COHORT_CTE, METHOD, with_method
-from cohortlens.plans.report import REPORT_COLUMNS, learner_activity, learner_summary, summarise
-
-ARRIVAL_DAY = "arrival_day"
+from cohortlens.jobs.storage import VERSION, output_root, replace_table, write_version
+from cohortlens.operators.activity import members
+from cohortlens.operators.cohort import COHORT_CTE, METHOD
+
+BATCH = "batch_id"
 LATE_LIMIT_MICROS = 3 * 86_400_000_000
 
 
 def stream_location(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder of one streaming job over one source, so that a restart resumes."""
+    """Stable folder of one streaming job over one source, so that a restart resumes.
+
+    Checkpoints fit one layout of the state, so the layout's number is part of the name.
+    """
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{output_root(spark)}/streams/{job}-{digest}"
+    return f"{output_root(spark)}/streams/2/{job}-{digest}"
 
 
 def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,28 +50,30 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
 
 def stored_events(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The events that the batches of a stream have stored at ``path``, each once."""
-    return _stored(spark, path, schema).drop("batch_id", VERSION, ARRIVAL_DAY)
+    places = StructType.fromDDL(f"{BATCH} bigint, {VERSION} string")
+    rows = spark.read.schema(StructType([*schema.fields, *places.fields])).parquet(path)
+    latest = rows.groupBy(BATCH).agg(F.max(VERSION).alias(VERSION))
+    return rows.join(F.broadcast(latest), [BATCH, VERSION]).drop(BATCH, VERSION)  # a row per batch
 
 
-def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    places = StructType.fromDDL(f"batch_id bigint, {VERSION} string, {ARRIVAL_DAY} string")
-    rows = spark.read.schema(StructType([*schema.fields, *places.fields])).parquet(path)
-    latest = rows.groupBy("batch_id").agg(F.max(VERSION).alias(VERSION))
-    return rows.join(F.broadcast(latest), ["batch_id", VERSION])  # a row per batch
+def store_batch(batch: DataFrame, batch_id: int, path: str) -> str:
+    """Store what a batch adds; a replayed batch replaces what it stored before.  Returns the written folder."""
+    return write_version(batch, f"{path}/{BATCH}={batch_id}")
 
 
-def store_new_events(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Store the events of a batch that no earlier batch has stored, and return them as stored."""
-    spark, schema = batch.sparkSession, batch.schema
-    fresh = batch.dropDuplicates(["event_id"]).withColumn(
-        ARRIVAL_DAY, F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
-    )
+def add_to_totals(differences: DataFrame, batch_id: int, path: str, keys: list[str]) -> DataFrame:
+    """Add the differences that a batch makes to the totals per ``keys`` at ``path``, and return the new totals.
+
+    Only the totals that the batch before has stored are read.
+    """
+    spark, schema = differences.sparkSession, differences.schema
     if batch_id > 0:
-        days = [r[0] for r in fresh.select(ARRIVAL_DAY).distinct().collect()]
-        earlier = _stored(spark, path, schema).where(F.col(ARRIVAL_DAY).isin(days) & (F.col("batch_id") < batch_id))
-        fresh = fresh.join(earlier.select("event_id"), "event_id", "left_anti").select(*schema.names, ARRIVAL_DAY)
-    folder = write_version(fresh, f"{path}/batch_id={batch_id}", partition_by=(ARRIVAL_DAY,))
-    return spark.read.schema(schema).parquet(folder)
+        versioned = StructType([*schema.fields, *StructType.fromDDL(f"{VERSION} string").fields])
+        before = spark.read.schema(versioned).parquet(f"{path}/{BATCH}={batch_id - 1}")
+        before = before.where(F.col(VERSION) == before.agg(F.max(VERSION)).scalar())
+        differences = differences.unionByName(before.drop(VERSION))
+    sums = [F.sum(c).alias(c) for c in schema.names if c not in keys]
+    return spark.read.schema(schema).parquet(store_batch(differences.groupBy(*keys).agg(*sums), batch_id, path))
 
 
 def _run(query_writer, available_now: bool):
@@ -101,103 +87,11 @@ def _run(query_writer, available_now: bool):
 def stream_logs_to_table(stream: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True):
     """Add new events to the table that ``stored_events`` reads; restarts resume from the checkpoint."""
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        store_new_events(batch, batch_id, table_path)
-
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_path)
-    return _run(writer, available_now)
-
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_batch(batch, batch_id, table_path)
 
-# Every this many batches, the merged partials are written as a compacted base.
-COMPACT_EVERY = 20
-
-
-def _partials_job(
-    stream: DataFrame,
-    partial: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
-    publish: Callable[[DataFrame], None],
-    state_path: str,
-    checkpoint_path: str,
-    available_now: bool,
-    compact_every: int = COMPACT_EVERY,
-):
-    """Write each batch's partial aggregates, merge them into the current state, publish it.
-
-    ``merge`` turns any union of partials (and of earlier merged states) into
-    one row per key with the same columns.  Every ``compact_every`` batches the
-    merged state is written as a compacted base and a mark records the last
-    batch it covers; later batches merge onto that base only, so the work per
-    batch does not grow with the age of the stream.
-    """
-    batches_path = f"{state_path}/batches"
-    base_path = f"{state_path}/compacted"
-    marks_path = f"{state_path}/compaction_marks"
-
-    def current_state(spark: SparkSession) -> DataFrame:
-        covered, base = -1, None
-        if current_version(spark, marks_path) is not None:
-            mark = read_current(spark, marks_path).first()
-            covered, base = mark["upto"], spark.read.parquet(mark["folder"])
-        batches = spark.read.parquet(batches_path).where(F.col("batch_id") > covered)
-        later = latest_partials(batches)
-        return merge(later if base is None else base.unionByName(later))
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = store_new_events(batch, batch_id, f"{state_path}/events")
-        write_version(partial(events), f"{batches_path}/batch_id={batch_id}")
-        state = current_state(spark)
-        if (batch_id + 1) % compact_every == 0:
-            folder = write_version(state, base_path)
-            mark = spark.createDataFrame([(batch_id, folder)], "upto bigint, folder string")
-            replace_table(mark, marks_path)
-            state = spark.read.parquet(folder)
-        publish(state)
-
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_path)
-    return _run(writer, available_now)
-
-
-def latest_partials(partials: DataFrame) -> DataFrame:
-    """Partials of each batch from its latest write; a replayed batch writes a new version."""
-    latest = partials.groupBy("batch_id").agg(F.max(VERSION).alias(VERSION))
-    return partials.join(latest, ["batch_id", VERSION]).drop("batch_id", VERSION)
-
-
-def merged_learner_activity(partials: DataFrame) -> DataFrame:
-    """Merge (learner_id, activity_id, n, best) partials: counts add up, best scores take the max."""
-    return partials.groupBy("learner_id", "activity_id").agg(
-        F.sum("n").alias("n"), F.max("best").alias("best")
-    )
-
-
-def report_from_state(state: DataFrame, cohort: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The group report from merged per-(learner, activity) state."""
-    summary = learner_summary(state, outcomes)
-    members = with_method(cohort).select("_id", METHOD)
-    return summarise(members, summary, [METHOD]).select(*REPORT_COLUMNS).orderBy(METHOD)
-
-
-def stream_group_report(
-    stream: DataFrame,
-    cohort: DataFrame,
-    outcomes: DataFrame,
-    report_path: str,
-    state_path: str,
-    checkpoint_path: str,
-    available_now: bool = True,
-    compact_every: int = COMPACT_EVERY,
-):
-    """Keep the group report at ``report_path`` current as log rows arrive."""
-
-    def publish(state: DataFrame) -> None:
-        replace_table(report_from_state(state, cohort, outcomes), report_path)
-
-    return _partials_job(
-        stream, learner_activity, merged_learner_activity, publish,
-        state_path, checkpoint_path, available_now, compact_every,
-    )
+    events = stream.dropDuplicates(["event_id"])
+    return _run(events.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_path), available_now)
 
 
 def kept_for_daily_activity(logs: DataFrame) -> DataFrame:
@@ -206,29 +100,6 @@ def kept_for_daily_activity(logs: DataFrame) -> DataFrame:
     return logs.where(F.col("ts").isNotNull() & F.col("learner_id").isNotNull() & (delay <= LATE_LIMIT_MICROS))
 
 
-def learner_day_partials(batch: DataFrame) -> DataFrame:
-    return (
-        kept_for_daily_activity(batch)
-        .groupBy("learner_id", utc_day(F.col("ts")).alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
-def merged_learner_days(partials: DataFrame) -> DataFrame:
-    """Merge (learner_id, day, n) partials."""
-    return partials.groupBy("learner_id", "day").agg(F.sum("n").alias("n"))
-
-
-def daily_activity_from_state(state: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Daily rows and active learners per method from merged per-(learner, day) state."""
-    members = with_method(cohort).select(F.col("_id").alias("learner_id"), METHOD)
-    return (
-        state.join(members, "learner_id")
-        .groupBy(METHOD, "day")
-        .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_active"))
-    )
-
-
 def stream_daily_activity(
     stream: DataFrame,
     cohort: DataFrame,
@@ -236,17 +107,24 @@ def stream_daily_activity(
     state_path: str,
     checkpoint_path: str,
     available_now: bool = True,
-    compact_every: int = COMPACT_EVERY,
 ):
     """Keep daily rows and active learners per method current as log rows arrive."""
+    kept = kept_for_daily_activity(stream).withColumn("day", utc_day(F.col("ts")))
+
+    def adding(rows: DataFrame, n_rows: int, n_active: int) -> DataFrame:
+        counts = [F.lit(n).cast("bigint").alias(name) for name, n in (("n_rows", n_rows), ("n_active", n_active))]
+        return rows.select("learner_id", "day", *counts)
+
+    # An event adds a row, and the first of a learner's day adds an active learner.
+    events = adding(kept.dropDuplicates(["event_id"]), 1, 0)
+    arriving = events.unionByName(adding(kept.dropDuplicates(["learner_id", "day"]), 0, 1))
 
-    def publish(state: DataFrame) -> None:
-        replace_table(daily_activity_from_state(state, cohort), table_path)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        per_learner = batch.groupBy("learner_id", "day").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_active").alias("n_active"))
+        differences = per_learner.join(members(cohort), "learner_id").select(METHOD, "day", "n_rows", "n_active")
+        replace_table(add_to_totals(differences, batch_id, f"{state_path}/totals", [METHOD, "day"]), table_path)
 
-    return _partials_job(
-        stream, learner_day_partials, merged_learner_days, publish,
-        state_path, checkpoint_path, available_now, compact_every,
-    )
+    return _run(arriving.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_path), available_now)
 
 
 # DuckDB SQL over the stored tables, used by the tests as an independent check.
