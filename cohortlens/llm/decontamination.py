@@ -239,7 +239,8 @@ def _scan(parts: list[tuple[int, bytes]], threshold: float, overlap: float):
 
         for batch in batches:
             rows = []
-            for chunk in _word_lists(batch.column("text")):
+            # Parts that stay unpacked can take turns at every text, while its words are in the CPU's cache.
+            for chunk in _word_lists(batch.column("text"), 0 if len(parts) <= UNPACKED_PARTS else TEXT_BYTES):
                 for number, (half, _) in enumerate(parts):
                     index = unpacked(number)
                     for doc, words in chunk:
@@ -255,14 +256,14 @@ def _scan(parts: list[tuple[int, bytes]], threshold: float, overlap: float):
     return scan
 
 
-def _word_lists(texts: pa.Array) -> Iterator[list[tuple[int, list[bytes]]]]:
-    """(place, words) of each text, in lists of about ``TEXT_BYTES``."""
+def _word_lists(texts: pa.Array, text_bytes: int) -> Iterator[list[tuple[int, list[bytes]]]]:
+    """(place, words) of each text, in lists of about ``text_bytes`` of text."""
     chunk, size = [], 0
     for place, text in enumerate(texts):
         text = text.as_py()
         chunk.append((place, words_of(text)))
         size += len(text)
-        if size >= TEXT_BYTES:
+        if size >= text_bytes:
             yield chunk
             chunk, size = [], 0
     if chunk:
