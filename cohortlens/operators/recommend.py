@@ -7,6 +7,7 @@ contributes at most one row per activity.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from cohortlens.jobs.storage import staged
 from cohortlens.operators.cohort import METHOD
 from cohortlens.operators.scores import BEST_SCORES_CTE, best_scores
 
-# Positive (learner, activity) rows and activities per co-occurrence matrix, about.
+# Positive (learner, activity) rows per task, about, and activities that it counts at a time.
 BLOCK_ROWS = 50_000
 TILE_ACTIVITIES = 256
 
@@ -126,49 +127,41 @@ def activity_similarity(
 ) -> DataFrame:
     """Cosine similarity of activities over learners whose best score on both is above 0.
 
-    Learners are split into blocks of about ``block_rows`` positive rows and
-    activities into tiles of about ``tile_activities``.  Each block and pair of
-    tiles is one small dense product in one task, whose size does not grow with
-    the data, and the products are summed per activity pair.  No row is emitted
-    per pair of one learner's activities.
+    Learners are split into blocks of about ``block_rows`` positive rows, one task
+    each, so every row is shuffled once however many activities there are.  The
+    task counts common learners for ``tile_activities`` activities at a time,
+    which bounds its memory, and the counts are summed per activity pair over the
+    blocks.  No row is emitted per pair of one learner's activities.
     """
 
-    def cooccurrence(pdf: pd.DataFrame) -> pd.DataFrame:
+    def common_learners(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Defined here so that it is shipped to the Python workers by value.
-        learners, learner = np.unique(pdf["learner_id"].to_numpy(), return_inverse=True)
-        sides = []
-        for tile in (pdf["low"].iat[0], pdf["high"].iat[0]):
-            inside = (pdf["tile"] == tile).to_numpy()
-            names, activity = np.unique(pdf["activity_id"].to_numpy()[inside], return_inverse=True)
-            matrix = np.zeros((len(learners), len(names)), dtype=np.float32)
-            matrix[learner[inside], activity] = 1.0
-            sides.append((names, matrix))
-        (rows, left), (columns, right) = sides
-        counts = left.T @ right
-        a, b = np.nonzero(counts)
-        first, second, n = rows[a], columns[b], counts[a, b].astype(np.int64)
-        if pdf["low"].iat[0] == pdf["high"].iat[0]:  # both orders of each pair are there
-            once = first < second
-            first, second, n = first[once], second[once], n[once]
-        swap = first > second
-        return pd.DataFrame(
-            {"activity_a": np.where(swap, second, first), "activity_b": np.where(swap, first, second), "n": n}
-        )
+        block = pd.concat(parts)
+        names, activity = np.unique(block["activity_id"].to_numpy(), return_inverse=True)
+        learner = np.unique(block["learner_id"].to_numpy(), return_inverse=True)[1]
+        order = np.argsort(activity, kind="stable")
+        activity, learner = activity[order], learner[order]
+        for first in range(0, len(names), tile_activities):
+            start, end = np.searchsorted(activity, (first, first + tile_activities))
+            inside, place = np.unique(learner[start:end], return_inverse=True)
+            scored = np.zeros((len(inside), tile_activities), dtype=np.uint8)
+            scored[place, activity[start:end] - first] = 1
+            # Rows of the tile's learners, from the tile on: earlier activities had their turn.
+            rows = start + np.flatnonzero(np.isin(learner[start:], inside))
+            seconds, cuts = np.unique(activity[rows], return_index=True)
+            of_learner = scored[np.searchsorted(inside, learner[rows])]
+            counts = np.add.reduceat(of_learner, cuts, axis=0, dtype=np.int64)
+            b, a = np.nonzero(counts)
+            later = seconds[b] > first + a
+            a, b = a[later], b[later]
+            yield pd.DataFrame({"activity_a": names[first + a], "activity_b": names[seconds[b]], "n": counts[b, a]})
 
     positive = staged(best_scores(logs).where(F.col("best_score") > 0).select("learner_id", "activity_id"))
     sizes = positive.groupBy("activity_id").agg(F.count(F.lit(1)).alias("n_learners"))
     blocks = max(1, -(-positive.count() // block_rows))
-    tiles = max(1, -(-sizes.count() // tile_activities))
-    tiled = (
-        positive.withColumn("block", F.pmod(F.xxhash64("learner_id"), F.lit(blocks)))
-        .withColumn("tile", F.pmod(F.xxhash64("activity_id"), F.lit(tiles)).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        .withColumn("low", F.least("tile", "other"))
-        .withColumn("high", F.greatest("tile", "other"))
-    )
     pairs = (
-        tiled.groupBy("block", "low", "high")
-        .applyInPandas(cooccurrence, "activity_a string, activity_b string, n long")
+        positive.groupBy(F.pmod(F.xxhash64("learner_id"), F.lit(blocks)).alias("block"))
+        .applyInPandas(common_learners, "activity_a string, activity_b string, n long")
         .groupBy("activity_a", "activity_b")
         .agg(F.sum("n").alias("n_common"))
     )
