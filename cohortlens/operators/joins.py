@@ -20,8 +20,8 @@ HOT = "_hot"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Partitions of a shuffle: the session's setting, else its default parallelism."""
-    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+    """Partitions of a shuffle: the session's setting or Spark's own; the default parallelism if that is no number."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
     return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
 
 
