@@ -61,3 +61,13 @@ def test_odd_rows_and_ties(spark):
 
 def test_empty_table(spark):
     assert mined(spark, [], 10) == []
+
+
+def test_default_number_of_partitions(spark):
+    rows = [(i, [1.0, i / 50], i % 3) for i in range(40)]
+    chosen = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    try:
+        assert mined(spark, rows, 10) == plain_search(rows, 10) != []
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", chosen)
