@@ -17,6 +17,7 @@ NUMBERS = ("sequence_id", "offset", "slot")
 @pytest.mark.parametrize("job", [
     queries.packed_sequences,
     queries.document_shards,
+    queries.documents_without_repeated_lines,
 ])
 def test_same_rows_without_the_setting(spark, job):
     chosen, rows = spark.conf.get(SETTING), normalised(job(spark, folder("sf0.001")).drop(*NUMBERS).collect())
