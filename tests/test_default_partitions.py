@@ -14,6 +14,7 @@ SETTING = "spark.sql.shuffle.partitions"
 @pytest.mark.parametrize("job", [
     api.clustered_group_report,
     api.log_quarantine,
+    api.mastery_prediction,
 ])
 def test_same_rows_without_the_setting(spark, job):
     chosen, rows = spark.conf.get(SETTING), normalised(job(spark, folder("sf0.001")).collect())
