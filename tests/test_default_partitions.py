@@ -15,6 +15,7 @@ SETTING = "spark.sql.shuffle.partitions"
     api.clustered_group_report,
     api.log_quarantine,
     api.mastery_prediction,
+    api.recommendation_funnel,
 ])
 def test_same_rows_without_the_setting(spark, job):
     chosen, rows = spark.conf.get(SETTING), normalised(job(spark, folder("sf0.001")).collect())
