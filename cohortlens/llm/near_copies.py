@@ -97,8 +97,9 @@ def _links(prints: DataFrame, distance: int) -> DataFrame:
     # A bucket of more than TILE fingerprints is cut into parts, and each pair of parts is one tile.
     parts = F.ceil(F.col("n") / F.lit(TILE))
     part = F.pmod(F.xxhash64("print"), parts)
+    # Spark sizes ``keyed`` like the table of fingerprints, of which it has a row per hash table, and would broadcast it.
     tiles = (
-        keyed.join(shared, ["t", "key"])
+        keyed.hint("merge").join(shared, ["t", "key"])
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
         .groupBy("t", "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))

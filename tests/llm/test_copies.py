@@ -108,6 +108,12 @@ def test_near_copies_equal_brute_force(documents, no_documents, monkeypatch, til
     assert near.near_copies(no_documents).count() == 0
 
 
+def test_hash_tables_are_not_broadcast(spark):
+    prints = spark.createDataFrame([(1, 1), (3, 2)], "print bigint, first_id bigint")
+    plan = near._links(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_masks_cover_every_set_of_positions():
     masks = near.covering_masks(4)
     assert len(masks) == 31
