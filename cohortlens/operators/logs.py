@@ -62,7 +62,8 @@ def valid_scores(logs: DataFrame) -> DataFrame:
 
 def log_dedup(logs: DataFrame) -> DataFrame:
     """One row per event_id: a redelivered event repeats its id with identical contents."""
-    return logs.dropDuplicates(["event_id"])
+    # Copies are few, so rows are dealt out first; else Spark also sorts each whole input split before the shuffle.
+    return logs.repartition("event_id").dropDuplicates(["event_id"])
 
 
 def learner_ids(learners: DataFrame) -> DataFrame:

@@ -47,3 +47,9 @@ def test_report_ignores_row_order_and_partitioning(spark):
     shuffled_learners = t.learners.repartition(3, "platform")
     again = group_report(clean_cohort(shuffled_learners), shuffled_logs, t.outcomes.coalesce(1))
     assert normalised(again.collect()) == baseline
+
+
+def test_redelivered_events_are_dropped_after_the_shuffle_only(spark):
+    plan = _plan_text(api.log_dedup(spark, folder("sf0.001")))
+    above, below = plan.split("Exchange hashpartitioning(event_id", 1)
+    assert "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
