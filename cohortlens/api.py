@@ -488,7 +488,7 @@ def log_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_group_report(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the group report from the log stream and return its current rows."""
     t = Tables(spark, folder)
-    base = _streaming.stream_location(spark, "streaming_group_report", folder)
+    base = _streaming.stream_location(spark, "streaming_group_report", folder, _live_report.LAYOUT)
     _live_report.live_group_report(
         spark, table_path(folder, "activity_logs"), None, t.learners, t.outcomes,
         f"{base}/report", f"{base}/state", f"{base}/checkpoint",
@@ -565,7 +565,7 @@ def erase_deleted_learners(spark: SparkSession, folder: str) -> DataFrame:
 def live_group_report(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the group report from streams of log rows and learner changes; return its current rows."""
     t = Tables(spark, folder)
-    base = _streaming.stream_location(spark, "live_group_report", folder)
+    base = _streaming.stream_location(spark, "live_group_report", folder, _live_report.LAYOUT)
     _live_report.live_group_report(
         spark, table_path(folder, "activity_logs"), table_path(folder, "learner_updates"), t.learners, t.outcomes,
         f"{base}/report", f"{base}/state", f"{base}/checkpoint",

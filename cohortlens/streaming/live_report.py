@@ -1,17 +1,21 @@
 """The group report kept current while log rows and learner changes both arrive.
 
-Spark keeps one state row per learner: the learner's own fields, their latest
-change, and mergeable sums over their log rows.  Whatever arrives for a learner
-updates that row and gives signed differences: minus what the learner added to
-their old group, plus what they now add to the present one.  A learner who
-switches method so takes all log rows along, a deleted one takes them out, and
-rows that came before their learner count as soon as the learner exists.  Each
-batch adds its differences to the totals per method, so its cost follows the
-batch and not the number of learners or the age of the stream.
+Spark's state holds for each learner their own fields, their latest change, and
+mergeable sums over their log rows.  Whatever arrives for a learner updates
+these and gives signed differences: minus what the learner added to their old
+group, plus what they now add to the present one.  A learner who switches method
+so takes all log rows along, a deleted one takes them out, and rows that came
+before their learner count as soon as the learner exists.  Each batch adds its
+differences to the totals per method, so its cost follows the batch and not the
+age of the stream.
+
+A call of Python for each learner would take most of the time.  So learners are
+dealt to small parts by a hash of their id, and one call updates a part.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,7 +35,13 @@ from cohortlens.streaming.logs import _run, add_to_totals, log_stream
 COUNTS = ["n_rows", "n_launches", "n_clicks", "n_scored"]
 #: Fields of a learner, most important first when changes compete.
 FIELDS = ["changed_at", "is_delete", "source", *CHANGED_FIELDS, "in_cohort"]
-STATE = ", ".join([*(f"{c} string" for c in FIELDS), "known boolean", *(f"{c} bigint" for c in COUNTS), "keys array<string>"])
+#: The state of a part: a JSON list with the id, fields (or null), counts and mastered outcomes of each learner.
+STATE = "learners string"
+#: Number of this layout of the state; a checkpoint with another one cannot be resumed.
+LAYOUT = 3
+#: Exported learners in a part, which is read and written whole; and the fewest parts, for learners who come later.
+PART_LEARNERS = 64
+LEAST_PARTS = 2048
 DIFFERENCES = ", ".join([f"{METHOD} string", *(f"{c} bigint" for c in TOTALS)])
 
 
@@ -81,14 +91,14 @@ def _learner_rows(learners: DataFrame) -> DataFrame:
 
 def _updater():
     """The state function, sent to the workers by value."""
-    fields, counts, method, totals = FIELDS, COUNTS, FIELDS.index(METHOD), TOTALS
-    columns = [*fields, *counts, "keys"]
+    method, totals, columns = FIELDS.index(METHOD), TOTALS, ["learner_id", *FIELDS, *COUNTS, "keys"]
+    no_counts = [0] * len(COUNTS)
 
-    def rank(learner: tuple) -> list:
+    def rank(learner: list) -> list:
         # NULL is lowest; of changes at one time a delete wins, then the greatest values.
         return [(value is not None, value or "") for value in learner[:-1]]
 
-    def adds(learner: tuple | None, sums: list[int], keys: set) -> tuple | None:
+    def adds(learner: list | None, sums: list[int], keys: list[str]) -> tuple | None:
         """The learner's group and what they add to it; None outside all groups."""
         if learner is None or learner[1] == "true" or learner[-1] != "true" or learner[method] is None:
             return None
@@ -97,24 +107,30 @@ def _updater():
         return learner[method], 1, launches, launches > 0, rows, rows > 0, clicks, mastered, scored > 0
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        learner, sums, keys = None, [0] * len(counts), set()
-        if state.exists:
-            *values, known, rows, launches, clicks, scored, held = state.get
-            learner, sums, keys = tuple(values) if known else None, [rows, launches, clicks, scored], set(held)
-        before = adds(learner, sums, keys)
+        part = {entry[0]: entry for entry in json.loads(state.get[0])} if state.exists else {}
+        before = {}
         for chunk in chunks:
             # Lists are much faster than rows of a frame, and most learners have one row.
-            for *found, n_rows, n_launches, n_clicks, n_scored, held in zip(*(chunk[c].tolist() for c in columns)):
+            for learner_id, *found, n_rows, n_launches, n_clicks, n_scored, keys in zip(*(chunk[c].tolist() for c in columns)):
+                entry = part.setdefault(learner_id, [learner_id, None, no_counts, []])
+                if learner_id not in before:
+                    before[learner_id] = adds(*entry[1:])
                 if n_rows is None or n_rows != n_rows:  # a learner or a change, without counts
-                    learner = tuple(found) if learner is None else max(learner, tuple(found), key=rank)
+                    entry[1] = found if entry[1] is None else max(entry[1], found, key=rank)
                 else:
-                    sums = [a + int(b) for a, b in zip(sums, (n_rows, n_launches, n_clicks, n_scored))]
-                    keys.update(held)
-        state.update((*(learner or [None] * len(fields)), learner is not None, *sums, sorted(keys)))
-        after = adds(learner, sums, keys)
-        if before != after:
-            signed = [(x[0], *(sign * int(v) for v in x[1:])) for sign, x in ((-1, before), (1, after)) if x]
-            yield pd.DataFrame(signed, columns=["recommendation_method", *totals])
+                    entry[2] = [a + int(b) for a, b in zip(entry[2], (n_rows, n_launches, n_clicks, n_scored))]
+                    if len(keys):
+                        entry[3] = sorted({*entry[3], *keys})
+        state.update((json.dumps(list(part.values())),))
+        differences: dict[str, list[int]] = {}
+        for learner_id, old in before.items():
+            new = adds(*part[learner_id][1:])
+            for sign, added in ((-1, old), (1, new)) if old != new else ():
+                if added:
+                    sums = differences.get(added[0], [0] * len(totals))
+                    differences[added[0]] = [a + sign * int(b) for a, b in zip(sums, added[1:])]
+        if differences:
+            yield pd.DataFrame([(m, *sums) for m, sums in differences.items()], columns=["recommendation_method", *totals])
 
     return update
 
@@ -138,7 +154,7 @@ def live_group_report(
     Without ``updates_path`` learners stay as exported.
     Neither the order in which rows arrive nor how they are cut into batches
     matters; a repeated event or change counts once.  A restart with the same
-    paths resumes.  Spark's state holds a row per learner and the ids of all
+    paths resumes.  Spark's state holds all learners and the ids of all
     events; use the RocksDB state store for more than fit in memory.
     """
     base_path = f"{state_path}/learners"
@@ -150,7 +166,10 @@ def live_group_report(
         arriving = arriving.unionByName(_learner_rows(changes))
     counts = log_counts(log_stream(spark, logs_path, max_files_per_trigger), outcomes)
     arriving = arriving.unionByName(counts, allowMissingColumns=True)
-    differences = arriving.groupBy("learner_id").applyInPandasWithState(
+    # The stored export stays as it is, so a restart finds the same number of parts.
+    parts = max(LEAST_PARTS, spark.read.parquet(current_version(spark, base_path)).count() // PART_LEARNERS)
+    dealt = arriving.withColumn("part", F.pmod(F.xxhash64("learner_id"), F.lit(parts)))
+    differences = dealt.groupBy("part").applyInPandasWithState(
         _updater(), DIFFERENCES, STATE, "append", "NoTimeout"
     )
 

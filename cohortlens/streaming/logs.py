@@ -26,13 +26,13 @@ BATCH = "batch_id"
 LATE_LIMIT_MICROS = 3 * 86_400_000_000
 
 
-def stream_location(spark: SparkSession, job: str, source: str) -> str:
+def stream_location(spark: SparkSession, job: str, source: str, layout: int = 2) -> str:
     """Stable folder of one streaming job over one source, so that a restart resumes.
 
-    Checkpoints fit one layout of the state, so the layout's number is part of the name.
+    Checkpoints fit one layout of the state, so the ``layout``'s number is part of the name.
     """
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{output_root(spark)}/streams/2/{job}-{digest}"
+    return f"{output_root(spark)}/streams/{layout}/{job}-{digest}"
 
 
 def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
