@@ -19,6 +19,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.query import StreamingQuery
@@ -48,15 +49,15 @@ DIFFERENCES = ", ".join([f"{METHOD} string", *(f"{c} bigint" for c in TOTALS)])
 def _counter():
     """The function that counts rows in the tasks, sent to the workers by value."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    aggregates = [*((c, "sum") for c in COUNTS), ("keys", "distinct")]
+    found = ["learner_id", *(f"{column}_{function}" for column, function in aggregates)]
+    names = ["learner_id", *COUNTS, "keys"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums and mastered outcomes per learner of each batch, so that a busy learner travels as few rows."""
         for rows in batches:
-            sums = rows.drop(columns="keys").groupby("learner_id").sum()
-            keys: dict[str, set] = {}
-            for learner, found in rows.loc[rows["keys"].notna(), ["learner_id", "keys"]].itertuples(index=False):
-                keys.setdefault(learner, set()).update(found)
-            sums["keys"] = [sorted(keys.get(learner, ())) for learner in sums.index]
-            yield sums.reset_index()
+            sums = pa.Table.from_batches([rows]).group_by("learner_id").aggregate(aggregates)
+            yield from sums.select(found).rename_columns(names).to_batches()
 
     return count
 
@@ -75,10 +76,12 @@ def log_counts(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.coalesce(score > 0, F.lit(False)).alias("passed"),
     )
     # The curriculum is small and does not grow with the logs; the planner checks its size.
-    mapped = flags.join(outcome_keys_by_activity(outcomes), "activity_id", "left")
+    # An activity's outcomes travel as one JSON text, which is cheaper for Python than a list.
+    texts = outcome_keys_by_activity(outcomes).withColumn("keys", F.to_json("keys"))
+    mapped = flags.join(texts, "activity_id", "left")
     mapped = mapped.select("learner_id", *COUNTS, F.when(F.col("passed"), F.col("keys")).alias("keys"))
     sums = ", ".join(f"{c} bigint" for c in COUNTS)
-    return mapped.mapInPandas(_counter(), f"learner_id string, {sums}, keys array<string>")
+    return mapped.mapInArrow(_counter(), f"learner_id string, {sums}, keys array<string>")
 
 
 def _learner_rows(learners: DataFrame) -> DataFrame:
@@ -120,7 +123,7 @@ def _updater():
                 else:
                     entry[2] = [a + int(b) for a, b in zip(entry[2], (n_rows, n_launches, n_clicks, n_scored))]
                     if len(keys):
-                        entry[3] = sorted({*entry[3], *keys})
+                        entry[3] = sorted({*entry[3], *(key for text in keys for key in json.loads(text))})
         state.update((json.dumps(list(part.values())),))
         differences: dict[str, list[int]] = {}
         for learner_id, old in before.items():

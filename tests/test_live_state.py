@@ -1,11 +1,12 @@
-"""What the live report does in Python: one call updates many learners."""
+"""What the live report does in Python: one call updates many learners, and rows are merged before they travel."""
 
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 
 from cohortlens.plans.report import TOTALS
-from cohortlens.streaming.live_report import COUNTS, FIELDS, _updater
+from cohortlens.streaming.live_report import COUNTS, FIELDS, _counter, _updater
 
 
 class Held:
@@ -35,8 +36,16 @@ def test_one_call_updates_all_learners_of_a_part():
         return {method: tuple(sums) for method, *sums in found.itertuples(index=False)}
 
     first = differences(
-        learner("a", "X"), counts("a", 3, 1, 0, 1, keys=["k1", "k2"]), learner("b", "X"), counts("b", 2, 0, 1, 0)
+        learner("a", "X"), counts("a", 3, 1, 0, 1, keys=['["k1","k2"]', '["k2"]']), learner("b", "X"), counts("b", 2, 0, 1, 0)
     )
     assert first == {"X": (2, 1, 1, 5, 2, 1, 2, 1)}
     assert differences(learner("a", "Y", "2024-01-02")) == {"X": (-1, -1, -1, -3, -1, 0, -2, -1), "Y": (1, 1, 1, 3, 1, 0, 2, 1)}
     assert differences(learner("b", "X")) == {}
+
+
+def test_rows_of_a_batch_are_merged_by_learner():
+    rows = [("a", 1, 1, 0, 0, None), ("b", 1, 0, 0, 1, '["k"]'), ("a", 1, 0, 0, 1, '["k"]'), ("a", 1, 0, 0, 1, '["k"]')]
+    columns = ["learner_id", *COUNTS, "keys"]
+    batch = pa.RecordBatch.from_pylist([dict(zip(columns, row)) for row in rows])
+    merged = [tuple(row.values()) for out in _counter()(iter([batch])) for row in out.to_pylist()]
+    assert sorted(merged) == [("a", 3, 1, 0, 2, ['["k"]']), ("b", 1, 0, 0, 1, ['["k"]'])]
